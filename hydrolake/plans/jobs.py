@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hydrolake.operators import rollup
 from hydrolake.operators.joins import station_directory as _station_directory
-from hydrolake.plans import report
+from hydrolake.plans import report, summaries
 from hydrolake.sources.tables import load_dataset
 
 
@@ -41,3 +41,98 @@ def station_directory(spark: SparkSession, root: str) -> DataFrame:
     """Stations with their basin, province and agency names."""
     ds = load_dataset(spark, root)
     return _station_directory(ds.station, ds.basin, ds.province, ds.agency)
+
+
+def _with_report(spark: SparkSession, root: str):
+    ds = load_dataset(spark, root)
+    return ds, report.hourly_situation(ds)
+
+
+def fact_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of both fact tables and of the certified report."""
+    ds, rep = _with_report(spark, root)
+    return summaries.fact_row_counts(ds, rep)
+
+
+def master_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the six dimension tables."""
+    return summaries.master_row_counts(load_dataset(spark, root))
+
+
+def situation_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Complete station-hours per river situation, largest first."""
+    return summaries.situation_distribution(_with_report(spark, root)[1])
+
+
+def completeness_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Report station-hours per completeness value."""
+    return summaries.completeness_breakdown(_with_report(spark, root)[1])
+
+
+def grain_guard(spark: SparkSession, root: str) -> DataFrame:
+    """Report keys that break the one-row-per-station-hour grain."""
+    return summaries.grain_guard(_with_report(spark, root)[1])
+
+
+def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Fact and report counts, complete and incomplete hours, repeated keys."""
+    ds, rep = _with_report(spark, root)
+    return summaries.dataset_profile(ds, rep)
+
+
+def situation_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Which of the seven river situations occur in the report."""
+    return summaries.situation_coverage(spark, _with_report(spark, root)[1])
+
+
+def top_rainfall_provinces(spark: SparkSession, root: str) -> DataFrame:
+    """Ten provinces with the highest hourly rain over complete hours."""
+    return summaries.top_rainfall_provinces(_with_report(spark, root)[1])
+
+
+def top_rainfall_stations_per_basin(spark: SparkSession, root: str) -> DataFrame:
+    """Three wettest stations per basin over complete hours."""
+    return summaries.top_rainfall_stations_per_basin(_with_report(spark, root)[1])
+
+
+def report_with_provenance(spark: SparkSession, root: str) -> DataFrame:
+    """The certified report with its source period and a synthetic-data label."""
+    ds, rep = _with_report(spark, root)
+    return summaries.report_with_provenance(rep, ds.water_level)
+
+
+def period_guard(spark: SparkSession, root: str) -> DataFrame:
+    """First and last observation time of each fact table."""
+    return summaries.period_guard(load_dataset(spark, root))
+
+
+def required_cases(spark: SparkSession, root: str) -> DataFrame:
+    """One witness each of NULL rain, suspect rain, a foreign datum and an incomplete hour."""
+    ds, rep = _with_report(spark, root)
+    return summaries.required_cases(ds, rep)
+
+
+def join_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Why rain is rolled up before joining: report, aggregate-first and raw join row counts."""
+    ds, rep = _with_report(spark, root)
+    return summaries.join_fanout(ds, rep)
+
+
+def station_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Share of complete station-hours per station."""
+    return summaries.station_completeness(_with_report(spark, root)[1])
+
+
+def basin_hourly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per basin and hour: stations reporting, situation counts, top percent, total rain."""
+    return summaries.basin_hourly_summary(_with_report(spark, root)[1])
+
+
+def province_situation_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Station-hours per province and situation, all and complete."""
+    return summaries.province_situation_counts(_with_report(spark, root)[1])
+
+
+def station_peak_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Highest trustworthy level per station and when it first occurred."""
+    return summaries.station_peak_levels(_with_report(spark, root)[1])
