@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrolake.operators import rollup
+from hydrolake.operators import checks, diagnostics, rollup
 from hydrolake.operators.joins import station_directory as _station_directory
 from hydrolake.plans import report, summaries
 from hydrolake.sources.tables import load_dataset
@@ -136,3 +136,113 @@ def province_situation_counts(spark: SparkSession, root: str) -> DataFrame:
 def station_peak_levels(spark: SparkSession, root: str) -> DataFrame:
     """Highest trustworthy level per station and when it first occurred."""
     return summaries.station_peak_levels(_with_report(spark, root)[1])
+
+
+def rainfall_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated rain ids and repeated (station, slot) pairs."""
+    return checks.rainfall_key_violations(load_dataset(spark, root).rainfall)
+
+
+def water_level_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated level ids and repeated (station, hour) pairs."""
+    return checks.water_level_key_violations(load_dataset(spark, root).water_level)
+
+
+def station_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated station ids and station codes."""
+    return checks.station_key_violations(load_dataset(spark, root).station)
+
+
+def rule_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rule keys held by more than one rule row."""
+    return checks.rule_key_violations(load_dataset(spark, root).station_rule)
+
+
+def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Orphaned child rows over the eight foreign-key relationships."""
+    return checks.orphan_rows(load_dataset(spark, root))
+
+
+def null_violations(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs in the columns the strict schema requires."""
+    return checks.null_violations(load_dataset(spark, root))
+
+
+def check_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking bed < bank, end > start and rain >= 0."""
+    return checks.check_violations(load_dataset(spark, root))
+
+
+def type_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Values longer than their declared string lengths."""
+    return checks.type_violations(load_dataset(spark, root))
+
+
+def off_grid_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings stamped off their quarter-hour or hourly grid."""
+    return diagnostics.off_grid_readings(load_dataset(spark, root))
+
+
+def conflicting_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Rain slots delivered more than once with differing content, and the latest version."""
+    return diagnostics.conflicting_readings(load_dataset(spark, root).rainfall)
+
+
+def arrival_latency_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival delays per fact table and station."""
+    return diagnostics.arrival_latency_profile(load_dataset(spark, root))
+
+
+def late_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings that arrived more than a day after observation."""
+    return diagnostics.late_readings(load_dataset(spark, root))
+
+
+def quality_code_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per stored quality code with the policy and NULL measures."""
+    return diagnostics.quality_code_profile(load_dataset(spark, root))
+
+
+def rain_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, hourly rain totals against the usable raw rain."""
+    return diagnostics.rain_total_reconciliation(load_dataset(spark, root))
+
+
+def datum_mismatch_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Stations whose levels were reported on a foreign datum."""
+    return diagnostics.datum_mismatch_stations(load_dataset(spark, root))
+
+
+def dropped_level_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Level rows missing from the certified report, with the reason."""
+    return diagnostics.dropped_level_rows(load_dataset(spark, root))
+
+
+def unmatched_rain_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly rain that has no level reading and so leaves the report."""
+    return diagnostics.unmatched_rain_hours(load_dataset(spark, root))
+
+
+def rule_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of rules of one station with overlapping validity."""
+    return diagnostics.rule_overlaps(load_dataset(spark, root).station_rule)
+
+
+def rule_fanout_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Level readings matched by several started rule rows."""
+    return diagnostics.rule_fanout_levels(load_dataset(spark, root))
+
+
+def rules_in_force(spark: SparkSession, root: str) -> DataFrame:
+    """Rules in force at the middle of the reporting period."""
+    return diagnostics.rules_in_force(load_dataset(spark, root).station_rule)
+
+
+def missing_rain_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Quarter-hour slots of each station with no rain reading."""
+    return diagnostics.missing_rain_slots(load_dataset(spark, root))
+
+
+def missing_level_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours of each station with no level reading."""
+    return diagnostics.missing_level_hours(load_dataset(spark, root))
