@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrolake.operators import checks, diagnostics, rollup
+from hydrolake.operators import checks, diagnostics, rollup, timeseries
 from hydrolake.operators.joins import station_directory as _station_directory
 from hydrolake.plans import report, summaries
 from hydrolake.sources.tables import load_dataset
@@ -246,3 +246,37 @@ def missing_rain_slots(spark: SparkSession, root: str) -> DataFrame:
 def missing_level_hours(spark: SparkSession, root: str) -> DataFrame:
     """Hours of each station with no level reading."""
     return diagnostics.missing_level_hours(load_dataset(spark, root))
+
+
+def station_daily_rainfall(spark: SparkSession, root: str) -> DataFrame:
+    """Daily usable rain per station, with hours seen and fully observed."""
+    ds = load_dataset(spark, root)
+    return timeseries.station_daily_rainfall(rollup.hourly_rainfall(ds.rainfall, ds.quality_flag))
+
+
+def rolling_rainfall_accumulation(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing 3-hour and 24-hour rain at every station-hour."""
+    ds = load_dataset(spark, root)
+    return timeseries.rolling_rainfall_accumulation(rollup.hourly_rainfall(ds.rainfall, ds.quality_flag))
+
+
+def level_rate_of_rise(spark: SparkSession, root: str) -> DataFrame:
+    """Hour-on-hour change of the latest usable water levels."""
+    ds = load_dataset(spark, root)
+    return timeseries.level_rate_of_rise(ds.water_level, ds.quality_flag)
+
+
+def situation_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Changes of each station's river situation."""
+    return timeseries.situation_transitions(report.hourly_situation_audit(load_dataset(spark, root)))
+
+
+def over_bank_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive over-bank hours per station."""
+    return timeseries.over_bank_episodes(report.hourly_situation_audit(load_dataset(spark, root)))
+
+
+def daily_flow_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Daily water volume through each station."""
+    ds = load_dataset(spark, root)
+    return timeseries.daily_flow_volume(ds.water_level, ds.quality_flag)
