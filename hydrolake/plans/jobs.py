@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hydrolake.operators import checks, diagnostics, rollup, timeseries
 from hydrolake.operators.joins import station_directory as _station_directory
-from hydrolake.plans import report, summaries
+from hydrolake.plans import maintenance, report, summaries
+from hydrolake.session import fresh_work_dir
+from hydrolake.sources import storage
 from hydrolake.sources.tables import load_dataset
 
 
@@ -280,3 +282,63 @@ def daily_flow_volume(spark: SparkSession, root: str) -> DataFrame:
     """Daily water volume through each station."""
     ds = load_dataset(spark, root)
     return timeseries.daily_flow_volume(ds.water_level, ds.quality_flag)
+
+
+# --- jobs that write: targets are fresh folders below the session's shared checkpoint folder ---
+
+
+def _target(spark: SparkSession, job: str) -> str:
+    return fresh_work_dir(spark, job)
+
+
+def ingest_rainfall(spark: SparkSession, root: str) -> DataFrame:
+    """Validate, deduplicate and write the curated rain table; returns it as written."""
+    ds = load_dataset(spark, root)
+    return maintenance.ingest_fact(spark, ds, "rainfall_15min", _target(spark, "ingest_rainfall"))
+
+
+def ingest_water_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Validate, deduplicate and write the curated level table; returns it as written."""
+    ds = load_dataset(spark, root)
+    return maintenance.ingest_fact(spark, ds, "water_level_hourly", _target(spark, "ingest_water_levels"))
+
+
+def ingest_master_data(spark: SparkSession, root: str) -> DataFrame:
+    """Validate and write the six dimension tables; returns rows read, written and quarantined."""
+    return maintenance.ingest_master_data(spark, load_dataset(spark, root), _target(spark, "ingest_master_data"))
+
+
+def rebuild_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild every curated table and the audit report as one atomically visible set."""
+    return maintenance.rebuild_dataset(spark, load_dataset(spark, root), _target(spark, "rebuild_dataset"))
+
+
+def bulk_load(spark: SparkSession, root: str) -> DataFrame:
+    """Append the rain table to an empty store only if it keeps every constraint."""
+    ds = load_dataset(spark, root)
+    return storage.bulk_load(spark, ds.rainfall, _target(spark, "bulk_load") + "/rainfall_15min",
+                             ds.station, ds.quality_flag)
+
+
+def station_time_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Lay both facts out by date and station; returns the rain rows read back."""
+    return maintenance.station_time_layout(spark, load_dataset(spark, root), _target(spark, "station_time_layout"))
+
+
+def rainfall_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the rain table into a keyed store in arrival batches, latest arrival winning."""
+    ds = load_dataset(spark, root)
+    return maintenance.upsert(spark, ds.rainfall, "rainfall_15min", _target(spark, "rainfall_upsert"))
+
+
+def water_level_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the level table into a keyed store in arrival batches, latest arrival winning."""
+    ds = load_dataset(spark, root)
+    return maintenance.upsert(spark, ds.water_level, "water_level_hourly", _target(spark, "water_level_upsert"))
+
+
+def regeneration_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Rain rows that differ between the raw table and its curated rebuild."""
+    ds = load_dataset(spark, root)
+    curated = maintenance.ingest_fact(spark, ds, "rainfall_15min", _target(spark, "regeneration_diff"))
+    return checks.regeneration_diff(ds.rainfall, curated)

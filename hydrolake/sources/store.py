@@ -1,0 +1,159 @@
+"""An append-only, date-partitioned table store with atomic commits, on plain Parquet.
+
+Plain Parquet has no transactions, so a table is kept as immutable versions of
+its date partitions plus a commit log:
+
+* ``<root>/data/obs_date=<d>/version=<v>/`` holds the rows of date ``d`` as of
+  version ``v``; a write only ever adds new version folders.
+* ``<root>/_commits`` is a Parquet table with one row per (version, date)
+  written; a version becomes visible when its commit rows are appended, in
+  one small job after all data is written.
+
+The current table is, for every date, the rows of the latest committed version
+of that date.  A merge therefore rewrites only the dates a batch touches, a
+run stopped part-way leaves only invisible folders behind, and readers see
+either the old or the new state of each commit, never a mix.  Commit rows
+also carry a tag (a batch number or stream batch id) so that a restarted job
+can tell which batches are already applied.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from hydrolake.sources.tables import bounded_broadcast
+
+DATE_COL = "obs_date"
+VERSION_COL = "version"
+_COMMIT_SCHEMA = T.StructType([
+    T.StructField("version", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("tag", T.StringType()),
+    T.StructField(DATE_COL, T.DateType()),
+])
+# Largest number of dates whose version map is broadcast to the scan.
+MAX_BROADCAST_DATES = 1_000_000
+
+
+class DateVersionedStore:
+    """A table of rows carrying ``obs_date``, stored as versioned date partitions."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        if DATE_COL not in schema.fieldNames():
+            schema = T.StructType(list(schema.fields) + [T.StructField(DATE_COL, T.DateType())])
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    @property
+    def _commit_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    @property
+    def _data_path(self) -> str:
+        return f"{self.root}/data"
+
+    def commits(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commit_path)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return self.spark.createDataFrame([], _COMMIT_SCHEMA)
+            raise
+
+    def applied_tags(self) -> set[str]:
+        """Tags of committed writes (small: one per applied batch)."""
+        return {r.tag for r in self.commits().select("tag").distinct().collect()}
+
+    def _current_map(self) -> DataFrame:
+        latest = (self.commits().where(F.col(DATE_COL).isNotNull())
+                  .groupBy(DATE_COL).agg(F.max(F.struct("seq", VERSION_COL)).alias("v"))
+                  .select(DATE_COL, F.col(f"v.{VERSION_COL}").alias(VERSION_COL)))
+        return bounded_broadcast(latest, MAX_BROADCAST_DATES)
+
+    def _data(self) -> DataFrame:
+        full = T.StructType(list(self.schema.fields) + [T.StructField(VERSION_COL, T.StringType())])
+        return self.spark.read.schema(full).parquet(self._data_path)
+
+    def read(self) -> DataFrame:
+        """The current rows: per date, the latest committed version."""
+        if self.commits().where(F.col(DATE_COL).isNotNull()).isEmpty():
+            return self.spark.createDataFrame([], self.schema)
+        return self._data().join(self._current_map(), [DATE_COL, VERSION_COL]).select(*self.schema.fieldNames())
+
+    def read_dates(self, dates: DataFrame) -> DataFrame:
+        """Current rows of the given dates only; other date folders are pruned from the scan."""
+        current = self.read()
+        return current.join(F.broadcast(dates.select(DATE_COL).distinct()), DATE_COL, "left_semi")
+
+    def write_dates(self, rows: DataFrame, tag: str, dates: DataFrame | None = None) -> str:
+        """Write ``rows`` as the new content of their dates (and of ``dates``, which may
+        become empty), then commit.  Returns the version written."""
+        rows = rows.select(*self.schema.fieldNames())
+        seq_row = self.commits().agg(F.max("seq")).first()
+        seq = (seq_row[0] or 0) + 1
+        version = f"{seq:012d}-{uuid.uuid4().hex[:12]}"
+        touched = rows.select(DATE_COL).distinct()
+        if dates is not None:
+            touched = touched.unionByName(dates.select(DATE_COL)).distinct()
+        # The touched dates are few (one per calendar day), so they are listed once
+        # before the data is written and recorded in the commit afterwards.
+        touched_dates = [r[0] for r in touched.where(F.col(DATE_COL).isNotNull()).collect()]
+        (rows.withColumn(VERSION_COL, F.lit(version))
+         .write.mode("append").partitionBy(DATE_COL, VERSION_COL).parquet(self._data_path))
+        commit_rows = [(version, seq, tag, d) for d in touched_dates] + [(version, seq, tag, None)]
+        self.spark.createDataFrame(commit_rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self._commit_path)
+        return version
+
+
+class SnapshotSet:
+    """A set of whole tables replaced together: ``<root>/sets/<version>/<table>``.
+
+    ``replace`` writes every table of a new version and then appends one row
+    to ``<root>/_current``; readers resolve the latest committed version, so
+    they see the old set or the new set, never a mix.  A rerun writes a new
+    version with the same content.
+    """
+
+    _SCHEMA = T.StructType([T.StructField("version", T.StringType()), T.StructField("seq", T.LongType())])
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(self._SCHEMA).parquet(f"{self.root}/_current")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return self.spark.createDataFrame([], self._SCHEMA)
+            raise
+
+    def current_version(self) -> str | None:
+        row = self._log().agg(F.max(F.struct("seq", "version")).alias("v")).first()
+        return row.v.version if row and row.v else None
+
+    def replace(self, tables: dict[str, DataFrame]) -> str:
+        row = self._log().agg(F.max("seq")).first()
+        seq = (row[0] or 0) + 1
+        version = f"{seq:012d}-{uuid.uuid4().hex[:12]}"
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{self.root}/sets/{version}/{name}")
+        self.spark.createDataFrame([(version, seq)], self._SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/_current")
+        return version
+
+    def path(self, name: str, version: str | None = None) -> str:
+        version = version or self.current_version()
+        if version is None:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        return f"{self.root}/sets/{version}/{name}"
+
+    def read(self, name: str, schema: T.StructType | None = None, version: str | None = None) -> DataFrame:
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(self.path(name, version))
