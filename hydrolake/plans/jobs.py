@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrolake.operators import checks, diagnostics, rollup, timeseries
+from hydrolake.operators import checks, diagnostics, generate, rollup, timeseries
 from hydrolake.operators.joins import station_directory as _station_directory
 from hydrolake.plans import maintenance, report, summaries
 from hydrolake.session import fresh_work_dir
@@ -342,3 +342,44 @@ def regeneration_diff(spark: SparkSession, root: str) -> DataFrame:
     ds = load_dataset(spark, root)
     curated = maintenance.ingest_fact(spark, ds, "rainfall_15min", _target(spark, "regeneration_diff"))
     return checks.regeneration_diff(ds.rainfall, curated)
+
+
+def acceptance_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Pass or fail of each acceptance check on the tables and the report."""
+    ds, rep = _with_report(spark, root)
+    return summaries.acceptance_suite(ds, rep)
+
+
+def generate_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Generate as many stations as the given table holds and write them in its place."""
+    ds = load_dataset(spark, root)
+    count = ds.station.count()
+    return maintenance.write_generated(spark, {"station": generate.generate_stations(spark, count)},
+                                       _target(spark, "generate_stations"))["station"]
+
+
+def generate_rules(spark: SparkSession, root: str) -> DataFrame:
+    """One open-ended bed and bank rule per given station."""
+    return generate.generate_rules(load_dataset(spark, root).station)
+
+
+def generate_rainfall(spark: SparkSession, root: str) -> DataFrame:
+    """Generated 15-minute rain for the given stations over the default span."""
+    return generate.generate_rainfall(load_dataset(spark, root).station)
+
+
+def generate_water_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Generated hourly levels and discharges for the given stations over the default span."""
+    return generate.generate_water_levels(load_dataset(spark, root).station)
+
+
+def station_time_grid(spark: SparkSession, root: str) -> DataFrame:
+    """The quarter-hour grid of the given stations over the fourteen-day period."""
+    grid = generate.station_time_grid(load_dataset(spark, root).station, summaries.EXPECTED_RAIN_PERIOD[0], 15, 1344)
+    return grid.select("n", "station_id", "slot_time")
+
+
+def install_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Generate and install a whole network as large as the given station table; publish its report."""
+    count = load_dataset(spark, root).station.count()
+    return maintenance.install_dataset(spark, _target(spark, "install_dataset"), count)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrolake import schemas as S
-from hydrolake.operators import ingest
+from hydrolake.operators import generate, ingest
 from hydrolake.plans import report
 from hydrolake.sources import storage
 from hydrolake.sources.store import SnapshotSet
@@ -103,3 +103,32 @@ def station_time_layout(spark: SparkSession, ds: Dataset, target: str) -> DataFr
 def upsert(spark: SparkSession, fact: DataFrame, name: str, target: str, batches: int = UPSERT_BATCHES) -> DataFrame:
     cutoffs = storage.arrival_cutoffs(fact, batches)
     return storage.upsert_batches(spark, fact, S.BY_NAME[name], target, cutoffs)
+
+
+def write_generated(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
+    """Replace the given tables at ``target`` in one commit and return them as stored."""
+    snap = SnapshotSet(spark, target)
+    version = snap.replace(tables)
+    return {name: typed_scan(spark, snap.path(name, version), S.BY_NAME[name]) for name in tables}
+
+
+def install_dataset(spark: SparkSession, target: str, stations: int = 120, start=generate.DEFAULT_START,
+                    hours: int = generate.DEFAULT_HOURS, profile: str = "primary") -> DataFrame:
+    """Generate all eight tables, replace any earlier copy at ``target``, publish the report
+    (the certified one, or the audit one for the ``lab`` profile) and count the headline rows."""
+    tables = dict(generate.lookup_tables(spark))
+    st = generate.generate_stations(spark, stations)
+    tables.update(station=st, station_rule=generate.generate_rules(st, start),
+                  rainfall_15min=generate.generate_rainfall(st, start, hours),
+                  water_level_hourly=generate.generate_water_levels(st, start, hours))
+    stored = write_generated(spark, tables, target)
+    ds = Dataset(stored["agency"], stored["basin"], stored["province"], stored["quality_flag"], stored["station"],
+                 stored["station_rule"], stored["rainfall_15min"], stored["water_level_hourly"]).small_lookups()
+    rep = report.hourly_situation_audit(ds) if profile == "lab" else report.hourly_situation(ds)
+    published = report.publish_report(spark, rep)
+    rows = [("rainfall_15min", ds.rainfall), ("water_level_hourly", ds.water_level), ("report", published)]
+    out = None
+    for name, df in rows:
+        one = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("object_name"), "row_count")
+        out = one if out is None else out.unionByName(one)
+    return out

@@ -7,6 +7,7 @@ so nothing passes through the Spark driver.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -234,3 +235,41 @@ def station_peak_levels(report: DataFrame) -> DataFrame:
             .agg(best.alias("b"), F.count(F.lit(1)).alias("usable_rows"))
             .select("station_code", (-F.col("b.neg")).cast(S.LEVEL).alias("peak_level_m_msl"),
                     F.col("b.hour").alias("peak_hour"), "usable_rows"))
+
+
+# Expected first and last observation of each fact for the acceptance checks.
+EXPECTED_RAIN_PERIOD = (dt.datetime(2025, 10, 6, 0, 0), dt.datetime(2025, 10, 19, 23, 45))
+EXPECTED_LEVEL_PERIOD = (dt.datetime(2025, 10, 6, 0, 0), dt.datetime(2025, 10, 19, 23, 0))
+
+
+def acceptance_suite(ds: Dataset, report: DataFrame,
+                     rain_period: tuple[dt.datetime, dt.datetime] = EXPECTED_RAIN_PERIOD,
+                     level_period: tuple[dt.datetime, dt.datetime] = EXPECTED_LEVEL_PERIOD) -> DataFrame:
+    """One pass/fail row per acceptance check, with what was observed."""
+    def count_check(name: str, df: DataFrame, cond: Column | None = None, passes=lambda n: n > 0) -> DataFrame:
+        n = F.count_if(cond) if cond is not None else F.count(F.lit(1))
+        return df.agg(n.alias("n")).select(F.lit(name).alias("check_name"), passes(F.col("n")).alias("passed"),
+                                          F.col("n").cast("string").alias("observed"))
+
+    def period_check(name: str, df: DataFrame, expected: tuple[dt.datetime, dt.datetime]) -> DataFrame:
+        fmt = "yyyy-MM-dd HH:mm:ss"
+        lo, hi = (F.lit(t).cast("timestamp_ntz") for t in expected)
+        agg = df.agg(F.min("observed_at").alias("lo"), F.max("observed_at").alias("hi"))
+        return agg.select(F.lit(name).alias("check_name"),
+                          F.coalesce((F.col("lo") == lo) & (F.col("hi") == hi), F.lit(False)).alias("passed"),
+                          F.concat_ws("/", F.date_format("lo", fmt), F.date_format("hi", fmt)).alias("observed"))
+
+    repeated = grain_guard(report)
+    st = ds.station.select("station_id", F.col("vertical_datum").alias("station_datum"))
+    return _union([
+        count_check("rain_rows", ds.rainfall),
+        count_check("level_rows", ds.water_level),
+        count_check("report_rows", report),
+        count_check("grain_guard", repeated, passes=lambda n: n == 0),
+        count_check("null_rain", ds.rainfall, F.col("rainfall_mm").isNull()),
+        count_check("suspect_rain", ds.rainfall, F.col("quality_code") == "S"),
+        count_check("foreign_datum", foreign_datum_levels(ds), F.lit(True)),
+        count_check("incomplete_hour", report, ~F.col("is_complete")),
+        period_check("rain_period", ds.rainfall, rain_period),
+        period_check("level_period", ds.water_level, level_period),
+    ])
