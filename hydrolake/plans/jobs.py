@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrolake.operators import checks, diagnostics, generate, rollup, timeseries
+from hydrolake.operators import approx, checks, diagnostics, generate, models, rollup, timeseries
 from hydrolake.operators.joins import station_directory as _station_directory
 from hydrolake.plans import maintenance, report, summaries
 from hydrolake.session import fresh_work_dir
@@ -383,3 +383,35 @@ def install_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Generate and install a whole network as large as the given station table; publish its report."""
     count = load_dataset(spark, root).station.count()
     return maintenance.install_dataset(spark, _target(spark, "install_dataset"), count)
+
+
+def approx_hourly_rain_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile of complete hourly rain per province."""
+    return approx.approx_hourly_rain_quantiles(_with_report(spark, root)[1])
+
+
+def approx_reporting_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct stations reporting each hour."""
+    return approx.approx_reporting_stations(_with_report(spark, root)[1])
+
+
+def approx_heavy_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Stations sending more than one percent of all rain rows."""
+    return approx.approx_heavy_stations(load_dataset(spark, root).rainfall)
+
+
+def rating_curve_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Stage-discharge rating curve per station."""
+    ds = load_dataset(spark, root)
+    return models.rating_curve_fit(ds.water_level, ds.station_rule, ds.quality_flag)
+
+
+def station_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Stations clustered by their daily pattern of channel capacity."""
+    return models.station_profile_clusters(_with_report(spark, root)[1])
+
+
+def level_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Level and situation forecast three hours after each station's latest reading."""
+    ds = load_dataset(spark, root)
+    return models.level_forecast(ds.water_level, ds.rainfall, ds.station, ds.station_rule, ds.quality_flag)
