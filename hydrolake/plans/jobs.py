@@ -15,6 +15,7 @@ from hydrolake.plans import maintenance, report, summaries
 from hydrolake.session import fresh_work_dir
 from hydrolake.sources import storage
 from hydrolake.sources.tables import load_dataset
+from hydrolake.streaming import jobs as stream_jobs
 
 
 def hourly_rainfall(spark: SparkSession, root: str) -> DataFrame:
@@ -415,3 +416,37 @@ def level_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Level and situation forecast three hours after each station's latest reading."""
     ds = load_dataset(spark, root)
     return models.level_forecast(ds.water_level, ds.rainfall, ds.station, ds.station_rule, ds.quality_flag)
+
+
+def _stream_source(root: str, table: str) -> str:
+    # A glob matches the table whether it is landed as one file or as a folder of files.
+    return f"{root.rstrip('/')}/{table}.parque[t]"
+
+
+def stream_hourly_rainfall(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly usable rain maintained from the rain table read as a stream."""
+    ds = load_dataset(spark, root)
+    work = _target(spark, "stream_hourly_rainfall")
+    return stream_jobs.stream_hourly_rainfall(spark, _stream_source(root, "rainfall_15min"), ds.quality_flag,
+                                              f"{work}/sink", f"{work}/checkpoint")
+
+
+def stream_reading_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """First arrival per station and slot of the rain table read as a stream."""
+    work = _target(spark, "stream_reading_dedup")
+    return stream_jobs.stream_reading_dedup(spark, _stream_source(root, "rainfall_15min"), f"{work}/store",
+                                            f"{work}/checkpoint")
+
+
+def stream_hourly_situation(spark: SparkSession, root: str) -> DataFrame:
+    """The audit report maintained from both fact tables read as streams."""
+    ds = load_dataset(spark, root)
+    return stream_jobs.stream_hourly_situation(spark, _stream_source(root, "rainfall_15min"),
+                                               _stream_source(root, "water_level_hourly"), ds,
+                                               _target(spark, "stream_hourly_situation"))
+
+
+def hourly_situation_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The audit report kept current batch by batch as fact rows arrive."""
+    ds = load_dataset(spark, root)
+    return stream_jobs.refresh_report(spark, ds, _target(spark, "hourly_situation_refresh"))

@@ -40,6 +40,7 @@ def _situation_report(ds: Dataset, interval_rules: bool, rain_type) -> DataFrame
     rows = align_hourly(report_levels(ds, interval_rules), rain)
     level, bed, bank = "water_level_m_msl", "riverbed_level_m_msl", "bank_level_m_msl"
     return rows.select(
+        "station_id",
         F.col("observed_at").alias("report_hour"),
         "station_code", "station_name", "basin_name", "province_name", "agency_name",
         "rainfall_1h_mm", "reading_count", "usable_count", level, "discharge_cms",
@@ -53,6 +54,12 @@ def _situation_report(ds: Dataset, interval_rules: bool, rain_type) -> DataFrame
     )
 
 
+def hourly_situation_audit_keyed(ds: Dataset) -> DataFrame:
+    """The audit report with the level's ``station_id`` appended, for stores keyed by station."""
+    return _situation_report(ds, interval_rules=True, rain_type=S.RAIN_HOURLY_AUDIT).select(
+        *S.AUDIT_COLUMNS, "station_id")
+
+
 def hourly_situation(ds: Dataset) -> DataFrame:
     """The certified 12-column report.
 
