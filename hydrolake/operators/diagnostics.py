@@ -43,27 +43,29 @@ def off_grid_readings(ds: Dataset) -> DataFrame:
     ])
 
 
-def _count_distinct_with_null(c: str) -> Column:
-    return F.count_distinct(c) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))
-
-
 def conflicting_readings(rain: DataFrame) -> DataFrame:
     """Rain slots delivered more than once with differing values or quality codes.
 
-    ``latest_rainfall_id`` is the version with the latest arrival (unknown
-    arrivals rank earliest, ties to the largest id).
+    A slot conflicts exactly when its versions hold at least two distinct
+    (value, code) pairs, NULL counting as a value, so one hash aggregate over
+    (slot, value, code) with a distinct count of ids, then one over the slot,
+    finds the conflicts.  ``latest_rainfall_id`` (latest arrival, unknown
+    arrivals earliest, ties to the largest id) is then chosen among the rows of
+    conflicting slots only.
     """
-    latest = F.max(F.struct(F.col("received_at").isNotNull(), F.col("received_at"), F.col("rainfall_id")))
-    return (rain.where(F.col("station_id").isNotNull() & F.col("observed_at").isNotNull())
-            .groupBy("station_id", "observed_at")
-            .agg(_count_distinct_with_null("rainfall_mm").alias("n_mm"),
-                 _count_distinct_with_null("quality_code").alias("n_q"),
-                 F.count_distinct("rainfall_id").alias("versions"),
-                 F.min("rainfall_mm").alias("min_mm"), F.max("rainfall_mm").alias("max_mm"),
-                 latest.alias("latest"))
-            .where((F.col("n_mm") >= 2) | (F.col("n_q") >= 2))
-            .select("station_id", "observed_at", "versions", "min_mm", "max_mm",
-                    F.col("latest.rainfall_id").alias("latest_rainfall_id")))
+    keyed = rain.where(F.col("station_id").isNotNull() & F.col("observed_at").isNotNull())
+    slot = ["station_id", "observed_at"]
+    pairs = keyed.groupBy(*slot, "rainfall_mm", "quality_code").agg(F.count_distinct("rainfall_id").alias("ids"))
+    conflicts = (pairs.groupBy(*slot)
+                 .agg(F.count(F.lit(1)).alias("pairs"), F.sum("ids").cast("long").alias("versions"),
+                      F.min("rainfall_mm").alias("min_mm"), F.max("rainfall_mm").alias("max_mm"))
+                 .where(F.col("pairs") >= 2).drop("pairs"))
+    latest = (keyed.join(conflicts.select(*slot), slot, "left_semi")
+              .groupBy(*slot)
+              .agg(F.max(F.struct(F.col("received_at").isNotNull(), F.col("received_at"), F.col("rainfall_id")))
+                   .alias("latest")))
+    return (conflicts.join(latest, slot)
+            .select(*slot, "versions", "min_mm", "max_mm", F.col("latest.rainfall_id").alias("latest_rainfall_id")))
 
 
 def _timed(df: DataFrame) -> DataFrame:

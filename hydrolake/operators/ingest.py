@@ -57,7 +57,9 @@ def curate_fact(raw: DataFrame, station: DataFrame, quality_flag: DataFrame, spe
                 extra: list[tuple[str, Column]] | None = None) -> Curated:
     id_col = spec.primary_key[0]
     cols = spec.columns
-    readings = raw.dropDuplicates([id_col])
+    # Rows with equal ids are copies, so a distinct over all columns (a hash
+    # aggregate) collapses repeats without sort-based first() aggregates.
+    readings = raw.select(*cols).distinct()
     flagged = _flag_references(readings, station, quality_flag).withColumn("reason", fact_reason(spec, extra or []))
     valid = flagged.where(F.col("reason").isNull()).select(*cols)
     kept = latest_version(valid, ["station_id", "observed_at"], id_col)

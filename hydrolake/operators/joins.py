@@ -35,6 +35,26 @@ def station_directory(station: DataFrame, basin: DataFrame, province: DataFrame,
     )
 
 
+def enrich_station(fact: DataFrame, station: DataFrame, basin: DataFrame, province: DataFrame,
+                   agency: DataFrame) -> DataFrame:
+    """Inner joins of a fact to its station and the station's three lookups.
+
+    The fact meets the raw station table first, whose planned size is that of
+    its files, so the optimizer broadcasts it while it is small; the lookups
+    follow as broadcasts.  Joining the fact to a pre-joined directory instead
+    would hide the station table's size behind the join estimate and force a
+    shuffle of the fact.  Adds station_code, station_name, the three lookup
+    names and ``station_datum``.
+    """
+    st = station.select("station_id", "station_code", "station_name", "basin_code", "province_code",
+                        "agency_code", F.col("vertical_datum").alias("station_datum"))
+    return (fact.join(st, "station_id")
+            .join(basin.select("basin_code", "basin_name"), "basin_code")
+            .join(province.select("province_code", "province_name"), "province_code")
+            .join(agency.select("agency_code", "agency_name"), "agency_code")
+            .drop("basin_code", "province_code", "agency_code"))
+
+
 def _rule_columns(rules: DataFrame) -> DataFrame:
     return rules.select(
         F.col("station_id").alias("rule_station_id"),

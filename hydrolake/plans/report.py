@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hydrolake import schemas as S
 from hydrolake.functions import channel_capacity, classify_situation, completeness_flag
-from hydrolake.operators.joins import align_hourly, attach_quality, rule_join, station_directory
+from hydrolake.operators.joins import align_hourly, attach_quality, enrich_station, rule_join
 from hydrolake.operators.rollup import hourly_rainfall
 from hydrolake.sources.tables import Dataset
 
@@ -24,14 +24,10 @@ REPORT_VIEW = "hourly_situation"
 
 def report_levels(ds: Dataset, interval_rules: bool) -> DataFrame:
     """Level readings that survive the inner joins, with station names, policy and rule."""
-    stations = station_directory(ds.station, ds.basin, ds.province, ds.agency).select(
-        "station_id", "station_code", "station_name", "basin_name", "province_name",
-        "agency_name", F.col("vertical_datum").alias("station_datum"),
-    )
     levels = ds.water_level.select(
         "station_id", "observed_at", "water_level_m_msl", "discharge_cms", "vertical_datum", "quality_code",
     )
-    levels = attach_quality(levels, ds.quality_flag).join(stations, "station_id")
+    levels = enrich_station(attach_quality(levels, ds.quality_flag), ds.station, ds.basin, ds.province, ds.agency)
     return rule_join(levels, ds.station_rule, interval=interval_rules)
 
 
