@@ -106,11 +106,10 @@ def read_layout(spark: SparkSession, path: str, spec: S.TableSpec, stations: lis
     schema = T.StructType(list(spec.schema.fields) + [T.StructField(DATE_COL, T.DateType())])
     df = spark.read.schema(schema).parquet(path)
     if start is not None:
-        t = F.lit(start).cast("timestamp_ntz")
-        df = df.where((F.col(DATE_COL) >= F.to_date(t)) & (F.col("observed_at") >= t))
+        df = df.where((F.col(DATE_COL) >= F.lit(start.date())) & (F.col("observed_at") >= F.lit(start).cast("timestamp_ntz")))
     if end is not None:
-        t = F.lit(end).cast("timestamp_ntz")
-        df = df.where((F.col(DATE_COL) <= F.to_date(t)) & (F.col("observed_at") < t))
+        last_day = (end - dt.timedelta(microseconds=1)).date()
+        df = df.where((F.col(DATE_COL) <= F.lit(last_day)) & (F.col("observed_at") < F.lit(end).cast("timestamp_ntz")))
     if stations is not None:
         df = df.where(F.col("station_id").isin(list(stations)))
     return df.select(*spec.columns, DATE_COL)
