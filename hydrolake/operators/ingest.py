@@ -38,7 +38,7 @@ def _all(conds: list[Column]) -> Column:
 def _flag_references(fact: DataFrame, station: DataFrame, quality_flag: DataFrame) -> DataFrame:
     ids = bounded_broadcast(station.select("station_id", F.lit(True).alias("_station_ok")).dropDuplicates(["station_id"]),
                             STATION_BROADCAST_ROWS)
-    codes = F.broadcast(quality_flag.select("quality_code", F.lit(True).alias("_quality_ok")))
+    codes = quality_flag.select("quality_code", F.lit(True).alias("_quality_ok"))
     return fact.join(ids, "station_id", "left").join(codes, "quality_code", "left")
 
 
@@ -86,9 +86,9 @@ def _too_long(c: str, n: int) -> Column:
 def curate_stations(station: DataFrame, basin: DataFrame, province: DataFrame, agency: DataFrame) -> Curated:
     """Stations whose three codes resolve exactly and whose code and name fit their lengths."""
     flagged = (station
-               .join(F.broadcast(basin.select("basin_code", F.lit(True).alias("_b"))), "basin_code", "left")
-               .join(F.broadcast(province.select("province_code", F.lit(True).alias("_p"))), "province_code", "left")
-               .join(F.broadcast(agency.select("agency_code", F.lit(True).alias("_a"))), "agency_code", "left"))
+               .join(basin.select("basin_code", F.lit(True).alias("_b")), "basin_code", "left")
+               .join(province.select("province_code", F.lit(True).alias("_p")), "province_code", "left")
+               .join(agency.select("agency_code", F.lit(True).alias("_a")), "agency_code", "left"))
     reason = (F.when(F.col("_b").isNull() | F.col("_p").isNull() | F.col("_a").isNull(), "unknown_lookup")
               .when(_too_long("station_code", 20), "code_too_long")
               .when(_too_long("station_name", 200), "name_too_long"))

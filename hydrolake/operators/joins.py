@@ -1,9 +1,9 @@
 """Joins of the station snowflake, the quality policy and effective-dated rules.
 
-Lookups arrive size-checked for broadcast (see ``Dataset.small_lookups``).  The
-station and rule tables grow with the network, so their join strategy is left
-to the optimizer and adaptive execution: broadcast while small, shuffled with
-skew splitting when large.  Every rule join keeps the station equality, so it
+Join strategies are left to the optimizer, which plans each table scanned
+from files at its file size: lookups, and the station and rule tables while
+they are small, are broadcast; large inputs are shuffled, with adaptive skew
+splitting for hot stations.  Every rule join keeps the station equality, so it
 is a hash join with a residual time condition, never a nested loop.
 """
 

@@ -82,7 +82,7 @@ def rebuild_dataset(spark: SparkSession, ds: Dataset, target: str) -> DataFrame:
         k: typed_scan(spark, snap.path(name, version), S.BY_NAME[name])
         for k, name in zip(("agency", "basin", "province", "quality_flag", "station", "station_rule",
                             "rainfall", "water_level"), REBUILD_TARGETS)
-    }).small_lookups()
+    })
     audit = report.hourly_situation_audit(written)
     audit.write.mode("errorifexists").parquet(snap.path("hourly_situation_audit", version))
     counts = [(name, written.table(name)) for name in REBUILD_TARGETS]
@@ -123,7 +123,7 @@ def install_dataset(spark: SparkSession, target: str, stations: int = 120, start
                   water_level_hourly=generate.generate_water_levels(st, start, hours))
     stored = write_generated(spark, tables, target)
     ds = Dataset(stored["agency"], stored["basin"], stored["province"], stored["quality_flag"], stored["station"],
-                 stored["station_rule"], stored["rainfall_15min"], stored["water_level_hourly"]).small_lookups()
+                 stored["station_rule"], stored["rainfall_15min"], stored["water_level_hourly"])
     rep = report.hourly_situation_audit(ds) if profile == "lab" else report.hourly_situation(ds)
     published = report.publish_report(spark, rep)
     rows = [("rainfall_15min", ds.rainfall), ("water_level_hourly", ds.water_level), ("report", published)]

@@ -41,7 +41,7 @@ def bulk_load_violations(batch: DataFrame, stored: DataFrame, station: DataFrame
     """
     required = ["station_id", "observed_at", "quality_code", "received_at"]
     ids = bounded_broadcast(station.select("station_id").distinct().withColumn("_s", F.lit(True)), 2_000_000)
-    codes = F.broadcast(quality_flag.select("quality_code").distinct().withColumn("_q", F.lit(True)))
+    codes = quality_flag.select("quality_code").distinct().withColumn("_q", F.lit(True))
     flagged = batch.join(ids, "station_id", "left").join(codes, "quality_code", "left")
     row_rules = flagged.agg(
         F.count_if(~reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in required])).alias("not_null"),
@@ -148,9 +148,15 @@ def merge_latest(store: DateVersionedStore, batch: DataFrame, id_col: str, tag:
     """
     incoming = (batch.where(F.col("station_id").isNotNull() & F.col("observed_at").isNotNull())
                 .withColumn(DATE_COL, F.to_date("observed_at")))
-    existing = store.read_dates(incoming.select(DATE_COL).distinct())
+    dates = distinct_dates(incoming)
+    existing = store.read(dates)
     merged = latest_version(existing.unionByName(incoming), ["station_id", "observed_at"], id_col, earliest=earliest)
-    store.write_dates(merged, tag)
+    store.write_dates(merged, tag, dates)
+
+
+def distinct_dates(df: DataFrame) -> list:
+    """The calendar days present in ``df`` (at most one per day of the data, collected once)."""
+    return [r[0] for r in df.select(DATE_COL).where(F.col(DATE_COL).isNotNull()).distinct().collect()]
 
 
 def upsert_batches(spark: SparkSession, fact: DataFrame, spec: S.TableSpec, target: str,

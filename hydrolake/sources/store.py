@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hydrolake.sources.tables import bounded_broadcast
 
 DATE_COL = "obs_date"
 VERSION_COL = "version"
@@ -35,8 +34,6 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("tag", T.StringType()),
     T.StructField(DATE_COL, T.DateType()),
 ])
-# Largest number of dates whose version map is broadcast to the scan.
-MAX_BROADCAST_DATES = 1_000_000
 
 
 class DateVersionedStore:
@@ -69,40 +66,41 @@ class DateVersionedStore:
         """Tags of committed writes (small: one per applied batch)."""
         return {r.tag for r in self.commits().select("tag").distinct().collect()}
 
-    def _current_map(self) -> DataFrame:
-        latest = (self.commits().where(F.col(DATE_COL).isNotNull())
-                  .groupBy(DATE_COL).agg(F.max(F.struct("seq", VERSION_COL)).alias("v"))
-                  .select(DATE_COL, F.col(f"v.{VERSION_COL}").alias(VERSION_COL)))
-        return bounded_broadcast(latest, MAX_BROADCAST_DATES)
+    def _current_map(self, dates: list | None = None) -> DataFrame:
+        commits = self.commits().where(F.col(DATE_COL).isNotNull())
+        if dates is not None:
+            commits = commits.where(F.col(DATE_COL).isin(dates))
+        return (commits.groupBy(DATE_COL).agg(F.max(F.struct("seq", VERSION_COL)).alias("v"))
+                .select(DATE_COL, F.col(f"v.{VERSION_COL}").alias(VERSION_COL)))
 
     def _data(self) -> DataFrame:
         full = T.StructType(list(self.schema.fields) + [T.StructField(VERSION_COL, T.StringType())])
         return self.spark.read.schema(full).parquet(self._data_path)
 
-    def read(self) -> DataFrame:
-        """The current rows: per date, the latest committed version."""
+    def read(self, dates: list | None = None) -> DataFrame:
+        """The current rows: per date, the latest committed version.
+
+        With ``dates`` (a list of calendar days) only those date folders are
+        scanned: the list becomes a partition filter on the data.
+        """
         if self.commits().where(F.col(DATE_COL).isNotNull()).isEmpty():
             return self.spark.createDataFrame([], self.schema)
-        return self._data().join(self._current_map(), [DATE_COL, VERSION_COL]).select(*self.schema.fieldNames())
-
-    def read_dates(self, dates: DataFrame) -> DataFrame:
-        """Current rows of the given dates only; other date folders are pruned from the scan."""
-        current = self.read()
-        return current.join(F.broadcast(dates.select(DATE_COL).distinct()), DATE_COL, "left_semi")
-
-    def write_dates(self, rows: DataFrame, tag: str, dates: DataFrame | None = None) -> str:
-        """Write ``rows`` as the new content of their dates (and of ``dates``, which may
-        become empty), then commit.  Returns the version written."""
+        data = self._data()
+        if dates is not None:
+            if not dates:
+                return self.spark.createDataFrame([], self.schema)
+            data = data.where(F.col(DATE_COL).isin(dates))
+        return data.join(self._current_map(dates), [DATE_COL, VERSION_COL]).select(*self.schema.fieldNames())
+
+    def write_dates(self, rows: DataFrame, tag: str, dates: list) -> str:
+        """Write ``rows`` as the new content of ``dates`` (every date of ``rows`` must be
+        listed; a listed date without rows becomes empty), then commit.  Returns the
+        version written."""
         rows = rows.select(*self.schema.fieldNames())
         seq_row = self.commits().agg(F.max("seq")).first()
         seq = (seq_row[0] or 0) + 1
         version = f"{seq:012d}-{uuid.uuid4().hex[:12]}"
-        touched = rows.select(DATE_COL).distinct()
-        if dates is not None:
-            touched = touched.unionByName(dates.select(DATE_COL)).distinct()
-        # The touched dates are few (one per calendar day), so they are listed once
-        # before the data is written and recorded in the commit afterwards.
-        touched_dates = [r[0] for r in touched.where(F.col(DATE_COL).isNotNull()).collect()]
+        touched_dates = sorted(set(dates))
         (rows.withColumn(VERSION_COL, F.lit(version))
          .write.mode("append").partitionBy(DATE_COL, VERSION_COL).parquet(self._data_path))
         commit_rows = [(version, seq, tag, d) for d in touched_dates] + [(version, seq, tag, None)]

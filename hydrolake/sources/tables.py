@@ -57,17 +57,6 @@ class Dataset:
     def with_tables(self, **tables: DataFrame) -> "Dataset":
         return replace(self, **{_ATTR.get(k, k): v for k, v in tables.items()})
 
-    def small_lookups(self) -> "Dataset":
-        """The same data with each lookup hinted for broadcast after a size check."""
-        return replace(
-            self,
-            agency=bounded_broadcast(self.agency),
-            basin=bounded_broadcast(self.basin),
-            province=bounded_broadcast(self.province),
-            quality_flag=bounded_broadcast(self.quality_flag),
-        )
-
-
 _ATTR = {
     "agency": "agency",
     "basin": "basin",
@@ -81,6 +70,12 @@ _ATTR = {
 
 
 def load_dataset(spark: SparkSession, root: str) -> Dataset:
-    """Scan ``<root>/<table>.parquet`` for all eight tables, lookups size-checked for broadcast."""
+    """Scan ``<root>/<table>.parquet`` for all eight tables.
+
+    Lookups and dimensions are left unhinted: a table scanned straight from
+    its files is planned at its file size, so the optimizer broadcasts it
+    exactly when that size is under ``spark.sql.autoBroadcastJoinThreshold``
+    and joins it by shuffle otherwise, with no extra job to measure it.
+    """
     frames = {_ATTR[spec.name]: typed_scan(spark, table_path(root, spec.name), spec) for spec in S.ALL_TABLES}
-    return Dataset(**frames).small_lookups()
+    return Dataset(**frames)

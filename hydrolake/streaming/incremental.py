@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from hydrolake import schemas as S
 from hydrolake.functions import hour_floor
 from hydrolake.plans import report
+from hydrolake.sources.storage import distinct_dates
 from hydrolake.sources.store import DATE_COL, DateVersionedStore
 from hydrolake.sources.tables import Dataset
 
@@ -52,7 +53,7 @@ class ReportMaintainer:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(DATE_COL, TAG_COL).parquet(self._delivered_path(spec.name)))
 
-    def _delivered(self, spec: S.TableSpec, dates: DataFrame) -> DataFrame:
+    def _delivered(self, spec: S.TableSpec, dates: list) -> DataFrame:
         schema = T.StructType(list(spec.schema.fields) + [T.StructField(DATE_COL, T.DateType()),
                                                           T.StructField(TAG_COL, T.StringType())])
         try:
@@ -61,7 +62,7 @@ class ReportMaintainer:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return self.spark.createDataFrame([], spec.schema)
             raise
-        return df.join(F.broadcast(dates), DATE_COL, "left_semi").select(*spec.columns)
+        return df.where(F.col(DATE_COL).isin(dates)).select(*spec.columns)
 
     def applied(self) -> set[str]:
         return self.report.applied_tags()
@@ -76,13 +77,13 @@ class ReportMaintainer:
                    .unionByName(rain.select("station_id", hour_floor("observed_at").alias("report_hour")))
                    .distinct())
         touched = touched.checkpoint(eager=True)
-        dates = touched.select(F.to_date("report_hour").alias(DATE_COL)).distinct()
+        dates = distinct_dates(touched.select(F.to_date("report_hour").alias(DATE_COL)))
         lv = self._delivered(S.WATER_LEVEL, dates).join(
             touched.withColumnRenamed("report_hour", "observed_at"), ["station_id", "observed_at"], "left_semi")
         rn = (self._delivered(S.RAINFALL, dates).withColumn("_h", hour_floor("observed_at"))
               .join(touched.withColumnRenamed("report_hour", "_h"), ["station_id", "_h"], "left_semi").drop("_h"))
         fresh = report.hourly_situation_audit_keyed(self.dims.with_tables(rainfall=rn, water_level=lv))
-        kept = self.report.read_dates(dates).join(touched, KEY_COLS, "left_anti")
+        kept = self.report.read(dates).join(touched, KEY_COLS, "left_anti")
         merged = kept.unionByName(fresh.withColumn(DATE_COL, F.to_date("report_hour")))
         self.report.write_dates(merged, tag, dates=dates)
 
