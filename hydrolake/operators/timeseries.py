@@ -115,3 +115,40 @@ def daily_flow_volume(levels: DataFrame, quality_flag: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("hours"),
                  F.sum(F.col("discharge_cms") * F.lit(3600)).cast(S.RAIN_HOURLY).alias("volume_m3"),
                  F.avg(F.col("discharge_cms").cast("double")).alias("mean_discharge_cms")))
+
+
+# Trailing rain at or above which a station-hour is on alert, in mm.
+ALERT_3H_MM = 30
+ALERT_24H_MM = 60
+
+
+def _runs(rows: DataFrame, partition: str, time_col: str, step_micros: int = MICROS_PER_HOUR) -> DataFrame:
+    """Adds ``_run``: rows of one partition at consecutive ``step`` times share a run number."""
+    idx = F.floor(epoch_micros(time_col) / step_micros)
+    w = Window.partitionBy(partition).orderBy("_idx")
+    return rows.withColumn("_idx", idx).withColumn("_run", F.col("_idx") - F.row_number().over(w))
+
+
+def rain_intensity_alerts(rolling: DataFrame, warn_3h_mm: float = ALERT_3H_MM,
+                          warn_24h_mm: float = ALERT_24H_MM) -> DataFrame:
+    """Runs of consecutive station-hours whose trailing 3-hour or 24-hour rain reaches a warning level.
+
+    One row per run: its first and last hour, length and peak trailing sums.
+    The per-station window sees one row per alert hour only.
+    """
+    alert = rolling.where((F.col("rain_3h_mm") >= warn_3h_mm) | (F.col("rain_24h_mm") >= warn_24h_mm))
+    return (_runs(alert, "station_id", "report_hour")
+            .groupBy("station_id", "_run")
+            .agg(F.min("report_hour").alias("start_hour"), F.max("report_hour").alias("end_hour"),
+                 F.count(F.lit(1)).alias("hours"), F.max("rain_3h_mm").alias("peak_3h_mm"),
+                 F.max("rain_24h_mm").alias("peak_24h_mm"))
+            .drop("_run"))
+
+
+def station_reporting_gaps(missing_hours: DataFrame) -> DataFrame:
+    """Outages: runs of consecutive hours in which a station sent no level reading at all."""
+    return (_runs(missing_hours, "station_id", "hour_start")
+            .groupBy("station_id", "_run")
+            .agg(F.min("hour_start").alias("gap_start"), F.max("hour_start").alias("gap_end"),
+                 F.count(F.lit(1)).alias("missing_hours"))
+            .drop("_run"))

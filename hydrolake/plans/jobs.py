@@ -450,3 +450,15 @@ def hourly_situation_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The audit report kept current batch by batch as fact rows arrive."""
     ds = load_dataset(spark, root)
     return stream_jobs.refresh_report(spark, ds, _target(spark, "hourly_situation_refresh"))
+
+
+def rain_intensity_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of station-hours whose trailing 3-hour or 24-hour rain reaches a warning level."""
+    ds = load_dataset(spark, root)
+    rolling = timeseries.rolling_rainfall_accumulation(rollup.hourly_rainfall(ds.rainfall, ds.quality_flag))
+    return timeseries.rain_intensity_alerts(rolling)
+
+
+def station_reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Level-reporting outages per station: runs of hours without any level reading."""
+    return timeseries.station_reporting_gaps(diagnostics.missing_level_hours(load_dataset(spark, root)))
