@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrolake import schemas as S
@@ -184,28 +184,52 @@ def distinct_rules(rules: DataFrame) -> DataFrame:
 def rule_overlaps(rules: DataFrame) -> DataFrame:
     """Pairs of distinct rules of one station whose half-open intervals share an instant.
 
-    A self join on the station with a residual interval test; only the
-    overlapping pairs are produced.
+    Output-sensitive, without testing every pair of a station's rules: rules
+    are ranked by start within their station; a sweep over start and end
+    events (ends before starts at equal times) counts, for each rule, the rules
+    starting before it ends.  Rule ``i`` then overlaps exactly the rules ranked
+    ``i + 1`` to that count, which are fetched by an equi-join on (station, rank).
     """
     r = distinct_rules(rules).where(F.col("effective_to").isNull() | (F.col("effective_to") > F.col("effective_from")))
-    a = r.select(F.col("station_id"), F.col("effective_from").alias("first_from"),
-                 F.col("effective_to").alias("first_to"))
-    b = r.select(F.col("station_id").alias("b_station"), F.col("effective_from").alias("second_from"),
-                 F.col("effective_to").alias("second_to"))
-    cond = ((F.col("station_id") == F.col("b_station")) & (F.col("first_from") < F.col("second_from"))
-            & (F.col("first_to").isNull() | (F.col("second_from") < F.col("first_to"))))
-    return a.join(b, cond).select("station_id", "first_from", "first_to", "second_from", "second_to")
+    by_start = Window.partitionBy("station_id").orderBy("effective_from")
+    ranked = r.select("station_id", "effective_from", "effective_to", F.row_number().over(by_start).alias("rank"),
+                      F.count(F.lit(1)).over(Window.partitionBy("station_id")).alias("rules"))
+    events = (ranked.select("station_id", F.col("effective_from").alias("t"), F.lit(1).alias("kind"),
+                            F.lit(None).cast("long").alias("owner"))
+              .unionByName(ranked.where(F.col("effective_to").isNotNull())
+                           .select("station_id", F.col("effective_to").alias("t"), F.lit(0).alias("kind"),
+                                   F.col("rank").cast("long").alias("owner"))))
+    sweep = Window.partitionBy("station_id").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    started_before_end = (events.select("station_id", "owner", F.sum("kind").over(sweep).alias("started"))
+                          .where(F.col("owner").isNotNull())
+                          .select("station_id", F.col("owner").alias("rank"), "started"))
+    reach = (ranked.join(started_before_end, ["station_id", "rank"], "left")
+             .select("station_id", "rank", F.col("effective_from").alias("first_from"),
+                     F.col("effective_to").alias("first_to"),
+                     F.coalesce(F.col("started"), F.col("rules")).alias("last_rank")))
+    pairs = (reach.where(F.col("last_rank") > F.col("rank"))
+             .select("station_id", "first_from", "first_to",
+                     F.explode(F.sequence(F.col("rank") + 1, F.col("last_rank").cast("int"))).alias("rank")))
+    second = ranked.select("station_id", "rank", F.col("effective_from").alias("second_from"),
+                           F.col("effective_to").alias("second_to"))
+    return pairs.join(second, ["station_id", "rank"]).select(
+        "station_id", "first_from", "first_to", "second_from", "second_to")
 
 
 def rule_fanout_levels(ds: Dataset) -> DataFrame:
-    """Distinct level readings matched by more than one started rule row."""
+    """Distinct level readings matched by more than one started rule row.
+
+    Each station's rule starts (repeats included) become one sorted array, so
+    a reading meets its station once and counts the starts at or before its
+    time; no reading-rule pairs are formed.
+    """
     levels = (ds.water_level.where(F.col("station_id").isNotNull() & F.col("observed_at").isNotNull())
               .select("water_level_id", "station_id", "observed_at").distinct())
-    rules = ds.station_rule.select(F.col("station_id").alias("r_station"), "effective_from")
-    return (levels.join(rules, (F.col("station_id") == F.col("r_station"))
-                        & (F.col("effective_from") <= F.col("observed_at")))
-            .groupBy("water_level_id", "station_id", "observed_at")
-            .agg(F.count(F.lit(1)).alias("matching_rules"))
+    starts = ds.station_rule.groupBy(F.col("station_id").alias("r_station")).agg(
+        F.sort_array(F.collect_list("effective_from")).alias("starts"))
+    matching = F.size(F.filter("starts", lambda s: s <= F.col("observed_at"))).cast("long")
+    return (levels.join(starts, F.col("station_id") == F.col("r_station"))
+            .select("water_level_id", "station_id", "observed_at", matching.alias("matching_rules"))
             .where(F.col("matching_rules") > 1))
 
 
