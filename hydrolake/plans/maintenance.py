@@ -52,17 +52,19 @@ def ingest_master_data(spark: SparkSession, ds: Dataset, target: str) -> DataFra
     curated = _curated_dimensions(ds)
     snap = SnapshotSet(spark, target)
     version = snap.replace(_tables_to_write(curated))
-    frames = []
-    for name in curated:
-        written = typed_scan(spark, snap.path(name, version), S.BY_NAME[name])
-        read = ds.table(name).agg(F.count(F.lit(1)).alias("rows_read"))
-        wrote = written.agg(F.count(F.lit(1)).alias("rows_written"))
-        frames.append(read.crossJoin(wrote).select(
-            F.lit(name).alias("table_name"), "rows_read", "rows_written",
-            (F.col("rows_read") - F.col("rows_written")).alias("rows_quarantined")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    read = _labelled_counts([(name, ds.table(name)) for name in curated], "rows_read")
+    wrote = _labelled_counts([(name, typed_scan(spark, snap.path(name, version), S.BY_NAME[name]))
+                              for name in curated], "rows_written")
+    return (read.join(wrote, "table_name")
+            .select("table_name", "rows_read", "rows_written",
+                    (F.col("rows_read") - F.col("rows_written")).alias("rows_quarantined")))
+
+
+def _labelled_counts(tables: list[tuple[str, DataFrame]], column: str) -> DataFrame:
+    out = None
+    for name, df in tables:
+        one = df.agg(F.count(F.lit(1)).alias(column)).select(F.lit(name).alias("table_name"), column)
+        out = one if out is None else out.unionByName(one)
     return out
 
 

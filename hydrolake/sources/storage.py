@@ -57,11 +57,13 @@ def bulk_load_violations(batch: DataFrame, stored: DataFrame, station: DataFrame
         per_key = both.groupBy(*keys).agg(F.sum("_b").alias("nb"), F.count(F.lit(1)).alias("n"))
         return per_key.where(F.col("n") > 1).agg(F.coalesce(F.sum("nb"), F.lit(0)).cast("long").alias(name))
 
-    counts = (row_rules.crossJoin(repeated(["rainfall_id"], "duplicate_id"))
-              .crossJoin(repeated(["station_id", "observed_at"], "duplicate_key")))
-    rows = counts.select(F.explode(F.array(*[
-        F.struct(F.lit(r).alias("rule"), F.col(r).cast("long").alias("violating_rows")) for r in BULK_RULES
+    per_row = row_rules.select(F.explode(F.array(*[
+        F.struct(F.lit(r).alias("rule"), F.col(r).cast("long").alias("violating_rows")) for r in BULK_RULES[:4]
     ])).alias("v")).select("v.*")
+    keys = [repeated(["rainfall_id"], "n").select(F.lit("duplicate_id").alias("rule"), F.col("n").alias("violating_rows")),
+            repeated(["station_id", "observed_at"], "n").select(F.lit("duplicate_key").alias("rule"),
+                                                                F.col("n").alias("violating_rows"))]
+    rows = per_row.unionByName(keys[0]).unionByName(keys[1])
     return rows.where(F.col("violating_rows") > 0)
 
 
