@@ -25,6 +25,6 @@ def names() -> list[str]:
     return sorted(_files())
 
 
-def reference_sql(name: str) -> str:
+def statement(name: str) -> str:
     text = _files()[name].read_text()
-    return _INCLUDE.sub(lambda m: "(\n" + reference_sql(m.group(1)) + "\n)", text)
+    return _INCLUDE.sub(lambda m: "(\n" + statement(m.group(1)) + "\n)", text)
