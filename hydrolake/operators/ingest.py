@@ -54,29 +54,41 @@ def fact_reason(spec: S.TableSpec, extra: list[tuple[str, Column]]) -> Column:
 
 
 def curate_fact(raw: DataFrame, station: DataFrame, quality_flag: DataFrame, spec: S.TableSpec,
-                extra: list[tuple[str, Column]] | None = None) -> Curated:
+                extra: list[tuple[str, Column]] | None = None, materialize: bool = False) -> Curated:
+    """Valid readings, one kept version per (station, time), and the quarantine.
+
+    With ``materialize=True`` the flagged readings and the kept versions are
+    checkpointed to the shared checkpoint folder, so writing both outputs
+    computes the deduplication and the version choice once.
+    """
     id_col = spec.primary_key[0]
     cols = spec.columns
     # Rows with equal ids are copies, so a distinct over all columns (a hash
     # aggregate) collapses repeats without sort-based first() aggregates.
     readings = raw.select(*cols).distinct()
     flagged = _flag_references(readings, station, quality_flag).withColumn("reason", fact_reason(spec, extra or []))
+    flagged = flagged.select(*cols, "reason")
+    if materialize:
+        flagged = flagged.checkpoint(eager=True)
     valid = flagged.where(F.col("reason").isNull()).select(*cols)
     kept = latest_version(valid, ["station_id", "observed_at"], id_col)
+    if materialize:
+        kept = kept.checkpoint(eager=True)
     superseded = valid.join(kept.select(id_col), id_col, "left_anti").withColumn("reason", F.lit("superseded"))
-    invalid = flagged.where(F.col("reason").isNotNull()).select(*cols, "reason")
+    invalid = flagged.where(F.col("reason").isNotNull())
     return Curated(kept, invalid.unionByName(superseded))
 
 
-def curate_rainfall(raw: DataFrame, station: DataFrame, quality_flag: DataFrame) -> Curated:
+def curate_rainfall(raw: DataFrame, station: DataFrame, quality_flag: DataFrame, materialize: bool = False) -> Curated:
     """Valid, deduplicated rain: one kept version per station and slot."""
     return curate_fact(raw, station, quality_flag, S.RAINFALL,
-                       [("negative_rain", F.col("rainfall_mm") < 0)])
+                       [("negative_rain", F.col("rainfall_mm") < 0)], materialize)
 
 
-def curate_water_levels(raw: DataFrame, station: DataFrame, quality_flag: DataFrame) -> Curated:
+def curate_water_levels(raw: DataFrame, station: DataFrame, quality_flag: DataFrame,
+                        materialize: bool = False) -> Curated:
     """Valid, deduplicated levels: one kept version per station and hour."""
-    return curate_fact(raw, station, quality_flag, S.WATER_LEVEL)
+    return curate_fact(raw, station, quality_flag, S.WATER_LEVEL, materialize=materialize)
 
 
 def _too_long(c: str, n: int) -> Column:

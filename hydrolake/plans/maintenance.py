@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hydrolake import schemas as S
 from hydrolake.operators import generate, ingest
 from hydrolake.plans import report
+from hydrolake.session import checkpoint_root
 from hydrolake.sources import storage
 from hydrolake.sources.store import SnapshotSet
 from hydrolake.sources.tables import Dataset, typed_scan
@@ -16,9 +17,11 @@ UPSERT_BATCHES = 4
 
 
 def _curate_fact(ds: Dataset, name: str) -> ingest.Curated:
+    # Both outputs are written, so the shared intermediates are materialized once.
+    checkpoint_root(ds.rainfall.sparkSession)
     if name == "rainfall_15min":
-        return ingest.curate_rainfall(ds.rainfall, ds.station, ds.quality_flag)
-    return ingest.curate_water_levels(ds.water_level, ds.station, ds.quality_flag)
+        return ingest.curate_rainfall(ds.rainfall, ds.station, ds.quality_flag, materialize=True)
+    return ingest.curate_water_levels(ds.water_level, ds.station, ds.quality_flag, materialize=True)
 
 
 def ingest_fact(spark: SparkSession, ds: Dataset, name: str, target: str) -> DataFrame:
