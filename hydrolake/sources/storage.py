@@ -148,7 +148,8 @@ def merge_latest(store: DateVersionedStore, batch: DataFrame, id_col: str, tag:
     idempotent (a batch merged twice changes nothing) and commutative, so an
     older arrival never overwrites a newer stored row.
     """
-    incoming = (batch.where(F.col("station_id").isNotNull() & F.col("observed_at").isNotNull())
+    columns = [c for c in store.schema.fieldNames() if c != DATE_COL]
+    incoming = (batch.select(*columns).where(F.col("station_id").isNotNull() & F.col("observed_at").isNotNull())
                 .withColumn(DATE_COL, F.to_date("observed_at")))
     dates = distinct_dates(incoming)
     existing = store.read(dates)

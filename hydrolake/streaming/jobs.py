@@ -30,8 +30,13 @@ FILES_PER_BATCH = 1
 
 
 def read_stream(spark: SparkSession, source: str, spec: S.TableSpec, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A file stream of one fact under its declared schema (``source`` may be a folder or a glob)."""
-    return spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    """A file stream of one fact under its declared schema (``source`` may be a folder or a glob).
+
+    Only the declared columns are kept, so partition folders in the landing
+    area (``day=.../``) do not add columns.
+    """
+    stream = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    return stream.select(*spec.columns)
 
 
 def within_lateness(df: DataFrame, bound_s: int = LATENESS_S) -> DataFrame:

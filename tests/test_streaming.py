@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from hydrolake import schemas as S
 from hydrolake.operators import rollup
 from hydrolake.operators.versions import latest_version
 from hydrolake.plans import report
@@ -90,3 +91,30 @@ def test_late_rows_are_dropped(spark, ds):
     late = ds.rainfall.where(F.col("received_at") > F.col("observed_at") + F.expr("INTERVAL 25 HOURS"))
     assert late.count() > 0
     assert sj.within_lateness(late).count() == 0
+
+
+def test_refresh_resumes_after_a_stop(spark, ds):
+    from hydrolake.sources.storage import arrival_batch, arrival_cutoffs
+    from hydrolake.streaming.incremental import ReportMaintainer
+    both = ds.rainfall.select("received_at").unionByName(ds.water_level.select("received_at"))
+    cutoffs = arrival_cutoffs(both, 4)
+    root = fresh()
+    m = ReportMaintainer(spark, root, ds)
+    for i in range(2):
+        m.apply(arrival_batch(ds.water_level, cutoffs, i), arrival_batch(ds.rainfall, cutoffs, i), f"batch-{i}")
+    # A stop part-way through batch 2: its rows were delivered but the report never committed.
+    m._deliver(arrival_batch(ds.water_level, cutoffs, 2), S.WATER_LEVEL, "batch-2")
+    got = sj.refresh_report(spark, ds, root, cutoffs=cutoffs)
+    assert same(got, report.hourly_situation_audit(ds))
+
+
+def test_dedup_stream_resumes_with_new_files(spark, ds):
+    root, work = fresh(), fresh()
+    early = ds.rainfall.where("received_at < timestamp_ntz'2025-10-12 00:00:00'")
+    early.repartition(2).write.parquet(f"{root}/rain/part=1")
+    sj.stream_reading_dedup(spark, f"{root}/rain", f"{work}/store", f"{work}/ckpt")
+    ds.rainfall.exceptAll(early).repartition(3).write.parquet(f"{root}/rain/part=2")
+    got = sj.stream_reading_dedup(spark, f"{root}/rain", f"{work}/store", f"{work}/ckpt")
+    expected = latest_version(sj.within_lateness(ds.rainfall), ["station_id", "observed_at"], "rainfall_id",
+                              earliest=True)
+    assert same(got, expected)
