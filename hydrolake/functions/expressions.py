@@ -89,17 +89,20 @@ def classify_situation(
     level: Column | str,
     bed: Column | str,
     bank: Column | str,
+    strict: bool = False,
 ) -> Column:
     """River situation of one level reading; the first matching state wins.
 
     NO_DATA for an unusable level, DATUM_MISMATCH for a foreign datum, OVER_BANK
     above the bank, then HIGH, NORMAL and LOW by the unrounded capacity percent,
-    and CRITICAL_LOW for anything else, a NULL percent included.
+    and CRITICAL_LOW for anything else, a NULL percent included.  With
+    ``strict=True`` a NULL level counts as NO_DATA even under a usable code.
     """
     lv, bd, bk = _col(level), _col(bed), _col(bank)
     ratio = _capacity_ratio(lv, bd, bk)
+    no_data = ~_col(usable) | lv.isNull() if strict else ~_col(usable)
     return (
-        F.when(~_col(usable), F.lit("NO_DATA"))
+        F.when(no_data, F.lit("NO_DATA"))
         .when(datum_mismatch(observed_datum, station_datum), F.lit("DATUM_MISMATCH"))
         .when(lv > bk, F.lit("OVER_BANK"))
         .when(ratio > HIGH_ABOVE, F.lit("HIGH"))
@@ -116,13 +119,17 @@ def completeness_flag(
     observed_datum: Column | str,
     station_datum: Column | str,
     expected_readings: int = 4,
+    level: Column | str | None = None,
 ) -> Column:
     """True when the hour holds exactly the expected readings, all usable, and the
-    level is usable on the station's own datum; never NULL."""
+    level is usable on the station's own datum; never NULL.  Passing ``level``
+    (strict mode) also requires the level to be known."""
     cond = (
         (_col(reading_count) == expected_readings)
         & (_col(usable_count) == expected_readings)
         & _col(usable)
         & (_col(observed_datum) == _col(station_datum))
     )
+    if level is not None:
+        cond = cond & _col(level).isNotNull()
     return F.coalesce(cond, F.lit(False))

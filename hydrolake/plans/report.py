@@ -31,7 +31,7 @@ def report_levels(ds: Dataset, interval_rules: bool) -> DataFrame:
     return rule_join(levels, ds.station_rule, interval=interval_rules)
 
 
-def _situation_report(ds: Dataset, interval_rules: bool, rain_type) -> DataFrame:
+def _situation_report(ds: Dataset, interval_rules: bool, rain_type, strict: bool = False) -> DataFrame:
     rain = hourly_rainfall(ds.rainfall, ds.quality_flag, rain_type)
     rows = align_hourly(report_levels(ds, interval_rules), rain)
     level, bed, bank = "water_level_m_msl", "riverbed_level_m_msl", "bank_level_m_msl"
@@ -41,11 +41,12 @@ def _situation_report(ds: Dataset, interval_rules: bool, rain_type) -> DataFrame
         "station_code", "station_name", "basin_name", "province_name", "agency_name",
         "rainfall_1h_mm", "reading_count", "usable_count", level, "discharge_cms",
         channel_capacity(level, bed, bank).alias("channel_capacity_percent"),
-        classify_situation("usable_for_report", "vertical_datum", "station_datum", level, bed, bank)
+        classify_situation("usable_for_report", "vertical_datum", "station_datum", level, bed, bank, strict)
         .alias("water_situation"),
         "rule_version",
         completeness_flag(
-            "reading_count", "usable_count", "usable_for_report", "vertical_datum", "station_datum"
+            "reading_count", "usable_count", "usable_for_report", "vertical_datum", "station_datum",
+            level=level if strict else None,
         ).alias("is_complete"),
     )
 
@@ -56,25 +57,26 @@ def hourly_situation_audit_keyed(ds: Dataset) -> DataFrame:
         *S.AUDIT_COLUMNS, "station_id")
 
 
-def hourly_situation(ds: Dataset) -> DataFrame:
+def hourly_situation(ds: Dataset, strict: bool = False) -> DataFrame:
     """The certified 12-column report.
 
     One row per level reading and per rule of its station that has started by
     the reading (rule ends are ignored, so each rule version repeats the row).
     Levels with an unknown station, lookup code, quality code or no started
-    rule have no row.  Hourly rain is decimal(38,2).
+    rule have no row.  Hourly rain is decimal(38,2).  ``strict=True`` reports a
+    NULL level as NO_DATA and incomplete instead of CRITICAL_LOW.
     """
-    return _situation_report(ds, interval_rules=False, rain_type=S.RAIN_HOURLY).select(*S.REPORT_COLUMNS)
+    return _situation_report(ds, False, S.RAIN_HOURLY, strict).select(*S.REPORT_COLUMNS)
 
 
-def hourly_situation_audit(ds: Dataset) -> DataFrame:
+def hourly_situation_audit(ds: Dataset, strict: bool = False) -> DataFrame:
     """The 15-column audit report: interval rule matching, rain counts and the rule version.
 
     A rule matches when the reading lies in its half-open validity interval, so
     readings before any rule or in a gap have no row and overlapping rules give
     one row each.  Hourly rain is decimal(10,2); a larger sum is an error.
     """
-    return _situation_report(ds, interval_rules=True, rain_type=S.RAIN_HOURLY_AUDIT).select(*S.AUDIT_COLUMNS)
+    return _situation_report(ds, True, S.RAIN_HOURLY_AUDIT, strict).select(*S.AUDIT_COLUMNS)
 
 
 def publish_report(spark: SparkSession, report: DataFrame, name: str = REPORT_VIEW) -> DataFrame:

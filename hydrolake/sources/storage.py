@@ -91,8 +91,11 @@ def station_time_layout(fact: DataFrame, target: str, tasks: int | None = None)
     skip files and row groups, and date filters skip whole folders.
     """
     laid = fact.withColumn(DATE_COL, F.to_date("observed_at"))
-    parts = tasks or laid.sparkSession.sparkContext.defaultParallelism
-    (laid.repartitionByRange(parts, DATE_COL, "station_id")
+    # Without an explicit task count the shuffle partition setting applies and
+    # adaptive execution sizes the ranges from the data.
+    ranged = laid.repartitionByRange(tasks, DATE_COL, "station_id") if tasks else laid.repartitionByRange(
+        DATE_COL, "station_id")
+    (ranged
      .sortWithinPartitions(DATE_COL, "station_id", "observed_at")
      .write.mode("errorifexists").partitionBy(DATE_COL).parquet(target))
 

@@ -133,3 +133,10 @@ def test_overlapping_rules_repeat_rows_in_both_reports(spark):
 def test_capacity_beyond_decimal_8_2_is_an_error(spark):
     with pytest.raises(Exception):
         one_level(spark, "9999.000", bed="0.000", bank="0.001")
+
+
+def test_strict_mode_reports_a_null_level_as_no_data(spark):
+    ds = dataset(spark, [station_row(1)], [rule_row(1)], four_rain(1, T0), [level_row(100, 1, T0, None)])
+    r = report.hourly_situation(ds, strict=True).collect()[0]
+    assert r.water_situation == "NO_DATA" and not r.is_complete
+    assert report.hourly_situation(ds).collect()[0].water_situation == "CRITICAL_LOW"
