@@ -105,3 +105,19 @@ def test_rules_follow_station_ids(spark):
     rules = {r.station_id: r for r in G.generate_rules(st).collect()}
     assert rules[20].riverbed_level_m_msl == Decimal("4.000") and rules[21].riverbed_level_m_msl == Decimal("4.100")
     assert all(r.bank_level_m_msl - r.riverbed_level_m_msl == 4 and r.effective_to is None for r in rules.values())
+
+
+def test_install_dataset_writes_publishes_and_reruns(spark):
+    import tempfile
+
+    from hydrolake.plans import maintenance
+    target = tempfile.mkdtemp(prefix="hydrolake-install-")
+    first = {r.object_name: r.row_count for r in maintenance.install_dataset(spark, target, 120).collect()}
+    assert first == {"rainfall_15min": 40_320, "water_level_hourly": 10_080, "report": 10_080}
+    published = spark.table(report.REPORT_VIEW)
+    assert published.where("is_complete").count() == 9_907
+    again = {r.object_name: r.row_count for r in maintenance.install_dataset(spark, target, 120).collect()}
+    assert again == first
+    lab = {r.object_name: r.row_count
+           for r in maintenance.install_dataset(spark, tempfile.mkdtemp(), 120, hours=336, profile="lab").collect()}
+    assert lab == {"rainfall_15min": 161_280, "water_level_hourly": 40_320, "report": 40_320}
