@@ -48,7 +48,8 @@ class ReportMaintainer:
     def _delivered_path(self, name: str) -> str:
         return f"{self.root}/delivered/{name}"
 
-    def _deliver(self, rows: DataFrame, spec: S.TableSpec, tag: str) -> None:
+    def deliver(self, rows: DataFrame, spec: S.TableSpec, tag: str) -> None:
+        """Append a batch of fact rows to the delivered store (rewriting that batch's folders if repeated)."""
         out = rows.select(*spec.columns).withColumn(DATE_COL, F.to_date("observed_at")).withColumn(TAG_COL, F.lit(tag))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(DATE_COL, TAG_COL).parquet(self._delivered_path(spec.name)))
@@ -71,8 +72,8 @@ class ReportMaintainer:
         """Deliver one batch of levels and rain and refresh the station-hours it touches."""
         levels = levels.where(F.col("station_id").isNotNull() & F.col("observed_at").isNotNull())
         rain = rain.where(F.col("station_id").isNotNull() & F.col("observed_at").isNotNull())
-        self._deliver(levels, S.WATER_LEVEL, tag)
-        self._deliver(rain, S.RAINFALL, tag)
+        self.deliver(levels, S.WATER_LEVEL, tag)
+        self.deliver(rain, S.RAINFALL, tag)
         touched = (levels.select("station_id", F.col("observed_at").alias("report_hour"))
                    .unionByName(rain.select("station_id", hour_floor("observed_at").alias("report_hour")))
                    .distinct())
