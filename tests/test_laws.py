@@ -93,3 +93,17 @@ def test_hour_floor_in_a_dst_gap(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert r.h == dt.datetime(2024, 3, 10, 2) and float(r.s) == 6330.0
+
+
+def test_report_does_not_depend_on_partitioning(spark, ds):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = report.hourly_situation_audit(ds).collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "29")
+        many = report.hourly_situation_audit(
+            ds.with_tables(rainfall_15min=ds.rainfall.repartition(11), water_level_hourly=ds.water_level.repartition(7))
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert sorted(map(str, few)) == sorted(map(str, many))
