@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 
 from hydrolake import schemas as S
 from hydrolake.operators.versions import latest_version
-from hydrolake.sources.tables import bounded_broadcast
-
-# Largest station-id list broadcast to the validation of facts.
-STATION_BROADCAST_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -36,8 +32,7 @@ def _all(conds: list[Column]) -> Column:
 
 
 def _flag_references(fact: DataFrame, station: DataFrame, quality_flag: DataFrame) -> DataFrame:
-    ids = bounded_broadcast(station.select("station_id", F.lit(True).alias("_station_ok")).dropDuplicates(["station_id"]),
-                            STATION_BROADCAST_ROWS)
+    ids = station.select("station_id", F.lit(True).alias("_station_ok")).dropDuplicates(["station_id"])
     codes = quality_flag.select("quality_code", F.lit(True).alias("_quality_ok"))
     return fact.join(ids, "station_id", "left").join(codes, "quality_code", "left")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrolake import schemas as S
@@ -21,7 +21,6 @@ from hydrolake.operators.timeseries import rolling_rainfall_accumulation, usable
 MIN_RATING_PAIRS = 24
 PROFILE_HOURS = 24
 MAX_CLUSTERS = 8
-MAX_ITERATIONS = 100
 
 
 def rating_pairs(levels: DataFrame, rules: DataFrame, quality_flag: DataFrame) -> DataFrame:
@@ -81,10 +80,24 @@ def _sq_distance(x: Column, centroid: list[float]) -> Column:
 
 
 def _assign(points: DataFrame, centroids: list[list[float]]) -> DataFrame:
-    options = F.array(*[F.struct(_sq_distance(F.col("x"), c).alias("d"), F.lit(i).alias("c"))
-                        for i, c in enumerate(centroids)])
-    best = F.array_min(options)
-    return points.select("station_code", "x", best["c"].alias("cluster"), F.sqrt(best["d"]).alias("distance"))
+    """Each station's nearest centroid; on a tie it stays in the ``cluster`` it has, if any."""
+    distances = F.array(*[_sq_distance(F.col("x"), c) for c in centroids])
+    own = F.get("_all", F.col("cluster"))
+    nearest = (F.array_position("_all", F.array_min("_all")) - 1).cast("int")
+    stays = F.coalesce(own <= F.array_min("_all") * (1 + 1e-12), F.lit(False))
+    return (points.withColumn("_all", distances)
+            .withColumn("_next", F.when(stays, F.col("cluster")).otherwise(nearest))
+            .select("station_code", "x", F.col("_next").alias("cluster"), F.col("cluster").alias("previous"),
+                    F.sqrt(F.get("_all", F.col("_next"))).alias("distance")))
+
+
+def _fill_empty(assigned: DataFrame, empty: list[int]) -> DataFrame:
+    """Give each empty cluster a station of its own, the farthest from theirs that do not leave one empty."""
+    nearest_first = Window.partitionBy("cluster").orderBy("distance", "station_code")
+    donors = (assigned.withColumn("_place", F.row_number().over(nearest_first)).where("_place > 1")
+              .orderBy(F.desc("distance"), "station_code").limit(len(empty)).select("station_code").collect())
+    moved = F.create_map(*[F.lit(v) for row, c in zip(donors, empty) for v in (row.station_code, c)])
+    return assigned.withColumn("cluster", F.coalesce(moved[F.col("station_code")], "cluster"))
 
 
 def _means(assigned: DataFrame) -> dict[int, list[float]]:
@@ -108,34 +121,30 @@ def _farthest_first(points: DataFrame, k: int) -> list[list[float]]:
     return centroids
 
 
-def station_profile_clusters(report: DataFrame, max_k: int = MAX_CLUSTERS,
-                             max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+def station_profile_clusters(report: DataFrame, max_k: int = MAX_CLUSTERS) -> DataFrame:
     """Cluster stations by daily capacity pattern into k = min(max_k, stations) groups.
 
-    Lloyd iterations run until the assignment no longer changes, a fixed point
-    where each centroid is its members' mean and each station is nearest to
-    its own centroid.  An emptied cluster is re-seeded with the station
-    farthest from its centroid.  Profiles are checkpointed to cut lineage
-    between iterations; only the k centroids reach the driver.
+    Lloyd iterations run until no station changes its cluster, a fixed point
+    where each centroid is its members' mean and no other centroid is nearer.
+    The sum of squares falls with every change, so the iteration ends.  An
+    emptied cluster gets a station of its own, so all k clusters have members.
+    Profiles are checkpointed to cut lineage between iterations; only the k
+    centroids reach the driver.
     """
-    points = capacity_profiles(report).checkpoint(eager=True)
-    n = points.count()
-    k = min(max_k, n)
+    points = capacity_profiles(report).withColumn("cluster", F.lit(None).cast("int")).checkpoint(eager=True)
+    k = min(max_k, points.count())
     if k == 0:
         return points.select("station_code", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")).limit(0)
-    centroids = _farthest_first(points, k)
-    assigned = _assign(points, centroids)
-    for _ in range(max_iterations):
+    assigned = _assign(points, _farthest_first(points, k)).checkpoint(eager=True)
+    while True:
         means = _means(assigned)
-        for c in range(k):
-            if c not in means:
-                far = assigned.orderBy(F.desc("distance"), "station_code").first()
-                means[c] = list(far.x)
-        new_centroids = [means[c] for c in range(k)]
-        if new_centroids == centroids:
+        empty = [c for c in range(k) if c not in means]
+        if empty:
+            assigned = _fill_empty(assigned, empty).checkpoint(eager=True)
+            means = _means(assigned)
+        assigned = _assign(assigned, [means[c] for c in range(k)]).checkpoint(eager=True)
+        if assigned.where("cluster <> previous").isEmpty():
             break
-        centroids = new_centroids
-        assigned = _assign(points, centroids).checkpoint(eager=True)
     return assigned.select("station_code", F.col("cluster").cast("int").alias("cluster"), "distance")
 
 

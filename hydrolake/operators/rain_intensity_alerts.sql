@@ -1,5 +1,7 @@
+-- Each slot counts once, by its latest version.
 -- Runs of consecutive alert hours per station (trailing 3 h >= 30 mm or 24 h >= 60 mm).
-WITH a AS (
+WITH rainfall_15min AS {{latest_rainfall}},
+a AS (
     SELECT *, epoch_us(report_hour) // 3600000000 AS h
     FROM {{rolling_rainfall_accumulation}}
     WHERE rain_3h_mm >= 30 OR rain_24h_mm >= 60

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hydrolake.operators import approx, checks, diagnostics, generate, models, rollup, timeseries
 from hydrolake.operators.joins import station_directory as _station_directory
+from hydrolake.operators.versions import latest_version
 from hydrolake.plans import maintenance, report, summaries
 from hydrolake.session import fresh_work_dir
 from hydrolake.sources import storage
@@ -455,7 +456,9 @@ def hourly_situation_refresh(spark: SparkSession, root: str) -> DataFrame:
 def rain_intensity_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Runs of station-hours whose trailing 3-hour or 24-hour rain reaches a warning level."""
     ds = load_dataset(spark, root)
-    rolling = timeseries.rolling_rainfall_accumulation(rollup.hourly_rainfall(ds.rainfall, ds.quality_flag))
+    # A gauge that replays its readings must not raise an alert: each slot counts once.
+    rain = latest_version(ds.rainfall, ["station_id", "observed_at"], "rainfall_id")
+    rolling = timeseries.rolling_rainfall_accumulation(rollup.hourly_rainfall(rain, ds.quality_flag))
     return timeseries.rain_intensity_alerts(rolling)
 
 

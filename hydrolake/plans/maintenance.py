@@ -54,7 +54,7 @@ def ingest_master_data(spark: SparkSession, ds: Dataset, target: str) -> DataFra
     """Write curated lookups, stations and rules; report rows read, written and quarantined."""
     curated = _curated_dimensions(ds)
     snap = SnapshotSet(spark, target)
-    version = snap.replace(_tables_to_write(curated))
+    version = snap.stage(_tables_to_write(curated))
     read = _labelled_counts([(name, ds.table(name)) for name in curated], "rows_read")
     wrote = _labelled_counts([(name, typed_scan(spark, snap.path(name, version), S.BY_NAME[name]))
                               for name in curated], "rows_written")
@@ -82,7 +82,7 @@ def rebuild_dataset(spark: SparkSession, ds: Dataset, target: str) -> DataFrame:
     curated["rainfall_15min"] = _curate_fact(ds, "rainfall_15min")
     curated["water_level_hourly"] = _curate_fact(ds, "water_level_hourly")
     snap = SnapshotSet(spark, target)
-    version = snap.replace(_tables_to_write(curated))
+    version = snap.stage(_tables_to_write(curated))
     written = Dataset(**{
         k: typed_scan(spark, snap.path(name, version), S.BY_NAME[name])
         for k, name in zip(("agency", "basin", "province", "quality_flag", "station", "station_rule",
@@ -90,6 +90,7 @@ def rebuild_dataset(spark: SparkSession, ds: Dataset, target: str) -> DataFrame:
     })
     audit = report.hourly_situation_audit(written)
     audit.write.mode("errorifexists").parquet(snap.path("hourly_situation_audit", version))
+    snap.commit(version)  # last: until all nine tables are written, readers keep the old set
     counts = [(name, written.table(name)) for name in REBUILD_TARGETS]
     counts.append(("hourly_situation_audit", spark.read.parquet(snap.path("hourly_situation_audit", version))))
     out = None

@@ -18,19 +18,14 @@ from pyspark.sql import types as T
 from hydrolake import schemas as S
 from hydrolake.operators.versions import latest_version
 from hydrolake.sources.store import DATE_COL, DateVersionedStore
-from hydrolake.sources.tables import bounded_broadcast, typed_scan
+from hydrolake.sources.tables import read_if_present
 
 BULK_RULES = ("not_null", "unknown_station", "unknown_quality", "negative_rain", "duplicate_id", "duplicate_key")
 _VIOLATION_SCHEMA = T.StructType([T.StructField("rule", T.StringType()), T.StructField("violating_rows", T.LongType())])
 
 
 def read_or_empty(spark: SparkSession, path: str, spec: S.TableSpec) -> DataFrame:
-    try:
-        return typed_scan(spark, path, spec)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], spec.schema)
-        raise
+    return read_if_present(spark, path, spec.schema)
 
 
 def bulk_load_violations(batch: DataFrame, stored: DataFrame, station: DataFrame, quality_flag: DataFrame) -> DataFrame:
@@ -40,7 +35,7 @@ def bulk_load_violations(batch: DataFrame, stored: DataFrame, station: DataFrame
     each key once per side; only per-key counts are shuffled.
     """
     required = ["station_id", "observed_at", "quality_code", "received_at"]
-    ids = bounded_broadcast(station.select("station_id").distinct().withColumn("_s", F.lit(True)), 2_000_000)
+    ids = station.select("station_id").distinct().withColumn("_s", F.lit(True))
     codes = quality_flag.select("quality_code").distinct().withColumn("_q", F.lit(True))
     flagged = batch.join(ids, "station_id", "left").join(codes, "quality_code", "left")
     row_rules = flagged.agg(
@@ -85,16 +80,16 @@ def bulk_load(spark: SparkSession, batch: DataFrame, target: str, station: DataF
 def station_time_layout(fact: DataFrame, target: str, tasks: int | None = None) -> None:
     """Write a fact partitioned by observation date, sorted by station and time inside files.
 
-    Rows are range-partitioned on (date, station), so each task writes a
-    contiguous station range of one or two dates and no task receives a whole
-    date; Parquet min/max statistics on ``station_id`` then let station filters
+    Rows are range-partitioned on date, station, time and id, so each task writes a
+    contiguous range and even one busy station's day is spread over several
+    tasks; Parquet min/max statistics on ``station_id`` then let station filters
     skip files and row groups, and date filters skip whole folders.
     """
     laid = fact.withColumn(DATE_COL, F.to_date("observed_at"))
     # Without an explicit task count the shuffle partition setting applies and
     # adaptive execution sizes the ranges from the data.
-    ranged = laid.repartitionByRange(tasks, DATE_COL, "station_id") if tasks else laid.repartitionByRange(
-        DATE_COL, "station_id")
+    order = [DATE_COL, "station_id", "observed_at", fact.columns[0]]
+    ranged = laid.repartitionByRange(tasks, *order) if tasks else laid.repartitionByRange(*order)
     (ranged
      .sortWithinPartitions(DATE_COL, "station_id", "observed_at")
      .write.mode("errorifexists").partitionBy(DATE_COL).parquet(target))

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hydrolake.sources.tables import read_if_present
+
 
 DATE_COL = "obs_date"
 VERSION_COL = "version"
@@ -55,12 +57,7 @@ class DateVersionedStore:
         return f"{self.root}/data"
 
     def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commit_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], _COMMIT_SCHEMA)
-            raise
+        return read_if_present(self.spark, self._commit_path, _COMMIT_SCHEMA)
 
     def applied_tags(self) -> set[str]:
         """Tags of committed writes (small: one per applied batch)."""
@@ -125,26 +122,30 @@ class SnapshotSet:
         self.root = root.rstrip("/")
 
     def _log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self._SCHEMA).parquet(f"{self.root}/_current")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], self._SCHEMA)
-            raise
+        return read_if_present(self.spark, f"{self.root}/_current", self._SCHEMA)
 
     def current_version(self) -> str | None:
         row = self._log().agg(F.max(F.struct("seq", "version")).alias("v")).first()
         return row.v.version if row and row.v else None
 
     def replace(self, tables: dict[str, DataFrame]) -> str:
+        version = self.stage(tables)
+        self.commit(version)
+        return version
+
+    def stage(self, tables: dict[str, DataFrame]) -> str:
+        """Write tables of a new version, which readers do not see before ``commit``."""
         row = self._log().agg(F.max("seq")).first()
-        seq = (row[0] or 0) + 1
-        version = f"{seq:012d}-{uuid.uuid4().hex[:12]}"
+        version = f"{(row[0] or 0) + 1:012d}-{uuid.uuid4().hex[:12]}"
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{self.root}/sets/{version}/{name}")
+        return version
+
+    def commit(self, version: str) -> None:
+        """Make a staged version the current one."""
+        seq = int(version.split("-")[0])
         self.spark.createDataFrame([(version, seq)], self._SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_current")
-        return version
 
     def path(self, name: str, version: str | None = None) -> str:
         version = version or self.current_version()

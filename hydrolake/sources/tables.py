@@ -6,12 +6,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hydrolake import schemas as S
 
-# Largest lookup that is broadcast to every task; bigger inputs are joined by shuffle.
-LOOKUP_BROADCAST_ROWS = 100_000
-
 
 def typed_scan(spark: SparkSession, path: str, spec: S.TableSpec) -> DataFrame:
     """Read one Parquet table under its declared schema (no inference).
@@ -27,15 +25,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    Larger inputs are returned unhinted, leaving the join strategy to the
-    optimizer and adaptive execution.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one where nothing exists; any other failure is raised."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ from hydrolake.functions import hour_floor
 from hydrolake.plans import report
 from hydrolake.sources.storage import distinct_dates
 from hydrolake.sources.store import DATE_COL, DateVersionedStore
-from hydrolake.sources.tables import Dataset
+from hydrolake.sources.tables import Dataset, read_if_present
 
 TAG_COL = "tag"
 KEY_COLS = ["station_id", "report_hour"]
@@ -57,12 +57,7 @@ class ReportMaintainer:
     def _delivered(self, spec: S.TableSpec, dates: list) -> DataFrame:
         schema = T.StructType(list(spec.schema.fields) + [T.StructField(DATE_COL, T.DateType()),
                                                           T.StructField(TAG_COL, T.StringType())])
-        try:
-            df = self.spark.read.schema(schema).parquet(self._delivered_path(spec.name))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], spec.schema)
-            raise
+        df = read_if_present(self.spark, self._delivered_path(spec.name), schema)
         return df.where(F.col(DATE_COL).isin(dates)).select(*spec.columns)
 
     def applied(self) -> set[str]:

@@ -22,7 +22,7 @@ from hydrolake.functions import seconds_between
 from hydrolake.operators.rollup import hourly_rainfall
 from hydrolake.sources.storage import arrival_batch, arrival_cutoffs, merge_latest
 from hydrolake.sources.store import DateVersionedStore
-from hydrolake.sources.tables import Dataset
+from hydrolake.sources.tables import Dataset, read_if_present
 from hydrolake.streaming.incremental import ReportMaintainer
 
 LATENESS_S = 86400
@@ -83,13 +83,7 @@ def stream_hourly_rainfall(spark: SparkSession, source: str, quality_flag: DataF
 
 
 def hourly_from_partials(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        partials = spark.read.schema(_PARTIAL_SCHEMA).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            partials = spark.createDataFrame([], _PARTIAL_SCHEMA)
-        else:
-            raise
+    partials = read_if_present(spark, path, _PARTIAL_SCHEMA)
     return (partials.groupBy("station_id", "report_hour")
             .agg(F.sum("rainfall_1h_mm").cast(S.RAIN_HOURLY).alias("rainfall_1h_mm"),
                  F.sum("reading_count").cast("long").alias("reading_count"),
