@@ -70,7 +70,7 @@ def mix_sources(docs: DataFrame, share: float = 1.0, seed: int = 7) -> DataFrame
         .withColumn("end", F.col("start") + F.col("within"))
     )
     last = _last_finish(queued, share)
-    finish = lambda n: (F.col("end") + n * F.col("source_size")) / F.col("target")
+    finish = lambda n: (F.col("end") + n * F.col("source_size")) / F.nullif("target", F.lit(0.0))
     copies = sum(F.when(finish(n) <= last, 1).otherwise(0) for n in range(PASSES))
     return queued.select("doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"))
 
