@@ -97,10 +97,13 @@ def test_the_mix_meets_its_targets(spark):
     rows = [(i, "w " * 5, None, s, "", 0, 0) for i, s in enumerate(["a"] * 300 + ["b"] * 30 + [None] * 100)]
     docs = spark.createDataFrame([*rows, (999, None, None, "empty", "", 0, 0)], DOCS)
     found = mix_sources(docs).collect()
-    total = {r.target: r.source_size for r in found}
-    assert sum(total) == pytest.approx(2150) and total[450.0] == 150  # b stops at three times its size
-    for target in total:
-        assert sum(r.taken for r in found if r.target == target) == pytest.approx(target, abs=10)
+    source = {row[0]: row[3] for row in rows}
+    taken, targets = Counter(), {}
+    for r in found:
+        taken[source.get(r.doc_id, "empty")] += r.taken
+        targets[source.get(r.doc_id, "empty")] = r.target
+    assert targets == {"a": 850, "b": 450, "empty": 0, None: 850}  # b stops at three times its size
+    assert all(taken[s] == pytest.approx(target, abs=10) for s, target in targets.items())
     assert sorted(found) == sorted(mix_sources(docs.repartition(3)).collect())
 
 
