@@ -12,7 +12,7 @@ def latest_version(df: DataFrame, keys: list[str], id_col: str, earliest: bool =
     Latest: largest ``received_at``, unknown arrivals ranking earliest, ties to
     the largest id.  Earliest: smallest ``received_at``, ties to the smallest
     id.  Rows with a NULL key are skipped.  Implemented as a max (or min) over
-    a struct led by the ordering fields, so it runs as a hash aggregate with a
+    a struct led by the ordering fields, so it runs as an aggregate with a
     map-side partial step: a key with many repeats is reduced inside each
     task before the shuffle.
     """
