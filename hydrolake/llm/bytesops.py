@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -86,7 +86,7 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, for positions up to ``length``."""
-    return _powers(max(1 << 22, 1 << int(length).bit_length()))
+    return _powers(max(1 << 21, 1 << int(length).bit_length()))
 
 
 def running(data: np.ndarray, codes: np.ndarray = CODES) -> np.ndarray:

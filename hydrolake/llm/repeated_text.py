@@ -30,7 +30,7 @@ from hydrolake.llm.graph import settled, stored
 
 GRAM = 16
 GROUP = 20_000
-CHUNK = 2 << 20  # bytes of context compared at a time
+CHUNK = 1 << 20  # bytes of context compared at a time
 _PLACE_BITS = np.uint64(28)
 
 
