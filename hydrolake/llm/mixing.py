@@ -76,14 +76,18 @@ def mix_sources(docs: DataFrame, share: float = 1.0, seed: int = 7) -> DataFrame
 
 
 def _last_finish(queued: DataFrame, share: float) -> Column:
-    """The finish time at which all copies, sorted by it, use up the budget."""
+    """The finish time at which all copies, sorted by it, use up the budget.
+
+    Slots are even up to twice the target and widen with the finish time beyond, so a source far larger than
+    its target spreads over many.
+    """
     copies = (
         queued.where("size > 0")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(PASSES - 1))))
         .withColumn("finish", (F.col("end") + F.col("copy") * F.col("source_size")) / F.col("target"))
-        .withColumn("slot", F.least(F.floor(F.col("finish") * BINS), F.lit(2 * BINS)))
+        .withColumn("slot", F.floor(F.when(F.col("finish") < 2, F.col("finish")).otherwise(1 + F.log2("finish")) * BINS))
     )
-    earlier = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)  # 2 * BINS rows at most
+    earlier = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)  # BINS rows for each doubling of the finish time
     slots = copies.groupBy("slot").agg(F.sum("size").alias("slot_size"))
     slots = slots.withColumn("before", F.coalesce(F.sum("slot_size").over(earlier), F.lit(0)))
     total = queued.agg((F.sum("size") * share).alias("budget"))
