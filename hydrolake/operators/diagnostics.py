@@ -250,7 +250,7 @@ def missing_slots(station: DataFrame, fact: DataFrame, start: dt.datetime, step_
     last = t0 + F.make_dt_interval(mins=F.lit(step_minutes * (count - 1)))
     slots = station.select(
         "station_id", F.explode(F.sequence(t0, last, F.make_dt_interval(mins=F.lit(step_minutes)))).alias(slot_col))
-    seen = (fact.where(F.col("station_id").isNotNull() & F.col("observed_at").isNotNull())
+    seen = (fact.where(F.col("station_id").isNotNull() & F.col("observed_at").between(t0, last))
             .select("station_id", F.col("observed_at").alias(slot_col)).distinct())
     return slots.join(seen, ["station_id", slot_col], "left_anti")
 

@@ -7,15 +7,18 @@ points a scheduler or notebook calls; the logic lives in the operators.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrolake.operators import approx, checks, diagnostics, generate, models, rollup, timeseries
+from hydrolake import schemas as S
+from hydrolake.operators import approx, checks, datums, diagnostics, generate, models, rollup, timeseries
 from hydrolake.operators.joins import station_directory as _station_directory
 from hydrolake.operators.versions import latest_version
 from hydrolake.plans import maintenance, report, summaries
 from hydrolake.session import fresh_work_dir
 from hydrolake.sources import storage
-from hydrolake.sources.tables import load_dataset
+from hydrolake.sources.tables import load_dataset, table_path, typed_scan
 from hydrolake.streaming import jobs as stream_jobs
 
 
@@ -327,6 +330,25 @@ def station_time_layout(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.station_time_layout(spark, load_dataset(spark, root), _target(spark, "station_time_layout"))
 
 
+def situation_for_period(
+    spark: SparkSession, root: str, start: dt.datetime = dt.datetime(2025, 10, 13),
+    end: dt.datetime = dt.datetime(2025, 10, 16, 12), stations: DataFrame | None = None,
+) -> DataFrame:
+    """The certified report for a period and a set of stations (default: basin B1), from facts laid out by date."""
+    ds = load_dataset(spark, root)
+    layout = _target(spark, "situation_for_period")
+    maintenance.station_time_layout(spark, ds, layout)
+    chosen = ds.station.where("basin_code = 'B1'") if stations is None else stations
+    return report.situation_for_period(ds, layout, start, end, chosen)
+
+
+def datum_corrected_levels(spark: SparkSession, root: str) -> DataFrame:
+    """The latest level per station and time, converted to the station's own datum where possible."""
+    ds = load_dataset(spark, root)
+    levels = latest_version(ds.water_level, ["station_id", "observed_at"], "water_level_id")
+    return datums.datum_corrected_levels(levels, ds.station, typed_scan(spark, table_path(root, "datum_offset"), S.DATUM_OFFSET))
+
+
 def rainfall_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the rain table into a keyed store in arrival batches, latest arrival winning."""
     ds = load_dataset(spark, root)

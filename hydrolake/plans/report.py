@@ -9,6 +9,8 @@ per level; joining raw 15-minute rain would repeat each level four times.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from hydrolake import schemas as S
 from hydrolake.functions import channel_capacity, classify_situation, completeness_flag
 from hydrolake.operators.joins import align_hourly, attach_quality, enrich_station, rule_join
 from hydrolake.operators.rollup import hourly_rainfall
+from hydrolake.sources.storage import read_layout
 from hydrolake.sources.tables import Dataset
 
 # Name under which ``publish_report`` exposes the report to ad hoc SQL.
@@ -79,6 +82,25 @@ def hourly_situation_audit(ds: Dataset, strict: bool = False) -> DataFrame:
     return _situation_report(ds, True, S.RAIN_HOURLY_AUDIT, strict).select(*S.AUDIT_COLUMNS)
 
 
+def situation_for_period(ds: Dataset, layout: str, start: dt.datetime, end: dt.datetime, stations: DataFrame) -> DataFrame:
+    """The certified report's rows of ``[start, end)`` for the ``station_id`` values in ``stations``.
+
+    The facts are read from ``layout``, where ``station_time_layout`` wrote them by date, so other dates stay
+    unread.  Rain is read for whole hours, also where the period begins or ends within one.  Rules are not
+    cut to the period.  Unknown stations add nothing.
+    """
+    spark = stations.sparkSession
+    first_hour = start.replace(minute=0, second=0, microsecond=0)
+    last_hour = (end + dt.timedelta(hours=1, microseconds=-1)).replace(minute=0, second=0, microsecond=0)
+    chosen = stations.select("station_id").distinct()
+    rain = read_layout(spark, f"{layout}/{S.RAINFALL.name}", S.RAINFALL, start=first_hour, end=last_hour)
+    levels = read_layout(spark, f"{layout}/{S.WATER_LEVEL.name}", S.WATER_LEVEL, start=start, end=end)
+    return hourly_situation(ds.with_tables(
+        rainfall_15min=rain.join(chosen, "station_id", "left_semi"),
+        water_level_hourly=levels.join(chosen, "station_id", "left_semi"),
+    ))
+
+
 def publish_report(spark: SparkSession, report: DataFrame, name: str = REPORT_VIEW) -> DataFrame:
     """Expose a report to ad hoc SQL under ``name`` and return the view as a DataFrame."""
     report.createOrReplaceTempView(name)

@@ -148,6 +148,19 @@ WATER_LEVEL = TableSpec(
     ("water_level_id",),
     {"vertical_datum": 20, "quality_code": 1},
 )
+# Read only by the datum conversion; the other jobs work without this table.
+DATUM_OFFSET = TableSpec(
+    "datum_offset",
+    _struct(
+        ("station_id", T.LongType()),
+        ("vertical_datum", T.StringType()),
+        ("zero_height_m", LEVEL),
+    ),
+    ("station_id", "vertical_datum"),
+    ("station_id", "vertical_datum", "zero_height_m"),
+    ("station_id", "vertical_datum"),
+    {"vertical_datum": 20},
+)
 
 LOOKUPS = (AGENCY, BASIN, PROVINCE, QUALITY_FLAG)
 DIMENSIONS = LOOKUPS + (STATION, STATION_RULE)

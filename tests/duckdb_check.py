@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "agency", "basin", "province", "quality_flag", "station", "station_rule",
-    "rainfall_15min", "water_level_hourly",
+    "rainfall_15min", "water_level_hourly", "datum_offset",
 )
 
 
