@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrolake.llm.graph import settled
 from hydrolake.llm.wordlists import SPACES, word_list
 
 BUCKETS = 4096
@@ -38,18 +37,26 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, least_score: float = LE
         .limit(TRUSTED_DOCUMENTS)
     )
     ratios = _bucket_ratios(docs, trusted).scalar()
-    hashed = _with_hashes(docs.select("doc_id", "text"))
-    # Kept as a table: a filter on the verdict would otherwise be pushed into the nested array functions.
-    measured = _with_repeats(hashed).withColumn("ratios", ratios).select(
+    described = _with_repeats(docs.select("doc_id", "text").withColumn("words", word_list("text"))).select(
+        F.monotonically_increasing_id().alias("row"),  # repeated ids stay apart
         "doc_id",
-        F.size("words").cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.coalesce(F.regexp_count("text", F.lit(r"[#*$%&|<>]")), F.lit(0)).cast("long").alias("n_symbols"),
         _repeated_lines(F.col("text")).alias("n_dup_lines"),
         "n_repeat_words",
-        F.aggregate(_buckets(), F.lit(0.0), lambda total, b: total + F.get("ratios", b)).alias("total"),
+        "words",
+    )
+    per_text = ["doc_id", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    # A text's words all lie in one task, which adds them up before the shuffle.
+    measured = (
+        _single_words(described, "row", *per_text)
+        .groupBy("row", *per_text)
+        .agg(
+            F.count("word").alias("n_words"),
+            F.coalesce(F.sum(F.length("word")), F.lit(0)).cast("long").alias("word_chars"),
+            F.sum(F.get(ratios, F.col("single")) + F.coalesce(F.get(ratios, F.col("pair")), F.lit(0.0))).alias("total"),
+        )
+        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "total")
     )
-    measured = settled(measured)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     score = F.coalesce(F.try_divide("total", F.greatest(2 * F.col("n_words") - 1, F.lit(0))), F.lit(0.0))
     return (
@@ -59,20 +66,19 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, least_score: float = LE
     )
 
 
-def _with_hashes(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("words", word_list("text")).withColumn(
-        "hashes", F.transform("words", lambda w: F.xxhash64(w))
-    )
-
+def _single_words(docs: DataFrame, *columns: str) -> DataFrame:
+    """One row for each word of ``words``, with the buckets of the word and of its pair with the next.
 
-def _buckets() -> Column:
-    """Buckets of a document's words and word pairs."""
-    single = F.transform("hashes", lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
-    pairs = F.transform(
-        F.slice("hashes", 1, F.greatest(F.size("hashes") - 1, F.lit(0))),
-        lambda h, i: F.pmod(F.xxhash64(h, F.get("hashes", i + 1)), F.lit(BUCKETS)).cast("int"),
+    A text without words gives one row of nulls, and a last word has no pair.
+    """
+    after = F.get("words", F.col("place") + 1)
+    bucket = lambda value: F.pmod(value, F.lit(BUCKETS)).cast("int")
+    return docs.select(*columns, "words", F.posexplode_outer("words").alias("place", "word")).select(
+        *columns,
+        "word",
+        F.when(F.col("word").isNotNull(), bucket(F.xxhash64("word"))).alias("single"),
+        F.when(after.isNotNull(), bucket(F.xxhash64(F.xxhash64("word"), F.xxhash64(after)))).alias("pair"),
     )
-    return F.concat(single, pairs)
 
 
 def _bucket_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -81,8 +87,9 @@ def _bucket_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         F.broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left"
     )
     counts = (
-        _with_hashes(marked)
-        .select(F.coalesce("trusted", F.lit(0)).alias("trusted"), F.explode(_buckets()).alias("bucket"))
+        _single_words(marked.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), word_list("text").alias("words")), "trusted")
+        .select("trusted", F.explode(F.array("single", "pair")).alias("bucket"))
+        .where("bucket is not null")
         .groupBy("bucket")
         .agg(F.sum("trusted").alias("target"), F.count("*").alias("corpus"))
     )
@@ -107,7 +114,8 @@ def _repeated_lines(text: Column) -> Column:
 def _with_repeats(docs: DataFrame) -> DataFrame:
     """Adds ``n_repeat_words``: words within a three-word window that occurs twice or more in the text.
 
-    Each window's hash keeps its place in the low bits; sorting brings equal windows together.
+    Each window's hash keeps its place in the low bits; sorting brings equal windows together.  Texts whose
+    windows are all different need no sorting.
     """
     low = (1 << POSITIONS) - 1
     windows = F.transform(
@@ -123,9 +131,12 @@ def _with_repeats(docs: DataFrame) -> DataFrame:
         "sorted", lambda x, i: same(x, F.get("sorted", i + 1)) | same(x, F.get("sorted", i - 1))
     )
     covered = F.transform("places", lambda p, i: F.least(F.lit(3), F.coalesce(F.get("places", i + 1) - p, F.lit(3))))
+    placed = F.transform("windows", lambda h, i: h.bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long")))
+    repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     return (
-        docs.withColumn("windows", windows)
-        .withColumn("sorted", F.sort_array(F.transform("windows", lambda h, i: h.bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long")))))
+        docs.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+        .withColumn("windows", windows)
+        .withColumn("sorted", F.when(repeats, F.sort_array(placed)).otherwise(F.array().cast("array<long>")))
         .withColumn("places", F.sort_array(F.transform(repeated, place)))
         .withColumn("n_repeat_words", F.aggregate(covered, F.lit(0), lambda a, b: a + b).cast("long"))
     )
