@@ -17,6 +17,10 @@ from hydrolake import schemas as S
 from hydrolake.sources.tables import Dataset
 
 
+# Copies of one row that a multiset difference puts out at a time.
+COPIES_PER_BLOCK = 4096
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
@@ -150,8 +154,15 @@ def regeneration_diff(a: DataFrame, b: DataFrame) -> DataFrame:
 
     A row held ``x`` times in ``a`` and ``y`` times in ``b`` appears ``|x - y|``
     times, labelled by the side holding more.  NULLs compare equal.
+
+    Both tables are counted by one aggregate; the copies are then put out in
+    blocks, so a row repeated very often never becomes one long array.
     """
     cols = a.columns
-    b = b.select(*cols)
-    return (a.exceptAll(b).select(F.lit("only_in_a").alias("side"), *cols)
-            .unionByName(b.exceptAll(a).select(F.lit("only_in_b").alias("side"), *cols)))
+    surplus = (a.select("*", F.lit(1).alias("_n")).unionByName(b.select(*cols, F.lit(-1).alias("_n")))
+               .groupBy(*cols).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0))
+    side = F.when(F.col("_n") > 0, "only_in_a").otherwise("only_in_b")
+    blocks = surplus.select(side.alias("side"), *cols, F.abs("_n").alias("_n"),
+                            F.explode(F.expr(f"sequence(0L, (abs(_n) - 1) div {COPIES_PER_BLOCK})")).alias("_block"))
+    copies = F.least(F.lit(COPIES_PER_BLOCK), F.col("_n") - F.col("_block") * COPIES_PER_BLOCK).cast("int")
+    return blocks.select("side", *cols, F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy")).drop("_copy")

@@ -3,7 +3,7 @@
 A landed reading is valid when the declared constraints hold; repeats of an
 id are one reading; among valid readings of one (station, time) the latest
 arrival is kept.  Everything else goes to quarantine with its reason.  The
-choice of the kept version is a hash aggregate with a map-side partial step,
+choice of the kept version is an aggregate with a map-side partial step,
 so a station or slot with very many re-sends is reduced inside each task
 before the shuffle, and the superseded versions are found by an anti join on
 the reading id, whose keys are spread evenly.

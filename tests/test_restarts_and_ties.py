@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hydrolake import schemas as S
+from hydrolake.operators.checks import regeneration_diff
 from hydrolake.operators.models import station_profile_clusters
 from hydrolake.plans import jobs, maintenance, report
 from hydrolake.sources.storage import station_time_layout
@@ -80,3 +81,10 @@ def test_a_busy_stations_day_is_spread_over_tasks(spark, tmp_path):
         F.expr("timestamp_ntz '2025-10-06 00:00:00' + make_dt_interval(0, 0, 0, id * 20)").alias("observed_at"))
     station_time_layout(rain, str(tmp_path / "laid"), tasks=4)
     assert len(list((tmp_path / "laid").rglob("*.parquet"))) > 1
+
+
+def test_difference_of_two_versions_counts_copies(spark):
+    a = spark.createDataFrame([(1, "x")] * 3 + [(2, None)] * 5000 + [(3, "same"), (4, None)], "id long, v string")
+    b = spark.createDataFrame([("x", 1), (None, 4), ("same", 3), ("new", 5), ("new", 5)], "v string, id long")
+    found = regeneration_diff(a, b).groupBy("side", "id", "v").count().collect()
+    assert {tuple(r) for r in found} == {("only_in_a", 1, "x", 2), ("only_in_a", 2, None, 5000), ("only_in_b", 5, "new", 2)}
