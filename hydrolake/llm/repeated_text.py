@@ -11,8 +11,8 @@ significant digits and drops groups of one after each pass:
   dropped, and with it every window dealt to it.
 * Last digit: the whole windows of the anchors left, compared within a group of equal first digits.
 
-Texts that are equal throughout take part once.  A group of more than ``GROUP`` anchors is split; what is
-alone in its part is then counted across parts.
+Texts that are equal throughout take part once.  A group of more than ``GROUP`` anchors is split.  Each
+part then names every window it holds once, and what is alone in its part is repeated if another part names it.
 """
 
 from __future__ import annotations
@@ -180,12 +180,13 @@ def _repeated_spans(marked: DataFrame, length: int) -> DataFrame:
         .mapInArrow(contexts, "digit long, part long, split boolean, doc_id long, start long, context binary")
         .repartition("digit", "part")
         .sortWithinPartitions("digit", "part")
-        .mapInArrow(compare, "doc_id long, start long, stop long, single long")
+        .mapInArrow(compare, "doc_id long, start long, stop long, window long")
     )
     found = settled(found)
-    singles = found.where("single is not null")
-    across = singles.groupBy("single").agg(F.count("*").alias("n")).where("n > 1").select("single")
-    return found.where("single is null").drop("single").union(singles.join(across, "single").drop("single"))
+    named = found.where("window is not null")
+    across = named.groupBy("window").agg(F.count("*").alias("parts")).where("parts > 1").select("window")
+    alone = named.where("start is not null").join(across, "window").drop("window")
+    return found.where("window is null").drop("window").union(alone)
 
 
 def _lengths(column: pa.Array) -> np.ndarray:
@@ -193,7 +194,10 @@ def _lengths(column: pa.Array) -> np.ndarray:
 
 
 def _repeats(batches: list[pa.RecordBatch], length: int) -> pa.RecordBatch:
-    """Runs of windows that occur twice in their group; windows alone in a part of a split group, one by one."""
+    """Runs of windows that occur twice in their group or part.
+
+    A part of a split group also gives each of its distinct windows once, with its place if it is alone there.
+    """
     rows = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
     sizes = _lengths(rows.column("context"))
     borders = np.append(0, np.cumsum(sizes))
@@ -216,17 +220,20 @@ def _repeats(batches: list[pa.RecordBatch], length: int) -> pa.RecordBatch:
     new = np.append(True, (np.diff(hit) > 1) | (np.diff(owner[hit]) > 0))[: len(hit)]
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(hit))[: len(first)] - 1
-    alone = np.flatnonzero(~repeated & rows.column("split").to_numpy(zero_copy_only=False)[owner])
+    distinct = order[np.append(True, ~same)[: len(order)]]
+    named = distinct[rows.column("split").to_numpy(zero_copy_only=False)[owner[distinct]]]
     ids = rows.column("doc_id").to_numpy()[owner]
-    runs, singles = hit[first], alone
+    runs = hit[first]
+    is_run = np.arange(len(runs) + len(named)) < len(runs)
+    placeless = np.append(np.zeros(len(runs), bool), repeated[named])
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(np.append(ids[runs], ids[singles])),
-            pa.array(np.append(start[runs], start[singles])),
-            pa.array(np.append(start[hit[last]], start[singles]) + length),
-            pa.array(np.append(np.zeros(len(runs), np.int64), window[singles].view(np.int64)), mask=np.arange(len(runs) + len(singles)) < len(runs)),
+            pa.array(np.append(ids[runs], ids[named])),
+            pa.array(np.append(start[runs], start[named]), mask=placeless),
+            pa.array(np.append(start[hit[last]], start[named]) + length, mask=placeless),
+            pa.array(np.append(np.zeros(len(runs), np.int64), window[named].view(np.int64)), mask=is_run),
         ],
-        ["doc_id", "start", "stop", "single"],
+        ["doc_id", "start", "stop", "window"],
     )
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from hydrolake.llm import repeated_text
 from hydrolake.llm.decontamination import contaminated
 from hydrolake.llm.dialogues import rotated_dialogues
 from hydrolake.llm.graph import components
@@ -66,8 +67,11 @@ def test_near_duplicates_equal_all_pairs(spark, width, percent):
     }
 
 
-def test_repeats_equal_a_count_of_all_windows(spark):
+@pytest.mark.parametrize("group", [repeated_text.GROUP, 2])
+def test_repeats_equal_a_count_of_all_windows(spark, monkeypatch, group):
+    monkeypatch.setattr(repeated_text, "GROUP", group)
     texts = [*_documents(5, 40), "x" * 90, "ab" * 50, "é" * 40]
+    texts += [f"{i} a passage that three texts or more hold, each with its own end {i}" for i in range(3)]
     raw, length = [(t or "").encode() for t in texts], 30
     seen = Counter(t[i : i + length] for t in raw for i in range(len(t) - length + 1))
     for r in cut_repeats(_frame(spark, texts), length).collect():
