@@ -30,8 +30,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the 400-byte passages that repeat; one of which nothing is left goes."""
-    cut = cut_repeats(docs).where("n_removed > 0").select("doc_id", F.try_validate_utf8(F.col("rest").cast("string")).alias("valid"), "rest")
+    """Documents without the passages of 50 words or more that repeat; one of which nothing is left goes."""
+    cut = cut_repeats(docs, length=50, by_word=True).where("n_removed > 0").select("doc_id", F.try_validate_utf8(F.col("rest").cast("string")).alias("valid"), "rest")
     text = F.when(F.col("rest").isNull(), F.col("text")).otherwise(F.coalesce("valid", F.make_valid_utf8(F.col("rest").cast("string"))))
     joined = docs.join(cut, "doc_id", "left").withColumn("text", text)
     if "n_chars" in docs.columns:

@@ -91,8 +91,13 @@ def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def running(data: np.ndarray, codes: np.ndarray = CODES) -> np.ndarray:
     """Running sums from which ``span_hash`` takes the hash of any span."""
-    out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes[data] * powers(len(data))[0][: len(data)], out=out[1:])
+    return running_codes(codes[data])
+
+
+def running_codes(codes: np.ndarray) -> np.ndarray:
+    """Running sums over 64-bit codes, one for each member of any sequence."""
+    out = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * powers(len(codes))[0][: len(codes)], out=out[1:])
     return out
 
 

@@ -1,7 +1,7 @@
 """Passages that repeat anywhere in a corpus, found by a depth-limited radix sort of text positions.
 
-Texts are UTF-8 bytes, and a position stands for the suffix that starts there, read no further than
-``length`` bytes.  Equal suffixes at that depth are exactly the repeated windows.  The sort works by most
+Texts are sequences of UTF-8 bytes or of words, and a position stands for the suffix that starts there, read
+no further than ``length`` of them.  Words count by their hash, so white space between them may differ.  Equal suffixes at that depth are exactly the repeated windows.  The sort works by most
 significant digits and drops groups of one after each pass:
 
 * Windows are first dealt to anchors.  A window's anchor is the place with the smallest short-gram hash in
@@ -19,13 +19,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrolake.llm.bytesops import mix, running, slices, span_hash
+from hydrolake.llm.bytesops import CODES, Slice, mix, running, running_codes, slices, span_hash, words
 from hydrolake.llm.graph import settled, stored
 
 GRAM = 16
@@ -34,18 +35,38 @@ CHUNK = 1 << 20  # bytes of context compared at a time
 _PLACE_BITS = np.uint64(28)
 
 
-def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+class _Units(NamedTuple):
+    """The bytes or words of a slice: their codes, the rows' borders in them, and running sums of the codes."""
+
+    codes: np.ndarray
+    borders: np.ndarray
+    sums: np.ndarray
+
+
+def _units(s: Slice, by_word: bool) -> _Units:
+    if not by_word:
+        return _Units(s.data, s.borders, running(s.data))
+    w = words(s.data, s.borders)
+    codes = span_hash(running(s.data), w.starts, w.ends)
+    return _Units(codes, np.searchsorted(w.rows, np.arange(len(s.borders))), running_codes(codes))
+
+
+def cut_repeats(docs: DataFrame, length: int = 400, by_word: bool = False) -> DataFrame:
     """Per document: ``doc_id, n_bytes, digest, n_removed, n_spans, rest``.
 
     Every byte covered by a ``length``-byte string that also starts elsewhere, in the same document or
-    another, is removed; no match crosses documents.  ``digest`` is the SHA-256 of the whole text, ``rest``
-    the remaining bytes, null where nothing was removed.  A null text is empty.
+    another, is removed; no match crosses documents.  With ``by_word``, ``length`` counts words, and a removed
+    word takes the white space after it along.  ``digest`` is the SHA-256 of the whole text, ``rest`` the
+    remaining bytes, null where nothing was removed, and ``n_removed`` counts bytes.  A null text is empty.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    digests = settled(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest")))
+    size = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) if by_word else F.octet_length("text")
+    digests = settled(
+        texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest"), (size >= length).alias("long_enough"))
+    )
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
 
-    anchors = stored(texts.where(F.octet_length("text") >= length).mapInArrow(_anchors(length), "doc_id long, identity long, place long, digit long, twice boolean"), "anchors")
+    anchors = stored(texts.where(F.octet_length("text") >= length).mapInArrow(_anchors(length, by_word), "doc_id long, identity long, place long, digit long, twice boolean"), "anchors")
     groups = (
         anchors.groupBy("digit")
         .agg(F.min("identity").alias("low"), F.max("identity").alias("high"), F.max("twice").alias("twice"), F.count("*").alias("members"))
@@ -59,15 +80,15 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         .join(firsts.select(F.col("first").alias("doc_id"), "copies"), "doc_id")
     )
     marked = stored(texts.join(left, "doc_id"), "marked")
-    spans = _repeated_spans(marked, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = _repeated_spans(marked, length, by_word).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     cut = (
         marked.where("copies = 1")
         .select("doc_id", "text")
         .join(spans, "doc_id")
         .select("doc_id", "text", F.transform("spans", lambda s: s.start).alias("starts"), F.transform("spans", lambda s: s.stop).alias("stops"))
-        .mapInArrow(_cut, "doc_id long, n_removed long, n_spans long, rest binary")
+        .mapInArrow(_cut(by_word), "doc_id long, n_removed long, n_spans long, rest binary")
     )
-    repeated = (F.col("copies") > 1) & (F.col("n_bytes") >= length)
+    repeated = (F.col("copies") > 1) & F.col("long_enough")
     copied = digests.join(firsts.where("copies > 1").select("digest", "copies"), "digest", "left")
     return copied.join(cut, "doc_id", "left").select(
         "doc_id",
@@ -79,19 +100,20 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     )
 
 
-def _find_anchors(data: np.ndarray, borders: np.ndarray, sums: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def _find_anchors(units: _Units, length: int) -> tuple[np.ndarray, ...]:
     """Anchors of all windows, and the first and last window dealt to each."""
     none = np.zeros(0, np.int64)
+    codes, borders, sums = units
     half = length // 2
     gram = min(GRAM, length - half)
     sizes = np.diff(borders)
-    change = np.zeros(len(data) + 1, np.int32)
+    change = np.zeros(len(codes) + 1, np.int32)
     np.add.at(change, borders[:-1][sizes >= length], 1)
     np.add.at(change, borders[1:][sizes >= length] - length + 1, -1)
     windows = np.flatnonzero(np.cumsum(change[:-1]))
     if not len(windows):
         return none, none, none
-    places = np.arange(len(data) - gram + 1)
+    places = np.arange(len(codes) - gram + 1)
     ranks = (span_hash(sums, places, places + gram) >> _PLACE_BITS << _PLACE_BITS) | places.astype(np.uint64)
     # Smallest of each ``half`` ranks in a row: of the end of one stretch and the start of the next.
     rows = np.full((len(ranks) // half + 2) * half, np.iinfo(np.uint64).max, np.uint64)
@@ -105,45 +127,45 @@ def _find_anchors(data: np.ndarray, borders: np.ndarray, sums: np.ndarray, lengt
     return owner[first], windows[first], windows[np.append(first[1:], len(owner)) - 1]
 
 
-def _anchors(length: int):
+def _anchors(length: int, by_word: bool):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for s in slices(batch.column("text")):
-                sums = running(s.data)
-                whole = span_hash(sums, s.borders[:-1], s.borders[1:]).view(np.int64)
-                place, _, _ = _find_anchors(s.data, s.borders, sums, length)
-                digit = span_hash(sums, place, place + length // 2)
-                row = np.searchsorted(s.borders, place, "right") - 1
+                units = _units(s, by_word)
+                whole = span_hash(units.sums, units.borders[:-1], units.borders[1:]).view(np.int64)
+                place, _, _ = _find_anchors(units, length)
+                digit = span_hash(units.sums, place, place + length // 2)
+                row = np.searchsorted(units.borders, place, "right") - 1
                 order = np.lexsort((digit, row))
                 same = (np.diff(digit[order]) == 0) & (np.diff(row[order]) == 0)
                 twice = np.zeros(len(place), bool)
                 twice[order[1:][same]] = True
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (ids[s.first + row], whole[row], place - s.borders[row], digit.view(np.int64), twice)],
+                    [pa.array(x) for x in (ids[s.first + row], whole[row], place - units.borders[row], digit.view(np.int64), twice)],
                     ["doc_id", "identity", "place", "digit", "twice"],
                 )
 
     return find
 
 
-def _repeated_spans(marked: DataFrame, length: int) -> DataFrame:
+def _repeated_spans(marked: DataFrame, length: int, by_word: bool) -> DataFrame:
     """``(doc_id, start, stop)`` of the repeated windows, in runs."""
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, lists = batch.column("doc_id").to_numpy(), batch.column("anchors")
             for s in slices(batch.column("text")):
-                sums = running(s.data)
-                place, low, high = _find_anchors(s.data, s.borders, sums, length)
+                units = _units(s, by_word)
+                place, low, high = _find_anchors(units, length)
                 part = lists.slice(s.first, s.last - s.first)
                 flat = part.flatten()
                 rows = np.repeat(np.arange(len(part)), part.value_lengths().to_numpy())
-                wanted = flat.field("place").to_numpy() + s.borders[rows]
+                wanted = flat.field("place").to_numpy() + units.borders[rows]
                 at = np.searchsorted(place, wanted)
-                digit = span_hash(sums, wanted, wanted + length // 2)
-                raw = s.data.tobytes()
-                text = [raw[a:b] for a, b in zip(low[at], high[at] + length)]
+                digit = span_hash(units.sums, wanted, wanted + length // 2)
+                raw, width = units.codes.tobytes(), units.codes.itemsize
+                text = [raw[a:b] for a, b in zip(low[at] * width, (high[at] + length) * width)]
                 parts = -(-flat.field("members").to_numpy() // GROUP)
                 salt = mix(ids[s.first + rows].astype(np.uint64)) % parts.astype(np.uint64)
                 yield pa.RecordBatch.from_arrays(
@@ -152,7 +174,7 @@ def _repeated_spans(marked: DataFrame, length: int) -> DataFrame:
                         pa.array(salt.astype(np.int64)),
                         pa.array(parts > 1),
                         pa.array(ids[s.first + rows]),
-                        pa.array(low[at] - s.borders[rows]),
+                        pa.array(low[at] - units.borders[rows]),
                         pa.array(text, pa.binary()),
                     ],
                     ["digit", "part", "split", "doc_id", "start", "context"],
@@ -167,13 +189,13 @@ def _repeated_spans(marked: DataFrame, length: int) -> DataFrame:
             at = 0
             for i, key in enumerate(keys):
                 if size >= CHUNK and key != last:  # whole groups only
-                    yield _repeats([*held, batch.slice(at, i - at)], length)
+                    yield _repeats([*held, batch.slice(at, i - at)], length, by_word)
                     held, size, at = [], 0, i
                 size += int(sizes[i])
                 last = key
             held.append(batch.slice(at))
         if size:
-            yield _repeats(held, length)
+            yield _repeats(held, length, by_word)
 
     found = (
         marked.select("doc_id", "text", "anchors")
@@ -193,21 +215,21 @@ def _lengths(column: pa.Array) -> np.ndarray:
     return np.diff(np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1])
 
 
-def _repeats(batches: list[pa.RecordBatch], length: int) -> pa.RecordBatch:
+def _repeats(batches: list[pa.RecordBatch], length: int, by_word: bool) -> pa.RecordBatch:
     """Runs of windows that occur twice in their group or part.
 
     A part of a split group also gives each of its distinct windows once, with its place if it is alone there.
     """
     rows = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
-    sizes = _lengths(rows.column("context"))
+    data = np.frombuffer(b"".join(rows.column("context").to_pylist()), np.uint64 if by_word else np.uint8)
+    sizes = _lengths(rows.column("context")) // data.itemsize
     borders = np.append(0, np.cumsum(sizes))
-    data = np.frombuffer(b"".join(rows.column("context").to_pylist()), np.uint8)
     counts = sizes - length + 1
     owner = np.repeat(np.arange(len(sizes)), counts)
     offset = np.arange(len(owner)) - np.repeat(np.append(0, np.cumsum(counts)[:-1]), counts)
     at = borders[owner] + offset
     group = mix(rows.column("digit").to_numpy().view(np.uint64))
-    window = span_hash(running(data), at, at + length) ^ group[owner]
+    window = span_hash(running_codes(data if by_word else CODES[data]), at, at + length) ^ group[owner]
     part = rows.column("part").to_numpy().astype(np.uint64)
     within = window ^ mix(part)[owner]
     order = np.argsort(within)
@@ -237,25 +259,35 @@ def _repeats(batches: list[pa.RecordBatch], length: int) -> pa.RecordBatch:
     )
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(by_word: bool):
     """Removes the spans from each text."""
-    for batch in batches:
-        removed, spans, rest = [], [], []
-        for text, starts, stops in zip(*(batch.column(c) for c in ("text", "starts", "stops"))):
-            raw = text.as_buffer().to_pybytes()
-            kept, at, runs = [], 0, 0
-            reach = -1
-            for start, stop in sorted(zip(starts.as_py(), stops.as_py())):
-                if start > reach:
-                    kept.append(raw[at:start])
-                    runs += 1
-                reach = max(reach, stop)
-                at = max(at, reach)
-            kept.append(raw[at:])
-            rest.append(b"".join(kept))
-            spans.append(runs)
-            removed.append(len(raw) - len(rest[-1]))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(rest, pa.binary())],
-            ["doc_id", "n_removed", "n_spans", "rest"],
-        )
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            removed, spans, rest = [], [], []
+            for text, starts, stops in zip(*(batch.column(c) for c in ("text", "starts", "stops"))):
+                raw = text.as_buffer().to_pybytes()
+                starts, stops = starts.as_py(), stops.as_py()
+                if by_word:  # from a word's first byte, or the text's, to the first byte of the next word left
+                    data = np.frombuffer(raw, np.uint8)
+                    places = np.append(words(data, np.array([0, len(data)])).starts, len(data))
+                    places[0] = 0
+                    starts, stops = places[starts].tolist(), places[stops].tolist()
+                kept, at, runs = [], 0, 0
+                reach = -1
+                for start, stop in sorted(zip(starts, stops)):
+                    if start > reach:
+                        kept.append(raw[at:start])
+                        runs += 1
+                    reach = max(reach, stop)
+                    at = max(at, reach)
+                kept.append(raw[at:])
+                rest.append(b"".join(kept))
+                spans.append(runs)
+                removed.append(len(raw) - len(rest[-1]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(rest, pa.binary())],
+                ["doc_id", "n_removed", "n_spans", "rest"],
+            )
+
+    return cut

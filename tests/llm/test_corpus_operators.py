@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from hydrolake.llm import repeated_text
 from hydrolake.llm.decontamination import contaminated
 from hydrolake.llm.dialogues import rotated_dialogues
@@ -85,6 +86,30 @@ def test_repeats_equal_a_count_of_all_windows(spark, monkeypatch, group):
         assert r.n_spans == sum(c and not (i and covered[i - 1]) for i, c in enumerate(covered))
 
 
+@pytest.mark.parametrize("group", [repeated_text.GROUP, 2])
+def test_repeated_words_equal_a_count_of_all_windows(spark, monkeypatch, group):
+    monkeypatch.setattr(repeated_text, "GROUP", group)
+    texts = [*_documents(5, 40), *["  a b c d e f\n g h  "] * 2, "x a b  c d e f g h y", "a " * 30]
+    split, length = [WORD.findall(t or "") for t in texts], 7
+    seen = Counter(tuple(t[i : i + length]) for t in split for i in range(len(t) - length + 1))
+    for r in cut_repeats(_frame(spark, texts), length, by_word=True).collect():
+        t = split[r.doc_id]
+        covered = [False] * len(t)
+        for i in range(len(t) - length + 1):
+            if seen[tuple(t[i : i + length])] > 1:
+                covered[i : i + length] = [True] * length
+        rest = texts[r.doc_id] or "" if r.rest is None else r.rest.decode()
+        assert WORD.findall(rest) == [w for w, c in zip(t, covered) if not c]
+        assert r.n_removed == r.n_bytes - len(rest.encode())
+        assert rest == "" or not all(covered) or not t
+
+
+def test_short_words_do_not_hide_a_repeated_passage(spark):
+    passage = " ".join(f"w{i}" for i in range(55))  # under 400 bytes
+    docs = _frame(spark, [f"first {passage} end", f"second {passage} stop"])
+    assert sorted(r.text for r in corpus_pipeline.cut_passages(spark, docs, "").collect()) == ["first end", "second stop"]
+
+
 def test_quality_measures_and_verdicts(spark):
     rng = random.Random(1)
     common = "the quick fox ran over some hill near town today and then slept until noon".split()
