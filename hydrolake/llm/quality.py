@@ -1,25 +1,29 @@
 """Quality rules: base measures of each text, and a hashed n-gram log-likelihood ratio.
 
-Words and pairs of words are hashed into a fixed number of buckets.  Two multinomials over the buckets,
-one of trusted texts and one of the whole corpus, give each bucket a log-likelihood ratio; a document's
-score is the mean over its n-grams.  Text unlike anything trusted (markup debris, shouted or symbol-laden
-text) scores far below zero.  Every document is held against the same fixed threshold.
-
-Everything runs as built-in expressions.  The trusted texts are a sample of at most ``TRUSTED_DOCUMENTS``
-labelled ones, chosen by a hash of their ids, so their ids can be broadcast; the corpus counts cover all
-documents.  Without any trusted text all scores are 0 and the base rules decide alone.
+Words and pairs of words are hashed into buckets, one for each ``BYTES_PER_BUCKET`` of text, so n-grams share
+buckets no more in a large corpus than in a small one.  Two multinomials over the buckets, one of trusted texts
+and one of the whole corpus, give each bucket a log-likelihood ratio; a document's score is the mean over its
+n-grams.  Text unlike anything trusted (markup debris, shouted or symbol-laden text) scores far below zero.
+Every document is held against the same fixed threshold.
+
+Everything runs as built-in expressions, and the ratios stay a table that is joined to the n-grams.  The trusted
+texts are a sample of at most ``TRUSTED_DOCUMENTS`` labelled ones, chosen by a hash of their ids, so their ids can
+be broadcast; the corpus counts cover all documents.  Without any trusted text all scores are 0 and the base rules
+decide alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hydrolake.llm.graph import settled
 from hydrolake.llm.wordlists import SPACES, word_list
 
-BUCKETS = 4096
+LEAST_BUCKETS = 4096
+BYTES_PER_BUCKET = 64
 TRUSTED_DOCUMENTS = 20_000
-LEAST_SCORE = -0.07
+LEAST_SCORE = -0.4
 POSITIONS = 24  # bits for a window's place in its text
 
 
@@ -36,73 +40,68 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, least_score: float = LE
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(TRUSTED_DOCUMENTS)
     )
-    ratios = _bucket_ratios(docs, trusted).scalar()
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(LEAST_BUCKETS, n_bytes // BYTES_PER_BUCKET)
+    key = F.xxhash64("doc_id", "text").alias("key")  # a row that is there twice has the same mean
+    scores = (
+        _ngrams(docs.select(key, word_list("text").alias("words")), buckets, "key")
+        .join(_bucket_ratios(docs, trusted, buckets), "bucket")
+        .groupBy("key")
+        .agg(F.avg("ratio").alias("score"))
+    )
     described = _with_repeats(docs.select("doc_id", "text").withColumn("words", word_list("text"))).select(
         F.monotonically_increasing_id().alias("row"),  # repeated ids stay apart
         "doc_id",
+        key,
         F.coalesce(F.regexp_count("text", F.lit(r"[#*$%&|<>]")), F.lit(0)).cast("long").alias("n_symbols"),
         _repeated_lines(F.col("text")).alias("n_dup_lines"),
         "n_repeat_words",
         "words",
     )
-    per_text = ["doc_id", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    per_text = ["doc_id", "key", "n_symbols", "n_dup_lines", "n_repeat_words"]
     # A text's words all lie in one task, which adds them up before the shuffle.
     measured = (
-        _single_words(described, "row", *per_text)
+        described.select("row", *per_text, F.explode_outer("words").alias("word"))
         .groupBy("row", *per_text)
         .agg(
             F.count("word").alias("n_words"),
             F.coalesce(F.sum(F.length("word")), F.lit(0)).cast("long").alias("word_chars"),
-            F.sum(F.get(ratios, F.col("single")) + F.coalesce(F.get(ratios, F.col("pair")), F.lit(0.0))).alias("total"),
         )
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "total")
+        .join(scores, "key", "left")
+        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", F.coalesce("score", F.lit(0.0)).alias("score"))
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    score = F.coalesce(F.try_divide("total", F.greatest(2 * F.col("n_words") - 1, F.lit(0))), F.lit(0.0))
-    return (
-        measured.withColumns({"base_failed": failed, "score": score})
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score))
-        .drop("total")
+    return measured.select(
+        *[c for c in measured.columns if c != "score"], failed.alias("base_failed"), "score", (~failed & (F.col("score") >= least_score)).alias("kept")
     )
 
 
-def _single_words(docs: DataFrame, *columns: str) -> DataFrame:
-    """One row for each word of ``words``, with the buckets of the word and of its pair with the next.
-
-    A text without words gives one row of nulls, and a last word has no pair.
-    """
+def _ngrams(docs: DataFrame, buckets: int, *columns: str) -> DataFrame:
+    """One row for each word of ``words`` and each pair of neighbours, with its ``bucket``."""
     after = F.get("words", F.col("place") + 1)
-    bucket = lambda value: F.pmod(value, F.lit(BUCKETS)).cast("int")
-    return docs.select(*columns, "words", F.posexplode_outer("words").alias("place", "word")).select(
-        *columns,
-        "word",
-        F.when(F.col("word").isNotNull(), bucket(F.xxhash64("word"))).alias("single"),
-        F.when(after.isNotNull(), bucket(F.xxhash64(F.xxhash64("word"), F.xxhash64(after)))).alias("pair"),
+    pair = F.when(after.isNotNull(), F.xxhash64(F.xxhash64("word"), F.xxhash64(after)))
+    return (
+        docs.select(*columns, "words", F.posexplode("words").alias("place", "word"))
+        .select(*columns, F.explode(F.array(F.xxhash64("word"), pair)).alias("ngram"))
+        .where("ngram is not null")
+        .select(*columns, F.pmod("ngram", F.lit(buckets)).alias("bucket"))
     )
 
 
-def _bucket_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """One row: the log-likelihood ratio of each bucket, in order."""
+def _bucket_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
+    """``(bucket, ratio)``: the log-likelihood ratio of each bucket that the corpus uses."""
     marked = docs.select("doc_id", "text").join(
         F.broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left"
     )
-    counts = (
-        _single_words(marked.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), word_list("text").alias("words")), "trusted")
-        .select("trusted", F.explode(F.array("single", "pair")).alias("bucket"))
-        .where("bucket is not null")
+    counts = settled(
+        _ngrams(marked.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), word_list("text").alias("words")), buckets, "trusted")
         .groupBy("bucket")
         .agg(F.sum("trusted").alias("target"), F.count("*").alias("corpus"))
     )
-    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    whole = Window.partitionBy()  # BUCKETS rows
-    share = lambda c: (F.coalesce(c, F.lit(0)) + 0.5) / (F.coalesce(F.sum(c).over(whole), F.lit(0)) + 0.5 * BUCKETS)
-    ratio = F.when(F.sum("target").over(whole) > 0, F.log(share("target") / share("corpus"))).otherwise(0.0)
-    return (
-        every.join(counts, "bucket", "left")
-        .select("bucket", ratio.alias("ratio"))
-        .agg(F.sort_array(F.collect_list(F.struct("bucket", "ratio"))).alias("all"))
-        .select(F.col("all.ratio"))
-    )
+    target, corpus = counts.agg(F.sum("target"), F.sum("corpus")).first()
+    share = lambda c, total: (F.col(c) + 0.5) / (total + 0.5 * buckets)
+    ratio = F.log(share("target", target) / share("corpus", corpus)) if target else F.lit(0.0)
+    return counts.select("bucket", ratio.alias("ratio"))
 
 
 def _repeated_lines(text: Column) -> Column:

@@ -18,6 +18,7 @@ from hydrolake.llm.near_duplicates import linked_documents
 from hydrolake.llm.quality import quality_verdicts
 from hydrolake.llm.repeated_text import cut_repeats
 from hydrolake.llm.url_rules import url_verdicts
+from tests.conftest import sf_dir
 
 DOCS = "doc_id long, text string, lang string, source string, value string, size int, id int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -122,6 +123,15 @@ def test_quality_measures_and_verdicts(spark):
     assert all(r.score == 0 for r in quality_verdicts(_frame(spark, texts), labels.limit(0)).collect())
 
 
+def test_quality_agrees_with_labels_it_has_not_seen(spark):
+    docs, labels = (spark.read.parquet(f"{sf_dir('sf0.1')}/{name}.parquet") for name in ("documents", "labels"))
+    seen = quality_verdicts(docs, labels.where("doc_id % 2 = 0")).where("not base_failed")
+    rows = seen.join(labels.where("doc_id % 2 = 1"), "doc_id").select("quality", "toxic", "kept").collect()
+    kept = lambda quality, toxic: [r.kept for r in rows if (r.quality, r.toxic) == (quality, toxic)]
+    assert sum(kept(0, 0)) <= 0.01 * len(kept(0, 0))
+    assert sum(kept(1, 0)) >= 0.99 * len(kept(1, 0))
+
+
 def test_the_mix_meets_its_targets(spark):
     rows = [(i, "w " * 5, None, s, "", 0, 0) for i, s in enumerate(["a"] * 300 + ["b"] * 30 + [None] * 100)]
     docs = spark.createDataFrame([*rows, (999, None, None, "empty", "", 0, 0)], DOCS)
