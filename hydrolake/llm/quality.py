@@ -6,10 +6,14 @@ and one of the whole corpus, give each bucket a log-likelihood ratio; a document
 n-grams.  Text unlike anything trusted (markup debris, shouted or symbol-laden text) scores far below zero.
 Every document is held against the same fixed threshold.
 
+Toxic text is well written, so its mean says nothing.  It is told by single words: those that texts labelled toxic
+hold far more often than trusted ones, by the log-likelihood ratio of their document counts.  One such word rejects
+a text.  A word needs about six toxic texts to stand out, so few labels find few words.
+
 Everything runs as built-in expressions, and the ratios stay a table that is joined to the n-grams.  The trusted
-texts are a sample of at most ``TRUSTED_DOCUMENTS`` labelled ones, chosen by a hash of their ids, so their ids can
-be broadcast; the corpus counts cover all documents.  Without any trusted text all scores are 0 and the base rules
-decide alone.
+and the toxic texts are samples of at most ``TRUSTED_DOCUMENTS`` labelled ones each, chosen by a hash of their ids,
+so their ids can be broadcast; the corpus counts cover all documents.  Without any trusted text all scores are 0,
+no word is toxic, and the base rules decide alone.
 """
 
 from __future__ import annotations
@@ -24,6 +28,10 @@ LEAST_BUCKETS = 4096
 BYTES_PER_BUCKET = 64
 TRUSTED_DOCUMENTS = 20_000
 LEAST_SCORE = -0.4
+LEAST_TOXIC_EVIDENCE = 25.0
+LEAST_TOXIC_SHARE = 0.02  # of the toxic texts; of the many rarer words some stand out by chance
+LEAST_TOXIC_RATIO = 30  # of the word's share of toxic texts to its share of trusted ones
+PUNCTUATION = ".,;:!?\"'()[]{}*_#$%&|<>-"
 POSITIONS = 24  # bits for a window's place in its text
 
 
@@ -33,13 +41,8 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, least_score: float = LE
     ``labels (doc_id, quality, toxic)`` names the trusted texts: quality 1 and not toxic.  A null text
     has no words and fails.  Texts may hold up to 2**24 words.
     """
-    trusted = (
-        labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null")
-        .select("doc_id")
-        .distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(TRUSTED_DOCUMENTS)
-    )
+    trusted = _sample(labels.where("quality = 1 and coalesce(toxic, 0) = 0"))
+    toxic = F.broadcast(_toxic_words(docs, trusted, _sample(labels.where("toxic = 1"))))
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(LEAST_BUCKETS, n_bytes // BYTES_PER_BUCKET)
     key = F.xxhash64("doc_id", "text").alias("key")  # a row that is there twice has the same mean
@@ -62,17 +65,57 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, least_score: float = LE
     # A text's words all lie in one task, which adds them up before the shuffle.
     measured = (
         described.select("row", *per_text, F.explode_outer("words").alias("word"))
+        .withColumn("plain", _plain("word"))
+        .join(toxic, "plain", "left")
         .groupBy("row", *per_text)
         .agg(
             F.count("word").alias("n_words"),
             F.coalesce(F.sum(F.length("word")), F.lit(0)).cast("long").alias("word_chars"),
+            F.count("evidence").alias("n_toxic"),
         )
         .join(scores, "key", "left")
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", F.coalesce("score", F.lit(0.0)).alias("score"))
+        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_toxic", F.coalesce("score", F.lit(0.0)).alias("score"))
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    kept = ~failed & (F.col("score") >= least_score) & (F.col("n_toxic") == 0)
     return measured.select(
-        *[c for c in measured.columns if c != "score"], failed.alias("base_failed"), "score", (~failed & (F.col("score") >= least_score)).alias("kept")
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), "score", kept.alias("kept")
+    )
+
+
+def _sample(labels: DataFrame) -> DataFrame:
+    ids = labels.where("doc_id is not null").select("doc_id").distinct()
+    return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
+
+
+def _plain(word: str) -> Column:
+    """The word in lower case, without punctuation around it."""
+    return F.btrim(F.lower(word), F.lit(PUNCTUATION))
+
+
+def _toxic_words(docs: DataFrame, trusted: DataFrame, toxic: DataFrame) -> DataFrame:
+    """``(plain, evidence)``: words that mark a toxic text, with the log-likelihood ratio of their document counts."""
+    roles = trusted.withColumn("toxic", F.lit(0)).union(toxic.withColumn("toxic", F.lit(1)))
+    marked = docs.select("doc_id", "text").join(F.broadcast(roles), "doc_id")
+    counts = (
+        marked.select("toxic", "doc_id", F.explode(word_list("text")).alias("word"))
+        .select("toxic", "doc_id", _plain("word").alias("plain"))
+        .where("plain <> ''")
+        .distinct()
+        .groupBy("plain")
+        .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    )
+    sizes = marked.select("toxic", "doc_id").distinct().agg(F.sum("toxic").alias("all_bad"), F.count("*").alias("all"))
+    expected = (F.col("bad") + F.col("good")) * F.col("all_bad") / F.col("all")
+    part = lambda n, mean: F.when(n > 0, n * F.log(n / mean)).otherwise(0.0)
+    evidence = 2 * (part(F.col("bad"), expected) + part(F.col("good"), F.col("bad") + F.col("good") - expected))
+    return (
+        counts.crossJoin(F.broadcast(sizes))
+        .where(F.col("all_bad") < F.col("all"))
+        .where(F.col("bad") * (F.col("all") - F.col("all_bad")) >= LEAST_TOXIC_RATIO * (F.col("good") + 1) * F.col("all_bad"))
+        .where(F.col("bad") >= LEAST_TOXIC_SHARE * F.col("all_bad"))
+        .select("plain", evidence.alias("evidence"))
+        .where(F.col("evidence") >= LEAST_TOXIC_EVIDENCE)
     )
 
 

@@ -130,6 +130,7 @@ def test_quality_agrees_with_labels_it_has_not_seen(spark):
     kept = lambda quality, toxic: [r.kept for r in rows if (r.quality, r.toxic) == (quality, toxic)]
     assert sum(kept(0, 0)) <= 0.01 * len(kept(0, 0))
     assert sum(kept(1, 0)) >= 0.99 * len(kept(1, 0))
+    assert sum(kept(1, 1)) <= 0.15 * len(kept(1, 1))
 
 
 def test_the_mix_meets_its_targets(spark):
