@@ -6,7 +6,9 @@ the main text, learned from pages that mark it themselves (``article`` or ``main
 ``LABELLED_PAGES`` are read.
 
 Parts that name themselves as something else (navigation, footers, sidebars, forms, notices, adverts,
-comments) count as one tag each, so a region can span them, and their text is left out.
+comments) count as one tag each, so a region can span them, and their text is left out.  An element whose class
+or id says so is still read if it holds an ``article`` or ``main`` or, on a page without these, at least half of the
+words: wrappers around a whole page often name the sidebar that they have or lack.
 """
 
 from __future__ import annotations
@@ -91,6 +93,7 @@ def learned_scores(labelled: DataFrame) -> dict[str, float]:
 def _parts(page: str) -> list[tuple[str, str]]:
     """The page in order: ``(tag, "")`` and ``(WORD, text)``; parts other than main text are one tag ``other``."""
     page = _HIDDEN.sub(" ", page)
+    wrappers = _wrappers(page)
     out: list[tuple[str, str]] = []
     at, skipped, depth, main = 0, "", 0, 0
     for m in _TAG.finditer(page):
@@ -108,7 +111,7 @@ def _parts(page: str) -> list[tuple[str, str]]:
             continue
         if name in ("article", "main"):
             main += -1 if closing else 1
-        if not closing and name not in _VOID and _is_other(name, m[3], main > 0) and re.search(rf"</{re.escape(name)}\s*>", page[at:], re.I):
+        if not closing and name not in _VOID and _is_other(name, m[3], main > 0, m.start() in wrappers) and re.search(rf"</{re.escape(name)}\s*>", page[at:], re.I):
             skipped, depth = name, 1
             out.append(("other", ""))
             continue
@@ -118,10 +121,43 @@ def _parts(page: str) -> list[tuple[str, str]]:
     return out
 
 
-def _is_other(name: str, attributes: str, in_main: bool) -> bool:
+def _wrappers(page: str) -> set[int]:
+    """Where the elements begin that hold an ``article`` or ``main``; on a page without these, at least half of the words."""
+    marked, found = False, set()
+    n_open: Counter[str] = Counter()
+    opened: list[tuple[str, int, int]] = []  # name, place, words before
+    closed: list[tuple[int, int]] = []  # place, words inside
+    at = n_words = 0
+    for m in _TAG.finditer(page):
+        n_words += len(page[at : m.start()].split())
+        at = m.end()
+        name = (m[2] or "").lower()
+        if not name or name in _VOID or name in _INLINE and name != "span":
+            continue
+        if not m[1]:
+            if name in ("article", "main"):
+                marked = True
+                found.update(place for _, place, _ in opened)
+            opened.append((name, m.start(), n_words))
+            n_open[name] += 1
+        elif n_open[name]:
+            while True:  # elements left open end with the one around them
+                other, place, before = opened.pop()
+                n_open[other] -= 1
+                closed.append((place, n_words - before))
+                if other == name:
+                    break
+    if marked:
+        return found
+    n_words += len(page[at:].split())
+    closed += [(place, n_words - before) for _, place, before in opened]
+    return {place for place, inside in closed if inside and 2 * inside >= n_words}
+
+
+def _is_other(name: str, attributes: str, in_main: bool, wrapper: bool) -> bool:
     if name in _OTHER_TAGS or name == "header" and not in_main:
         return True
-    if name in ("html", "body", "article", "main") or name in _INLINE and name != "span":
+    if wrapper or name in ("html", "body", "article", "main") or name in _INLINE and name != "span":
         return False
     return any(w in _OTHER_NAMES for value in _NAMED.findall(attributes) for w in re.split(r"[^a-z]+", value.lower()))
 

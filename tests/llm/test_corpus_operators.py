@@ -164,6 +164,14 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert [found[i] for i in range(8)] == [want] * 6 + ["", ""]
 
 
+def test_wrappers_that_name_a_sidebar_keep_their_article(spark):
+    text = "<p>First words of a longer text here.</p><p>Second one goes on for a while too.</p>"
+    page = "<body><nav>menu</nav><div class='site-content has-sidebar'>{}<div class='sidebar'><p>more to read</p></div></div></body>"
+    bodies = [f"<article>{text}</article>", f"<div id='no-sidebar'>{text}</div>"]
+    pages = spark.createDataFrame([(i, "u", page.format(b)) for i, b in enumerate(bodies)], "page_id long, url string, html string")
+    assert {r.text for r in main_text(pages).collect()} == {"First words of a longer text here. Second one goes on for a while too."}
+
+
 def test_url_rules(spark):
     urls = [None, "no scheme", "http://WWW.Example.org/es/1", "http://example.org/en/12?q", "https://a.com/fr/", "https://xcom/de/", "https://com/de/x#y", "http://a.org"]
     bad = [f"http://h{i}.net/win/{i}" for i in range(30)]
