@@ -23,23 +23,31 @@ PROFILE_HOURS = 24
 MAX_CLUSTERS = 8
 
 
-def rating_pairs(levels: DataFrame, rules: DataFrame, quality_flag: DataFrame) -> DataFrame:
-    """Usable (depth, discharge) pairs whose time is covered by exactly one distinct rule."""
-    usable = quality_flag.where(F.col("usable_for_report")).select("quality_code")
-    lv = (levels.where(F.col("station_id").isNotNull() & F.col("observed_at").isNotNull()
-                       & F.col("water_level_m_msl").isNotNull() & (F.col("discharge_cms") > 0))
-          .join(usable, "quality_code")
-          .select("station_id", "observed_at", "water_level_m_msl", "discharge_cms"))
-    keys = lv.select("station_id", "observed_at").distinct()
+def with_depth(levels: DataFrame, rules: DataFrame) -> DataFrame:
+    """``levels`` whose time is covered by exactly one distinct rule, with the ``depth`` above its bed.
+
+    Levels at or below the bed, and those of a rule without a bed, have no row.
+    """
+    keys = levels.select("station_id", "observed_at").distinct()
     r = rules.distinct().select(F.col("station_id").alias("r_station"), "effective_from", "effective_to",
                                 "riverbed_level_m_msl")
     matched = (keys.join(r, (F.col("station_id") == F.col("r_station")) & rule_in_force(F.col("observed_at")))
                .groupBy("station_id", "observed_at")
                .agg(F.count(F.lit(1)).alias("_rules"), F.max("riverbed_level_m_msl").alias("bed"))
                .where((F.col("_rules") == 1) & F.col("bed").isNotNull()))
-    return (lv.join(matched, ["station_id", "observed_at"])
+    return (levels.join(matched, ["station_id", "observed_at"])
             .where(F.col("bed") < F.col("water_level_m_msl"))
-            .select("station_id", (F.col("water_level_m_msl") - F.col("bed")).alias("depth"), "discharge_cms"))
+            .select(*levels.columns, (F.col("water_level_m_msl") - F.col("bed")).alias("depth")))
+
+
+def rating_pairs(levels: DataFrame, rules: DataFrame, quality_flag: DataFrame) -> DataFrame:
+    """Usable (depth, discharge) pairs whose time is covered by exactly one distinct rule."""
+    usable = quality_flag.where(F.col("usable_for_report")).select("quality_code")
+    lv = (levels.where(F.col("station_id").isNotNull() & F.col("observed_at").isNotNull()
+                       & F.col("water_level_m_msl").isNotNull() & (F.col("discharge_cms") > 0))
+          .join(usable, "quality_code")
+          .select("station_id", "observed_at", "water_level_m_msl", "discharge_cms"))
+    return with_depth(lv, rules).select("station_id", "observed_at", "depth", "discharge_cms")
 
 
 def rating_curve_fit(levels: DataFrame, rules: DataFrame, quality_flag: DataFrame,

@@ -12,13 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hydrolake import schemas as S
-from hydrolake.operators import approx, checks, datums, diagnostics, generate, models, rollup, timeseries
+from hydrolake.operators import approx, checks, datums, diagnostics, flow, generate, models, rollup, storms, timeseries
 from hydrolake.operators.joins import station_directory as _station_directory
 from hydrolake.operators.versions import latest_version
 from hydrolake.plans import maintenance, report, summaries
 from hydrolake.session import fresh_work_dir
 from hydrolake.sources import storage
 from hydrolake.sources.tables import load_dataset, table_path, typed_scan
+from hydrolake.streaming import alarms
 from hydrolake.streaming import jobs as stream_jobs
 
 
@@ -487,3 +488,50 @@ def rain_intensity_alerts(spark: SparkSession, root: str) -> DataFrame:
 def station_reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Level-reporting outages per station: runs of hours without any level reading."""
     return timeseries.station_reporting_gaps(diagnostics.missing_level_hours(load_dataset(spark, root)))
+
+
+def storm_events(spark: SparkSession, root: str) -> DataFrame:
+    """Storms: heavy rain at nearby gauges in adjoining hours, with their duration, extent and rain."""
+    ds = load_dataset(spark, root)
+    return storms.storm_events(storms.gauge_hours(ds.rainfall, ds.station, ds.quality_flag), ds.station)
+
+
+def rainfall_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly rain on a quarter-degree map grid, from the gauges around each cell."""
+    ds = load_dataset(spark, root)
+    return storms.rainfall_grid(storms.gauge_hours(ds.rainfall, ds.station, ds.quality_flag), ds.station)
+
+
+def continuous_flow_series(spark: SparkSession, root: str) -> DataFrame:
+    """A gap-free hourly discharge per station: measured, rated or interpolated."""
+    ds = load_dataset(spark, root)
+    return flow.continuous_flow_series(ds.water_level, ds.station, ds.station_rule, ds.quality_flag)
+
+
+def situation_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Published station-hours that late or corrected readings changed afterwards."""
+    return report.situation_revisions(load_dataset(spark, root))
+
+
+def flood_wave_travel_time(spark: SparkSession, root: str) -> DataFrame:
+    """Hours that flood waves take between neighbouring stations of a basin."""
+    ds = load_dataset(spark, root)
+    return flow.flood_wave_travel_time(ds.water_level, ds.station, ds.quality_flag)
+
+
+def level_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """When a gauge or riverbed shifted, and how much more water then passed at equal depth."""
+    ds = load_dataset(spark, root)
+    return flow.level_change_points(ds.water_level, ds.station_rule, ds.quality_flag)
+
+
+def situation_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Situation totals for every combination of basin, province and day."""
+    return summaries.situation_cube(_with_report(spark, root)[1])
+
+
+def stream_over_bank_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Flood alarms kept from the level table read as a stream."""
+    work = _target(spark, "stream_over_bank_sessions")
+    return alarms.stream_over_bank_sessions(spark, _stream_source(root, "water_level_hourly"), load_dataset(spark, root),
+                                            f"{work}/sink", f"{work}/checkpoint")

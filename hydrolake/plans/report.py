@@ -10,14 +10,17 @@ per level; joining raw 15-minute rain would repeat each level four times.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrolake import schemas as S
-from hydrolake.functions import channel_capacity, classify_situation, completeness_flag
+from hydrolake.functions import channel_capacity, classify_situation, completeness_flag, hour_floor
+from hydrolake.operators.ingest import curate_rainfall, curate_water_levels
 from hydrolake.operators.joins import align_hourly, attach_quality, enrich_station, rule_join
 from hydrolake.operators.rollup import hourly_rainfall
+from hydrolake.session import settled
 from hydrolake.sources.storage import read_layout
 from hydrolake.sources.tables import Dataset
 
@@ -101,6 +104,42 @@ def situation_for_period(ds: Dataset, layout: str, start: dt.datetime, end: dt.d
     ))
 
 
+COMPARED = ("rainfall_1h_mm", "water_level_m_msl", "water_situation", "is_complete")
+
+
+def situation_revisions(ds: Dataset, known_after: dt.timedelta = dt.timedelta(hours=2)) -> DataFrame:
+    """Station-hours whose published values changed: the report as known ``known_after`` each hour began, beside the final one.
+
+    Both editions are audit reports over the curated facts; the first sees only readings that had arrived in time.
+    They can differ only in hours that a reading reached late, so just those hours are curated and reported again.
+    Station-hours that the final edition holds more than once are left out.
+    """
+    in_time = F.col("received_at") < hour_floor("observed_at") + F.lit(known_after)
+    hour = hour_floor("observed_at").alias("hour")
+    late = [f.where(f.received_at.isNotNull() & ~in_time).select("station_id", hour) for f in (ds.rainfall, ds.water_level)]
+    codes = ds.station.select("station_id", "station_code")
+    # A key is a station's code, so stations that share one are looked at together.
+    touched = settled(late[0].union(late[1]).distinct().join(codes, "station_id").select("station_code", "hour").distinct()
+                      .join(codes, "station_code").select("station_id", "hour"))
+    chosen = lambda fact: fact.withColumn("hour", hour_floor("observed_at")).join(touched, ["station_id", "hour"], "left_semi").select(*fact.columns)
+    rain, levels = chosen(ds.rainfall), chosen(ds.water_level)
+
+    def edition(name: str, arrived: Column) -> DataFrame:
+        seen = ds.with_tables(
+            rainfall=curate_rainfall(rain.where(arrived), ds.station, ds.quality_flag).rows,
+            water_level=curate_water_levels(levels.where(arrived), ds.station, ds.quality_flag).rows)
+        return hourly_situation_audit(seen).select("station_code", "report_hour", *[F.col(c).alias(f"{name}_{c}") for c in COMPARED])
+
+    final = edition("final", F.lit(True))
+    once = (final.groupBy("station_code", "report_hour")
+            .agg(F.count(F.lit(1)).alias("held"), *[F.max(f"final_{c}").alias(f"final_{c}") for c in COMPARED])
+            .where("held = 1").drop("held"))
+    both = once.join(edition("first", in_time).withColumn("published", F.lit(True)), ["station_code", "report_hour"], "left")
+    same = reduce(lambda a, b: a & b, [F.col(f"first_{c}").eqNullSafe(F.col(f"final_{c}")) for c in COMPARED])
+    return both.where(F.col("published").isNull() | ~same).select(
+        "station_code", "report_hour", *[f"{name}_{c}" for c in COMPARED for name in ("first", "final")])
+
+
 def publish_report(spark: SparkSession, report: DataFrame, name: str = REPORT_VIEW) -> DataFrame:
     """Expose a report to ad hoc SQL under ``name`` and return the view as a DataFrame."""
     report.createOrReplaceTempView(name)

@@ -273,3 +273,28 @@ def acceptance_suite(ds: Dataset, report: DataFrame,
         period_check("rain_period", ds.rainfall, rain_period),
         period_check("level_period", ds.water_level, level_period),
     ])
+
+
+CUBE = ("basin_name", "province_name", "report_date")
+
+
+def situation_cube(report: DataFrame) -> DataFrame:
+    """Report totals for every combination of basin, province and day, with subtotals and a grand total.
+
+    A NULL in ``CUBE`` columns means all.  The report is first reduced to one row per station and day, and the
+    subtotals are formed from those rows; a station is then one row of its total, so counting distinct stations
+    is counting rows.
+    """
+    complete, over = F.col("is_complete"), F.col("water_situation") == "OVER_BANK"
+    daily = (report.withColumn("report_date", F.to_date("report_hour")).groupBy(*CUBE, "station_code")
+             .agg(F.count(F.lit(1)).alias("hours"), F.count_if(complete).alias("full"), F.count_if(over).alias("over"),
+                  F.max(F.when(complete, F.col("rainfall_1h_mm"))).alias("peak")))
+    sets = [[c for i, c in enumerate(CUBE) if mask >> i & 1] for mask in range(1 << len(CUBE))]
+    per_station = (daily.groupingSets([[F.col(c) for c in (*s, "station_code")] for s in sets], *CUBE, "station_code")
+                   .agg(F.grouping_id(*CUBE, "station_code").alias("subset"), F.sum("hours").alias("hours"),
+                        F.sum("full").alias("full"), F.sum("over").alias("over"), F.max("peak").alias("peak")))
+    return (per_station.groupBy("subset", *CUBE)
+            .agg(F.sum("hours").alias("station_hours"), F.sum("full").alias("complete_hours"),
+                 F.count(F.lit(1)).alias("stations"), F.count_if(F.col("over") > 0).alias("over_bank_stations"),
+                 F.max("peak").cast(S.RAIN_HOURLY).alias("peak_rainfall_1h_mm"))
+            .drop("subset"))

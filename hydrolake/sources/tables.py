@@ -25,10 +25,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet table at ``path``, or an empty one where nothing exists; any other failure is raised."""
+def path_exists(spark: SparkSession, path: str) -> bool:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location):
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one where nothing exists; any other failure is raised."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
