@@ -48,42 +48,31 @@ def fact_reason(spec: S.TableSpec, extra: list[tuple[str, Column]]) -> Column:
     return reason
 
 
-def curate_fact(raw: DataFrame, station: DataFrame, quality_flag: DataFrame, spec: S.TableSpec,
-                extra: list[tuple[str, Column]] | None = None, materialize: bool = False) -> Curated:
-    """Valid readings, one kept version per (station, time), and the quarantine.
+def labelled_readings(raw: DataFrame, station: DataFrame, quality_flag: DataFrame, spec: S.TableSpec) -> DataFrame:
+    """Every distinct reading once, with the ``reason`` it is left out for, or NULL where it is kept.
 
-    With ``materialize=True`` the flagged readings and the kept versions are
-    checkpointed to the shared checkpoint folder, so writing both outputs
-    computes the deduplication and the version choice once.
+    Kept is the latest arrival per (station, time) among the valid readings; the others are ``superseded``.
     """
     id_col = spec.primary_key[0]
-    cols = spec.columns
     # Rows with equal ids are copies, so a distinct over all columns (a hash
     # aggregate) collapses repeats without sort-based first() aggregates.
-    readings = raw.select(*cols).distinct()
-    flagged = _flag_references(readings, station, quality_flag).withColumn("reason", fact_reason(spec, extra or []))
-    flagged = flagged.select(*cols, "reason")
-    if materialize:
-        flagged = flagged.checkpoint(eager=True)
-    valid = flagged.where(F.col("reason").isNull()).select(*cols)
-    kept = latest_version(valid, ["station_id", "observed_at"], id_col)
-    if materialize:
-        kept = kept.checkpoint(eager=True)
-    superseded = valid.join(kept.select(id_col), id_col, "left_anti").withColumn("reason", F.lit("superseded"))
-    invalid = flagged.where(F.col("reason").isNotNull())
-    return Curated(kept, invalid.unionByName(superseded))
-
-
-def curate_rainfall(raw: DataFrame, station: DataFrame, quality_flag: DataFrame, materialize: bool = False) -> Curated:
-    """Valid, deduplicated rain: one kept version per station and slot."""
-    return curate_fact(raw, station, quality_flag, S.RAINFALL,
-                       [("negative_rain", F.col("rainfall_mm") < 0)], materialize)
-
-
-def curate_water_levels(raw: DataFrame, station: DataFrame, quality_flag: DataFrame,
-                        materialize: bool = False) -> Curated:
-    """Valid, deduplicated levels: one kept version per station and hour."""
-    return curate_fact(raw, station, quality_flag, S.WATER_LEVEL, materialize=materialize)
+    readings = raw.select(*spec.columns).distinct()
+    extra = [("negative_rain", F.col("rainfall_mm") < 0)] if spec is S.RAINFALL else []
+    flagged = _flag_references(readings, station, quality_flag).select(*spec.columns, fact_reason(spec, extra).alias("reason"))
+    kept = latest_version(flagged.where("reason is null").select(*spec.columns), ["station_id", "observed_at"], id_col)
+    known = flagged.join(kept.select(id_col, F.lit(True).alias("_kept")), id_col, "left")
+    superseded = F.when(F.col("_kept").isNull(), F.lit("superseded"))
+    return known.select(*spec.columns, F.coalesce("reason", superseded).alias("reason"))
+
+
+def curate_fact(raw: DataFrame, station: DataFrame, quality_flag: DataFrame, spec: S.TableSpec) -> DataFrame:
+    """Valid readings, one kept version per (station, time)."""
+    extra = [F.col("rainfall_mm") < 0] if spec is S.RAINFALL else []
+    required = [F.col(c).isNotNull() for c in spec.strict_required if c != spec.primary_key[0]]
+    valid = (raw.where(_all([*required, *[F.coalesce(~broken, F.lit(True)) for broken in extra]]))
+             .join(station.select("station_id"), "station_id", "left_semi")
+             .join(quality_flag.select("quality_code"), "quality_code", "left_semi"))
+    return latest_version(valid.select(*spec.columns), ["station_id", "observed_at"], spec.primary_key[0])
 
 
 def _too_long(c: str, n: int) -> Column:

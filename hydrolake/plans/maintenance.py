@@ -4,32 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hydrolake import schemas as S
 from hydrolake.operators import generate, ingest
 from hydrolake.plans import report
-from hydrolake.session import checkpoint_root
 from hydrolake.sources import storage
-from hydrolake.sources.store import SnapshotSet
+from hydrolake.sources.batches import publish, write_tables
 from hydrolake.sources.tables import Dataset, typed_scan
 
 UPSERT_BATCHES = 4
 
 
-def _curate_fact(ds: Dataset, name: str) -> ingest.Curated:
-    # Both outputs are written, so the shared intermediates are materialized once.
-    checkpoint_root(ds.rainfall.sparkSession)
-    if name == "rainfall_15min":
-        return ingest.curate_rainfall(ds.rainfall, ds.station, ds.quality_flag, materialize=True)
-    return ingest.curate_water_levels(ds.water_level, ds.station, ds.quality_flag, materialize=True)
+# Names under which the sets of tables are published; see ``hydrolake.sources.batches.published``.
+CURATED_SET = "hydrolake_curated"
+MASTER_SET = "hydrolake_master_data"
+GENERATED_SET = "hydrolake_generated"
+
+
+def _write_fact(ds: Dataset, name: str, folder: str) -> DataFrame:
+    """Write every reading once, kept or not, to ``<folder>/<name>``; return those kept, as stored.
+
+    Kept readings lie in the partition ``kept=true``; the others, with their reason, beside them.
+    """
+    spec = S.BY_NAME[name]
+    labelled = ingest.labelled_readings(ds.table(name), ds.station, ds.quality_flag, spec)
+    labelled.withColumn("kept", F.col("reason").isNull()).write.partitionBy("kept").parquet(f"{folder}/{name}")
+    schema = T.StructType([*spec.schema.fields, T.StructField("kept", T.BooleanType())])
+    return ds.station.sparkSession.read.schema(schema).parquet(f"{folder}/{name}").where("kept").select(*spec.columns)
 
 
 def ingest_fact(spark: SparkSession, ds: Dataset, name: str, target: str) -> DataFrame:
-    """Write the curated fact and its quarantine as one set; return the curated table as stored."""
-    cur = _curate_fact(ds, name)
-    snap = SnapshotSet(spark, target)
-    snap.replace({name: cur.rows, f"{name}_quarantine": cur.quarantine})
-    return typed_scan(spark, snap.path(name), S.BY_NAME[name])
+    """Write the fact's readings, kept and quarantined; return the curated table as stored."""
+    return _write_fact(ds, name, write_tables({}, target))
 
 
 def _curated_dimensions(ds: Dataset) -> dict[str, ingest.Curated | DataFrame]:
@@ -53,11 +60,10 @@ def _tables_to_write(curated: dict) -> dict[str, DataFrame]:
 def ingest_master_data(spark: SparkSession, ds: Dataset, target: str) -> DataFrame:
     """Write curated lookups, stations and rules; report rows read, written and quarantined."""
     curated = _curated_dimensions(ds)
-    snap = SnapshotSet(spark, target)
-    version = snap.stage(_tables_to_write(curated))
+    folder = write_tables(_tables_to_write(curated), target)
+    publish(spark, MASTER_SET, folder)
     read = _labelled_counts([(name, ds.table(name)) for name in curated], "rows_read")
-    wrote = _labelled_counts([(name, typed_scan(spark, snap.path(name, version), S.BY_NAME[name]))
-                              for name in curated], "rows_written")
+    wrote = _labelled_counts([(name, typed_scan(spark, f"{folder}/{name}", S.BY_NAME[name])) for name in curated], "rows_written")
     return (read.join(wrote, "table_name")
             .select("table_name", "rows_read", "rows_written",
                     (F.col("rows_read") - F.col("rows_written")).alias("rows_quarantined")))
@@ -77,27 +83,15 @@ REBUILD_TARGETS = ("agency", "basin", "province", "quality_flag", "station", "st
 
 def rebuild_dataset(spark: SparkSession, ds: Dataset, target: str) -> DataFrame:
     """Curate every table from the raw ones, build the audit report over the curated
-    tables, and replace the whole set at ``target`` in one commit."""
-    curated = _curated_dimensions(ds)
-    curated["rainfall_15min"] = _curate_fact(ds, "rainfall_15min")
-    curated["water_level_hourly"] = _curate_fact(ds, "water_level_hourly")
-    snap = SnapshotSet(spark, target)
-    version = snap.stage(_tables_to_write(curated))
-    written = Dataset(**{
-        k: typed_scan(spark, snap.path(name, version), S.BY_NAME[name])
-        for k, name in zip(("agency", "basin", "province", "quality_flag", "station", "station_rule",
-                            "rainfall", "water_level"), REBUILD_TARGETS)
-    })
-    audit = report.hourly_situation_audit(written)
-    audit.write.mode("errorifexists").parquet(snap.path("hourly_situation_audit", version))
-    snap.commit(version)  # last: until all nine tables are written, readers keep the old set
-    counts = [(name, written.table(name)) for name in REBUILD_TARGETS]
-    counts.append(("hourly_situation_audit", spark.read.parquet(snap.path("hourly_situation_audit", version))))
-    out = None
-    for name, df in counts:
-        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        out = row if out is None else out.unionByName(row)
-    return out
+    tables, and publish the whole set as ``CURATED_SET`` once all nine are written."""
+    folder = write_tables(_tables_to_write(_curated_dimensions(ds)), target)
+    written = {name: typed_scan(spark, f"{folder}/{name}", S.BY_NAME[name]) for name in REBUILD_TARGETS[:6]}
+    written |= {name: _write_fact(ds, name, folder) for name in REBUILD_TARGETS[6:]}
+    audit = report.hourly_situation_audit(ds.with_tables(**written))
+    write_tables({"hourly_situation_audit": audit}, target, folder)
+    publish(spark, CURATED_SET, folder)
+    counts = [*written.items(), ("hourly_situation_audit", spark.read.parquet(f"{folder}/hourly_situation_audit"))]
+    return _labelled_counts(counts, "row_count")
 
 
 def station_time_layout(spark: SparkSession, ds: Dataset, target: str) -> DataFrame:
@@ -112,10 +106,10 @@ def upsert(spark: SparkSession, fact: DataFrame, name: str, target: str, batches
 
 
 def write_generated(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
-    """Replace the given tables at ``target`` in one commit and return them as stored."""
-    snap = SnapshotSet(spark, target)
-    version = snap.replace(tables)
-    return {name: typed_scan(spark, snap.path(name, version), S.BY_NAME[name]) for name in tables}
+    """Write the given tables, publish them as ``GENERATED_SET`` and return them as stored."""
+    folder = write_tables(tables, target)
+    publish(spark, GENERATED_SET, folder)
+    return {name: typed_scan(spark, f"{folder}/{name}", S.BY_NAME[name]) for name in tables}
 
 
 def install_dataset(spark: SparkSession, target: str, stations: int = 120, start=generate.DEFAULT_START,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hydrolake import schemas as S
 from hydrolake.functions import channel_capacity, classify_situation, completeness_flag, hour_floor
-from hydrolake.operators.ingest import curate_rainfall, curate_water_levels
+from hydrolake.operators.ingest import curate_fact
 from hydrolake.operators.joins import align_hourly, attach_quality, enrich_station, rule_join
 from hydrolake.operators.rollup import hourly_rainfall
 from hydrolake.session import settled
@@ -126,8 +126,8 @@ def situation_revisions(ds: Dataset, known_after: dt.timedelta = dt.timedelta(ho
 
     def edition(name: str, arrived: Column) -> DataFrame:
         seen = ds.with_tables(
-            rainfall=curate_rainfall(rain.where(arrived), ds.station, ds.quality_flag).rows,
-            water_level=curate_water_levels(levels.where(arrived), ds.station, ds.quality_flag).rows)
+            rainfall=curate_fact(rain.where(arrived), ds.station, ds.quality_flag, S.RAINFALL),
+            water_level=curate_fact(levels.where(arrived), ds.station, ds.quality_flag, S.WATER_LEVEL))
         return hourly_situation_audit(seen).select("station_code", "report_hour", *[F.col(c).alias(f"{name}_{c}") for c in COMPARED])
 
     final = edition("final", F.lit(True))

@@ -1,9 +1,7 @@
 """Storage jobs: checked appends, laid-out fact tables and batch upserts.
 
-Targets are folders on shared storage passed in by the caller.  Writes either
-go to fresh folders and are made visible by a commit record (see
-``hydrolake.sources.store``) or, for checked appends, happen only after every
-check has passed.
+Targets are folders on shared storage passed in by the caller.  Checked appends
+happen only after every check has passed.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from pyspark.sql import types as T
 
 from hydrolake import schemas as S
 from hydrolake.operators.versions import latest_version
-from hydrolake.sources.store import DATE_COL, DateVersionedStore
+from hydrolake.sources.batches import DATE_COL, read_batches, write_batch
 from hydrolake.sources.tables import read_if_present
 
 BULK_RULES = ("not_null", "unknown_station", "unknown_quality", "negative_rain", "duplicate_id", "duplicate_key")
@@ -138,39 +136,32 @@ def arrival_batch(fact: DataFrame, cutoffs: list[dt.datetime], index: int) -> Da
     return fact.where(cond)
 
 
-def merge_latest(store: DateVersionedStore, batch: DataFrame, id_col: str, tag: str,
-                 earliest: bool = False) -> None:
-    """Merge a batch into a keyed store: per (station, time) the latest arrival wins.
-
-    Only the dates the batch touches are read and rewritten.  Merging is
-    idempotent (a batch merged twice changes nothing) and commutative, so an
-    older arrival never overwrites a newer stored row.
-    """
-    columns = [c for c in store.schema.fieldNames() if c != DATE_COL]
-    incoming = (batch.select(*columns).where(F.col("station_id").isNotNull() & F.col("observed_at").isNotNull())
-                .withColumn(DATE_COL, F.to_date("observed_at")))
-    dates = distinct_dates(incoming)
-    existing = store.read(dates)
-    merged = latest_version(existing.unionByName(incoming), ["station_id", "observed_at"], id_col, earliest=earliest)
-    store.write_dates(merged, tag, dates)
-
-
 def distinct_dates(df: DataFrame) -> list:
     """The calendar days present in ``df`` (at most one per day of the data, collected once)."""
     return [r[0] for r in df.select(DATE_COL).where(F.col(DATE_COL).isNotNull()).distinct().collect()]
 
 
+def add_readings(batch: DataFrame, spec: S.TableSpec, target: str, number: int, earliest: bool = False) -> None:
+    """Append a batch of readings, reduced to its own winner per (station, time); see ``current_readings``."""
+    write_batch(latest_version(batch.select(*spec.columns), ["station_id", "observed_at"], spec.primary_key[0], earliest), target, number)
+
+
+def current_readings(spark: SparkSession, spec: S.TableSpec, target: str, earliest: bool = False) -> DataFrame:
+    """One row per (station, time) of all batches: the latest arrival, or the first with ``earliest``.
+
+    The choice is a maximum, so neither the order nor the number of the batches matters, and an older arrival never
+    replaces a newer one.
+    """
+    rows = read_batches(spark, target, spec.schema).select(*spec.columns)
+    return latest_version(rows, ["station_id", "observed_at"], spec.primary_key[0], earliest)
+
+
 def upsert_batches(spark: SparkSession, fact: DataFrame, spec: S.TableSpec, target: str,
                    cutoffs: list[dt.datetime]) -> DataFrame:
-    """Merge ``fact`` into the store at ``target`` batch by batch, by arrival cutoffs.
+    """Merge ``fact`` into the table at ``target`` batch by batch, by arrival cutoffs; returns the table as it then reads.
 
-    Batches already committed (found in the store's commit log) are skipped,
-    so a rerun after a stop resumes where it ended.  Returns the stored table.
+    What a batch writes grows with the batch, not with the table.  A rerun after a stop writes the same batches again.
     """
-    store = DateVersionedStore(spark, target, spec.schema)
-    done = store.applied_tags()
     for i in range(len(cutoffs) + 1):
-        tag = f"batch-{i}"
-        if tag not in done:
-            merge_latest(store, arrival_batch(fact, cutoffs, i), spec.primary_key[0], tag)
-    return store.read().select(*spec.columns)
+        add_readings(arrival_batch(fact, cutoffs, i), spec, target, i)
+    return current_readings(spark, spec, target)

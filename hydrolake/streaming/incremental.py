@@ -1,12 +1,11 @@
 """Incremental maintenance of the audit report as fact rows arrive.
 
-Delivered fact rows are appended to date-partitioned stores, one folder per
-batch tag, written with dynamic partition overwrite so that re-applying a
-batch rewrites the same folders.  After each batch, only the station-hours it
-touches are recomputed from everything delivered so far, and the report
-store replaces the rows of those keys in the dates they fall on.  Because the
-recomputation reads the delivered state rather than adding deltas, applying a
-batch twice, or again after a stop, gives the same report.
+Delivered fact rows and recomputed report rows are appended in batches to plain
+date-partitioned tables.  After each batch, only the station-hours it touches
+are recomputed, from everything delivered so far, and of each station-hour the
+rows of its latest batch count.  Because the recomputation reads the delivered
+rows rather than adding deltas, applying a batch twice, or again after a stop,
+gives the same report.
 """
 
 from __future__ import annotations
@@ -18,11 +17,11 @@ from pyspark.sql import types as T
 from hydrolake import schemas as S
 from hydrolake.functions import hour_floor
 from hydrolake.plans import report
+from hydrolake.session import settled
 from hydrolake.sources.storage import distinct_dates
-from hydrolake.sources.store import DATE_COL, DateVersionedStore
-from hydrolake.sources.tables import Dataset, read_if_present
+from hydrolake.sources.batches import BATCH_COL, DATE_COL, read_batches, write_batch
+from hydrolake.sources.tables import Dataset
 
-TAG_COL = "tag"
 KEY_COLS = ["station_id", "report_hour"]
 
 
@@ -37,52 +36,37 @@ def _keyed_audit_schema() -> T.StructType:
 
 
 class ReportMaintainer:
-    """Keeps ``<root>/report`` equal to the audit report over all delivered fact rows."""
+    """Keeps the report below ``root`` equal to the audit report over all delivered fact rows."""
 
     def __init__(self, spark: SparkSession, root: str, dims: Dataset):
         self.spark = spark
         self.root = root.rstrip("/")
         self.dims = dims
-        self.report = DateVersionedStore(spark, f"{self.root}/report", _keyed_audit_schema())
 
-    def _delivered_path(self, name: str) -> str:
-        return f"{self.root}/delivered/{name}"
+    def deliver(self, rows: DataFrame, spec: S.TableSpec, batch: int) -> None:
+        """Append a batch of fact rows to those delivered."""
+        write_batch(rows.select(*spec.columns), f"{self.root}/{spec.name}", batch)
 
-    def deliver(self, rows: DataFrame, spec: S.TableSpec, tag: str) -> None:
-        """Append a batch of fact rows to the delivered store (rewriting that batch's folders if repeated)."""
-        out = rows.select(*spec.columns).withColumn(DATE_COL, F.to_date("observed_at")).withColumn(TAG_COL, F.lit(tag))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(DATE_COL, TAG_COL).parquet(self._delivered_path(spec.name)))
-
-    def _delivered(self, spec: S.TableSpec, dates: list) -> DataFrame:
-        schema = T.StructType(list(spec.schema.fields) + [T.StructField(DATE_COL, T.DateType()),
-                                                          T.StructField(TAG_COL, T.StringType())])
-        df = read_if_present(self.spark, self._delivered_path(spec.name), schema)
-        return df.where(F.col(DATE_COL).isin(dates)).select(*spec.columns)
-
-    def applied(self) -> set[str]:
-        return self.report.applied_tags()
-
-    def apply(self, levels: DataFrame, rain: DataFrame, tag: str) -> None:
-        """Deliver one batch of levels and rain and refresh the station-hours it touches."""
+    def apply(self, levels: DataFrame, rain: DataFrame, batch: int) -> None:
+        """Deliver one batch of levels and rain and report the station-hours it touches anew."""
         levels = levels.where(F.col("station_id").isNotNull() & F.col("observed_at").isNotNull())
         rain = rain.where(F.col("station_id").isNotNull() & F.col("observed_at").isNotNull())
-        self.deliver(levels, S.WATER_LEVEL, tag)
-        self.deliver(rain, S.RAINFALL, tag)
+        self.deliver(levels, S.WATER_LEVEL, batch)
+        self.deliver(rain, S.RAINFALL, batch)
         touched = (levels.select("station_id", F.col("observed_at").alias("report_hour"))
                    .unionByName(rain.select("station_id", hour_floor("observed_at").alias("report_hour")))
                    .distinct())
-        touched = touched.checkpoint(eager=True)
+        touched = settled(touched)
         dates = distinct_dates(touched.select(F.to_date("report_hour").alias(DATE_COL)))
-        lv = self._delivered(S.WATER_LEVEL, dates).join(
-            touched.withColumnRenamed("report_hour", "observed_at"), ["station_id", "observed_at"], "left_semi")
-        rn = (self._delivered(S.RAINFALL, dates).withColumn("_h", hour_floor("observed_at"))
+        so_far = lambda spec: read_batches(self.spark, f"{self.root}/{spec.name}", spec.schema, dates).select(*spec.columns)
+        lv = so_far(S.WATER_LEVEL).join(touched.withColumnRenamed("report_hour", "observed_at"), ["station_id", "observed_at"], "left_semi")
+        rn = (so_far(S.RAINFALL).withColumn("_h", hour_floor("observed_at"))
               .join(touched.withColumnRenamed("report_hour", "_h"), ["station_id", "_h"], "left_semi").drop("_h"))
         fresh = report.hourly_situation_audit_keyed(self.dims.with_tables(rainfall=rn, water_level=lv))
-        kept = self.report.read(dates).join(touched, KEY_COLS, "left_anti")
-        merged = kept.unionByName(fresh.withColumn(DATE_COL, F.to_date("report_hour")))
-        self.report.write_dates(merged, tag, dates=dates)
+        write_batch(fresh, f"{self.root}/report", batch, time_col="report_hour")
 
     def current(self) -> DataFrame:
-        return self.report.read().select(*S.AUDIT_COLUMNS)
-
+        """The report: of each station-hour the rows that its latest batch wrote."""
+        rows = read_batches(self.spark, f"{self.root}/report", _keyed_audit_schema())
+        newest = rows.groupBy(*KEY_COLS).agg(F.max(BATCH_COL).alias(BATCH_COL))
+        return rows.join(newest, [*KEY_COLS, BATCH_COL], "left_semi").select(*S.AUDIT_COLUMNS)

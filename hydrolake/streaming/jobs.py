@@ -20,8 +20,7 @@ from pyspark.sql import types as T
 from hydrolake import schemas as S
 from hydrolake.functions import seconds_between
 from hydrolake.operators.rollup import hourly_rainfall
-from hydrolake.sources.storage import arrival_batch, arrival_cutoffs, merge_latest
-from hydrolake.sources.store import DateVersionedStore
+from hydrolake.sources.storage import add_readings, arrival_batch, arrival_cutoffs, current_readings
 from hydrolake.sources.tables import Dataset, read_if_present
 from hydrolake.streaming.incremental import ReportMaintainer
 
@@ -97,17 +96,15 @@ def stream_reading_dedup(spark: SparkSession, source: str, store_root: str, chec
                          bound_s: int = LATENESS_S, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the first arrival per (station, slot) of a rain stream.
 
-    Kept rows live in a date-partitioned store; each micro-batch rewrites only
-    the dates it touches, keeping per key the earliest arrival (ties to the
-    smallest id).  Keeping the minimum is idempotent and order-free.
+    Each micro-batch appends its own first arrivals, and the earliest of all
+    (ties to the smallest id) counts on reading, so files may come in any order.
+    Nothing is kept in memory between batches.
     """
-    store = DateVersionedStore(spark, store_root, S.RAINFALL.schema)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(store, batch, "rainfall_id", f"stream-{batch_id}", earliest=True)
+        add_readings(batch, S.RAINFALL, store_root, batch_id, earliest=True)
 
     _run(within_lateness(read_stream(spark, source, S.RAINFALL, files_per_batch), bound_s), handle, checkpoint)
-    return store.read().select(*S.RAINFALL.columns)
+    return current_readings(spark, S.RAINFALL, store_root, earliest=True)
 
 
 # --- the audit report ---
@@ -154,7 +151,7 @@ def stream_hourly_situation(spark: SparkSession, rain_source: str, level_source:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         levels, rain = _split(batch)
-        maintainer.apply(levels, rain, f"stream-{batch_id}")
+        maintainer.apply(levels, rain, batch_id)
 
     _run(stream, handle, f"{root}/checkpoint")
     return maintainer.current()
@@ -164,16 +161,13 @@ def refresh_report(spark: SparkSession, ds: Dataset, root: str, cutoffs: list[dt
                    batches: int = 4) -> DataFrame:
     """Keep a stored audit report current as fact rows arrive in arrival batches.
 
-    Batches are cut by ``received_at`` (unknown arrivals come last); batches
-    already committed are skipped on a rerun.  Returns the stored report.
+    Batches are cut by ``received_at`` (unknown arrivals come last); a rerun
+    applies them again, to the same effect.  Returns the stored report.
     """
     if cutoffs is None:
         cutoffs = arrival_cutoffs(ds.rainfall.select("received_at").unionByName(ds.water_level.select("received_at")),
                                   batches)
     maintainer = ReportMaintainer(spark, root, ds)
-    done = maintainer.applied()
     for i in range(len(cutoffs) + 1):
-        tag = f"batch-{i}"
-        if tag not in done:
-            maintainer.apply(arrival_batch(ds.water_level, cutoffs, i), arrival_batch(ds.rainfall, cutoffs, i), tag)
+        maintainer.apply(arrival_batch(ds.water_level, cutoffs, i), arrival_batch(ds.rainfall, cutoffs, i), i)
     return maintainer.current()

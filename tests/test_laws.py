@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from hydrolake import schemas as S
 from hydrolake.operators import diagnostics, rollup, timeseries
 from hydrolake.plans import report, summaries
 from hydrolake.sources.tables import load_dataset
@@ -61,12 +62,13 @@ def test_rolling_sums_nest(ds):
 
 def test_curated_keys_are_unique(ds):
     from hydrolake.operators import ingest
-    cur = ingest.curate_rainfall(ds.rainfall, ds.station, ds.quality_flag)
-    assert cur.rows.groupBy("rainfall_id").count().where("count > 1").count() == 0
-    assert cur.rows.groupBy("station_id", "observed_at").count().where("count > 1").count() == 0
-    assert cur.rows.exceptAll(ds.rainfall).count() == 0
-    distinct_in = ds.rainfall.distinct().count()
-    assert cur.rows.count() + cur.quarantine.count() == distinct_in
+    kept = ingest.curate_fact(ds.rainfall, ds.station, ds.quality_flag, S.RAINFALL)
+    assert kept.groupBy("rainfall_id").count().where("count > 1").count() == 0
+    assert kept.groupBy("station_id", "observed_at").count().where("count > 1").count() == 0
+    labelled = ingest.labelled_readings(ds.rainfall, ds.station, ds.quality_flag, S.RAINFALL)
+    same = labelled.where("reason is null").drop("reason")
+    assert kept.exceptAll(same).count() == 0 and same.exceptAll(kept).count() == 0
+    assert labelled.count() == ds.rainfall.distinct().count()
 
 
 def test_session_time_zone_does_not_move_hours(spark, ds):

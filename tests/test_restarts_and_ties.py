@@ -12,7 +12,7 @@ from hydrolake.operators.checks import regeneration_diff
 from hydrolake.operators.models import station_profile_clusters
 from hydrolake.plans import jobs, maintenance, report
 from hydrolake.sources.storage import station_time_layout
-from hydrolake.sources.store import SnapshotSet
+from hydrolake.sources.batches import published
 from hydrolake.sources.tables import load_dataset, read_if_present
 
 from .conftest import sf_dir
@@ -39,7 +39,7 @@ def test_clusters_are_a_fixed_point(spark):
 def test_a_rebuild_stopped_before_the_audit_keeps_the_old_set(spark, tmp_path, monkeypatch):
     ds, target = load_dataset(spark, sf_dir("sf0.001")), str(tmp_path / "set")
     maintenance.rebuild_dataset(spark, ds, target).collect()
-    before = SnapshotSet(spark, target).current_version()
+    before = published(spark, maintenance.CURATED_SET, "station").inputFiles()
 
     def stop(*_):
         raise RuntimeError("stopped for the test")
@@ -47,8 +47,8 @@ def test_a_rebuild_stopped_before_the_audit_keeps_the_old_set(spark, tmp_path, m
     monkeypatch.setattr(report, "hourly_situation_audit", stop)
     with pytest.raises(RuntimeError, match="stopped for the test"):
         maintenance.rebuild_dataset(spark, ds, target)
-    snap = SnapshotSet(spark, target)
-    assert snap.current_version() == before and snap.read("hourly_situation_audit").count() > 0
+    assert published(spark, maintenance.CURATED_SET, "station").inputFiles() == before
+    assert published(spark, maintenance.CURATED_SET, "hourly_situation_audit").count() > 0
 
 
 def test_only_an_absent_path_is_an_empty_table(spark, tmp_path):

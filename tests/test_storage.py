@@ -4,6 +4,7 @@ import contextlib
 import datetime as dt
 import io
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from hydrolake import schemas as S
 from hydrolake.operators.versions import latest_version
 from hydrolake.plans import maintenance
 from hydrolake.sources import storage
-from hydrolake.sources.store import DateVersionedStore, SnapshotSet
+from hydrolake.sources.batches import publish, published, write_tables
 from hydrolake.sources.tables import load_dataset
 from tests.conftest import sf_dir
 
@@ -46,20 +47,28 @@ def test_upsert_does_not_depend_on_cutoffs_and_reapplying_changes_nothing(spark,
     target = fresh()
     b = storage.upsert_batches(spark, ds.rainfall, S.RAINFALL, target, cut5)
     assert same(b, expected)
-    store = DateVersionedStore(spark, target, S.RAINFALL.schema)
-    storage.merge_latest(store, storage.arrival_batch(ds.rainfall, cut5, 2), "rainfall_id", "again")
-    assert same(store.read().select(*S.RAINFALL.columns), expected)
+    storage.add_readings(storage.arrival_batch(ds.rainfall, cut5, 2), S.RAINFALL, target, 2)
+    storage.add_readings(storage.arrival_batch(ds.rainfall, cut5, 1), S.RAINFALL, target, 9)
+    assert same(storage.current_readings(spark, S.RAINFALL, target), expected)
+
+
+def test_a_batch_writes_only_itself(spark, ds):
+    target = fresh()
+    cut = storage.arrival_cutoffs(ds.rainfall, 3)
+    storage.upsert_batches(spark, ds.rainfall, S.RAINFALL, target, cut)
+    before = {p: p.stat().st_mtime_ns for p in Path(target).rglob("*.parquet")}
+    storage.add_readings(ds.rainfall.limit(5), S.RAINFALL, target, 7)
+    after = {p: p.stat().st_mtime_ns for p in Path(target).rglob("*.parquet")}
+    assert before.items() < after.items() and spark.read.parquet(target).where("batch = 7").count() <= 5
 
 
 def test_upsert_resumes_after_a_stop(spark, ds):
     cut = storage.arrival_cutoffs(ds.rainfall, 4)
     target = fresh()
-    store = DateVersionedStore(spark, target, S.RAINFALL.schema)
-    # Simulate a job stopped after two batches, plus a half-written third batch.
+    # A job stopped after two batches and part of the third.
     for i in range(2):
-        storage.merge_latest(store, storage.arrival_batch(ds.rainfall, cut, i), "rainfall_id", f"batch-{i}")
-    ds.rainfall.limit(10).withColumn("obs_date", F.to_date("observed_at")).withColumn("version", F.lit("orphan")) \
-        .write.mode("append").partitionBy("obs_date", "version").parquet(f"{target}/data")
+        storage.add_readings(storage.arrival_batch(ds.rainfall, cut, i), S.RAINFALL, target, i)
+    storage.add_readings(storage.arrival_batch(ds.rainfall, cut, 2).limit(10), S.RAINFALL, target, 2)
     result = storage.upsert_batches(spark, ds.rainfall, S.RAINFALL, target, cut)
     assert same(result, latest_version(ds.rainfall, ["station_id", "observed_at"], "rainfall_id"))
 
@@ -69,10 +78,10 @@ def test_older_arrival_never_overwrites(spark):
             (2, 1, dt.datetime(2025, 1, 1), None, "S", dt.datetime(2025, 1, 1, 12)),
             (3, 1, dt.datetime(2025, 1, 1), None, "P", None)]
     df = spark.createDataFrame(rows, S.RAINFALL.schema)
-    store = DateVersionedStore(spark, fresh(), S.RAINFALL.schema)
+    target = fresh()
     for i, r in enumerate(rows):
-        storage.merge_latest(store, df.where(F.col("rainfall_id") == r[0]), "rainfall_id", f"b{i}")
-    assert [r.rainfall_id for r in store.read().collect()] == [1]
+        storage.add_readings(df.where(F.col("rainfall_id") == r[0]), S.RAINFALL, target, i)
+    assert [r.rainfall_id for r in storage.current_readings(spark, S.RAINFALL, target).collect()] == [1]
 
 
 def test_bulk_load_is_all_or_nothing(spark, ds):
@@ -109,25 +118,34 @@ def test_layout_round_trip_and_pruning(spark, ds):
     assert dates == {dt.date(2025, 10, 8)}
 
 
-def test_snapshot_readers_see_one_whole_version(spark):
+def test_readers_see_a_set_only_once_it_is_published(spark):
     root = fresh()
-    snap = SnapshotSet(spark, root)
-    v1 = snap.replace({"a": spark.range(3), "b": spark.range(5)})
-    assert v1 == snap.current_version()
-    # A second replace that stops before its commit stays invisible.
-    spark.range(100).write.parquet(f"{root}/sets/999999999999-stopped/a")
-    assert snap.current_version() == v1 and snap.read("a").count() == 3
-    snap.replace({"a": spark.range(4), "b": spark.range(6)})
-    assert snap.read("a").count() == 4 and snap.read("b").count() == 6
+    publish(spark, "set_of_the_test", write_tables({"a": spark.range(3), "b": spark.range(5)}, root))
+    later = write_tables({"a": spark.range(4)}, root)
+    assert published(spark, "set_of_the_test", "a").count() == 3
+    publish(spark, "set_of_the_test", write_tables({"b": spark.range(6)}, root, later))
+    assert [published(spark, "set_of_the_test", t).count() for t in "ab"] == [4, 6]
 
 
 def test_rebuild_twice_gives_the_same_tables(spark, ds):
     root = fresh()
     first = {r.table_name: r.row_count for r in maintenance.rebuild_dataset(spark, ds, root).collect()}
-    snap = SnapshotSet(spark, root)
-    v1 = snap.current_version()
+    old = {name: published(spark, maintenance.CURATED_SET, name) for name in first}
     second = {r.table_name: r.row_count for r in maintenance.rebuild_dataset(spark, ds, root).collect()}
-    v2 = snap.current_version()
-    assert first == second and v1 != v2
+    assert first == second and len(first) == 9
     for name in first:
-        assert same(spark.read.parquet(snap.path(name, v1)), spark.read.parquet(snap.path(name, v2)))
+        assert same(old[name], published(spark, maintenance.CURATED_SET, name))
+
+
+def test_master_data_can_be_read_after_the_job(spark, ds):
+    counts = {r.table_name: r.rows_written for r in maintenance.ingest_master_data(spark, ds, fresh()).collect()}
+    assert len(counts) == 6 and counts == {name: published(spark, maintenance.MASTER_SET, name).count() for name in counts}
+
+
+def test_every_distinct_reading_is_kept_or_quarantined(spark, ds):
+    target = fresh()
+    kept = maintenance.ingest_fact(spark, ds, "rainfall_15min", target)
+    stored = spark.read.parquet(f"{target}/*/rainfall_15min")
+    assert same(stored.select(*S.RAINFALL.columns), ds.rainfall.distinct())
+    assert stored.where("reason is null").count() == kept.count()
+    assert {"missing_required", "unknown_station", "unknown_quality", "negative_rain", "superseded"} == {r[0] for r in stored.where("reason is not null").select("reason").distinct().collect()}

@@ -101,9 +101,9 @@ def test_refresh_resumes_after_a_stop(spark, ds):
     root = fresh()
     m = ReportMaintainer(spark, root, ds)
     for i in range(2):
-        m.apply(arrival_batch(ds.water_level, cutoffs, i), arrival_batch(ds.rainfall, cutoffs, i), f"batch-{i}")
-    # A stop part-way through batch 2: its rows were delivered but the report never committed.
-    m.deliver(arrival_batch(ds.water_level, cutoffs, 2), S.WATER_LEVEL, "batch-2")
+        m.apply(arrival_batch(ds.water_level, cutoffs, i), arrival_batch(ds.rainfall, cutoffs, i), i)
+    # A stop part-way through batch 2: its rows were delivered but the report was not written.
+    m.deliver(arrival_batch(ds.water_level, cutoffs, 2), S.WATER_LEVEL, 2)
     got = sj.refresh_report(spark, ds, root, cutoffs=cutoffs)
     assert same(got, report.hourly_situation_audit(ds))
 
