@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrolake.llm.collocations import collocations
 from hydrolake.llm.decontamination import contaminated
 from hydrolake.llm.dialogues import rotated_dialogues
 from hydrolake.llm.language import fit, identify_languages
 from hydrolake.llm.main_text import main_text
 from hydrolake.llm.mixing import mix_sources
 from hydrolake.llm.near_duplicates import linked_documents
+from hydrolake.llm.piece_tokens import round_trips
 from hydrolake.llm.quality import quality_verdicts
 from hydrolake.llm.repeated_text import cut_repeats
 from hydrolake.llm.token_counts import section_tokens
@@ -74,3 +76,13 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold benchmark items, verbatim or with other values."""
     return contaminated(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Each document as SentencePiece ids and back, as digests."""
+    return round_trips(_table(spark, root, "documents"))
+
+
+def language_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(_table(spark, root, "documents"))

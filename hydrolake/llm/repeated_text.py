@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrolake.llm.bytesops import CODES, Slice, mix, running, running_codes, slices, span_hash, words
-from hydrolake.llm.graph import settled, stored
+from hydrolake.session import settled, stored
 
 GRAM = 16
 GROUP = 20_000
