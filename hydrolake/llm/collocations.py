@@ -30,6 +30,7 @@ TOP = 2000
 SCALE = 2_000_000
 ABSORBED = 80  # percent of a phrase's occurrences within a longer one
 FILTER_BITS = 26
+COUNTED = 1 << 20  # fingerprints that a task counts at a time
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -107,19 +108,28 @@ def _frequent(texts: DataFrame, sizes: tuple[int, ...], parts: Broadcast | None,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            salts, found = _salts(batch), []
+            salts, found, held = _salts(batch), [], 0
             for s in slices(batch.column("text")):
                 w = _words(s, salts)
                 for size in sizes:
                     first, prints = _sequences(w, size)
                     found.append(prints[_whole(w, first, size, min(sizes) - 1, parts.value)] if parts else prints)
-            prints, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64),) * 2
-            yield pa.record_batch({"print": prints.view(np.int64), "n": counts.astype(np.int64)})
+                    held += len(found[-1])
+                if held >= COUNTED:
+                    yield _distinct(found)
+                    found, held = [], 0
+            if found:
+                yield _distinct(found)
 
     counted = texts.mapInArrow(count, "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
     return counted.where(F.col("n") >= least).select("print")
 
 
+def _distinct(found: list[np.ndarray]) -> pa.RecordBatch:
+    prints, counts = np.unique(np.concatenate(found), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts.astype(np.int64))], ["print", "n"])
+
+
 def _whole(w: _Words, first: np.ndarray, size: int, part: int, table: np.ndarray) -> np.ndarray:
     """Which sequences of ``size`` words consist of frequent ones of ``part`` words only."""
     held = np.zeros(len(w.starts) + 1, np.int64)
@@ -143,7 +153,7 @@ def phrase_counts(docs: DataFrame, least: int = FREQUENT) -> DataFrame:
         tables = {1: words.value, 2: pairs.value, 3: longer.value, 4: longer.value}
         for batch in batches:
             salts, langs = _salts(batch), batch.column("lang")
-            for s in slices(batch.column("text"), 1 << 23):
+            for s in slices(batch.column("text")):
                 w = _words(s, salts)
                 _, exact = np.unique(w.codes, return_inverse=True)
                 exact = _told_apart(w, exact)
