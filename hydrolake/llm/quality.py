@@ -1,6 +1,6 @@
 """Quality rules: base measures of each text, and a hashed n-gram log-likelihood ratio.
 
-Words and pairs of words are hashed into ``BUCKETS`` buckets.  Two multinomials over the buckets, one of trusted
+Words and pairs of words are hashed into at most ``MOST_BUCKETS`` buckets.  Two multinomials over the buckets, one of trusted
 texts and one of the whole corpus, give each bucket a log-likelihood ratio; a document's score is the mean over
 its n-grams.  Text unlike anything trusted (markup debris, shouted or symbol-laden text) scores far below zero.
 Every document is held against the same fixed threshold.
@@ -9,7 +9,7 @@ Toxic text is well written, so its mean says nothing.  It is told by single word
 hold far more often than trusted ones, by the log-likelihood ratio of their document counts.  One such word rejects
 a text.  A word needs about six toxic texts to stand out, so few labels find few words.
 
-Everything runs as built-in expressions.  The number of buckets is fixed, so their ratios can be broadcast, and each
+Everything runs as built-in expressions.  The number of buckets is bounded, so their ratios can be broadcast, and each
 text is added up where it is read: only one row per text is shuffled.  The trusted
 and the toxic texts are samples of at most ``TRUSTED_DOCUMENTS`` labelled ones each, chosen by a hash of their ids,
 so their ids can be broadcast; the corpus counts cover all documents.  Without any trusted text all scores are 0,
@@ -24,9 +24,12 @@ from pyspark.sql import functions as F
 from hydrolake.session import settled
 from hydrolake.llm.wordlists import SPACES, word_list
 
-BUCKETS = 1 << 20
+MOST_BUCKETS = 1 << 18
+LEAST_BUCKETS = 4096
+BYTES_PER_BUCKET = 64  # in a small corpus, where more buckets would be empty
+PRIOR = 0.5  # n-grams that every bucket starts with
 TRUSTED_DOCUMENTS = 20_000
-LEAST_SCORE = -0.3
+LEAST_SCORE = -0.35
 LEAST_TOXIC_EVIDENCE = 25.0
 LEAST_TOXIC_SHARE = 0.02  # of the toxic texts; of the many rarer words some stand out by chance
 LEAST_TOXIC_RATIO = 30  # of the word's share of toxic texts to its share of trusted ones
@@ -42,7 +45,9 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, least_score: float = LE
     """
     trusted = _sample(labels.where("quality = 1 and coalesce(toxic, 0) = 0"))
     toxic = F.broadcast(_toxic_words(docs, trusted, _sample(labels.where("toxic = 1"))))
-    ratios = _bucket_ratios(docs, trusted)
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = min(MOST_BUCKETS, max(LEAST_BUCKETS, n_bytes // BYTES_PER_BUCKET))
+    ratios = _bucket_ratios(docs, trusted, buckets)
     ratio = lambda name: F.broadcast(ratios.select(F.col("bucket").alias(f"{name}_bucket"), F.col("ratio").alias(f"{name}_ratio")))
     described = _with_repeats(docs.select("doc_id", "text").withColumn("words", word_list("text"))).select(
         F.monotonically_increasing_id().alias("row"),  # repeated ids stay apart
@@ -54,7 +59,7 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, least_score: float = LE
     )
     per_text = ["row", "doc_id", "n_symbols", "n_dup_lines", "n_repeat_words"]
     measured = (
-        _ngrams(described, *per_text)
+        _ngrams(described, buckets, *per_text)
         .withColumn("plain", _plain("word"))
         .join(toxic, "plain", "left")
         .join(ratio("word"), "word_bucket", "left")
@@ -64,7 +69,7 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, least_score: float = LE
             F.count("word").alias("n_words"),
             F.coalesce(F.sum(F.length("word")), F.lit(0)).cast("long").alias("word_chars"),
             F.count("evidence").alias("n_toxic"),
-            (F.sum(F.coalesce("word_ratio", F.lit(0.0)) + F.coalesce("pair_ratio", F.lit(0.0))) / (F.count("word_ratio") + F.count("pair_ratio"))).alias("score"),
+            (F.sum(F.coalesce("word_ratio", F.lit(0.0)) + F.coalesce("pair_ratio", F.lit(0.0))) / F.nullif(F.count("word_ratio") + F.count("pair_ratio"), F.lit(0))).alias("score"),
         )
         .withColumn("score", F.coalesce("score", F.lit(0.0)))
     )
@@ -111,27 +116,27 @@ def _toxic_words(docs: DataFrame, trusted: DataFrame, toxic: DataFrame) -> DataF
     )
 
 
-def _ngrams(docs: DataFrame, *columns: str) -> DataFrame:
+def _ngrams(docs: DataFrame, buckets: int, *columns: str) -> DataFrame:
     """One row for each word of ``words``, with its bucket and that of the pair it begins; one without a word for a text that has none."""
     after = F.get("words", F.col("place") + 1)
-    bucket = lambda *words: F.pmod(F.xxhash64(*words), F.lit(BUCKETS)).cast("int")
+    bucket = lambda *words: F.pmod(F.xxhash64(*words), F.lit(buckets)).cast("int")
     return docs.select(*columns, "words", F.posexplode_outer("words").alias("place", "word")).select(
         *columns, "word", F.when(F.col("word").isNotNull(), bucket("word")).alias("word_bucket"),
         F.when(after.isNotNull(), bucket("word", after)).alias("pair_bucket"))
 
 
-def _bucket_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+def _bucket_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
     """``(bucket, ratio)``: the log-likelihood ratio of each bucket that the corpus uses."""
     marked = docs.select("doc_id", "text").join(F.broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left")
     counts = settled(
-        _ngrams(marked.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), word_list("text").alias("words")), "trusted")
+        _ngrams(marked.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), word_list("text").alias("words")), buckets, "trusted")
         .select("trusted", F.explode(F.array("word_bucket", "pair_bucket")).alias("bucket"))
         .where("bucket is not null")
         .groupBy("bucket")
         .agg(F.sum("trusted").alias("target"), F.count("*").alias("corpus"))
     )
     target, corpus = counts.agg(F.sum("target"), F.sum("corpus")).first()
-    share = lambda c, total: (F.col(c) + 0.5) / (total + 0.5 * BUCKETS)
+    share = lambda c, total: (F.col(c) + PRIOR) / (total + PRIOR * buckets)
     ratio = F.log(share("target", target) / share("corpus", corpus)) if target else F.lit(0.0)
     return counts.select("bucket", ratio.alias("ratio"))
 
