@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 LABELLED_PAGES = 1000
 WORD = "words"
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|head|svg|iframe|object|select|textarea|button)\b[^>]*>.*?(?:</\1\s*>|$)", re.I | re.S)
+_HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|title|template|noscript|svg|iframe|object|select|textarea|button)\b[^>]*>.*?(?:</\1\s*>|$)", re.I | re.S)
+#: A head may go without an end tag; the first element that cannot lie in it then ends it.
+_HEAD = re.compile(r"<head\b[^>]*>.*?(?:</head\s*>|(?=<(?!(?:meta|link|base)\b)[a-z])|$)", re.I | re.S)
 _TAG = re.compile(r"""<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements that never hold main text, and words of class, id or role that say so of others.
@@ -92,7 +94,7 @@ def learned_scores(labelled: DataFrame) -> dict[str, float]:
 
 def _parts(page: str) -> list[tuple[str, str]]:
     """The page in order: ``(tag, "")`` and ``(WORD, text)``; parts other than main text are one tag ``other``."""
-    page = _HIDDEN.sub(" ", page)
+    page = _HEAD.sub(" ", _HIDDEN.sub(" ", page))
     wrappers = _wrappers(page)
     out: list[tuple[str, str]] = []
     at, skipped, depth, main = 0, "", 0, 0
@@ -156,7 +158,7 @@ def _wrappers(page: str) -> set[int]:
 
 def _is_other(name: str, attributes: str, in_main: bool, wrapper: bool) -> bool:
     if name in _OTHER_TAGS or name == "header" and not in_main:
-        return True
+        return not (wrapper and name == "form")  # some sites put the whole page into a form
     if wrapper or name in ("html", "body", "article", "main") or name in _INLINE and name != "span":
         return False
     return any(w in _OTHER_NAMES for value in _NAMED.findall(attributes) for w in re.split(r"[^a-z]+", value.lower()))

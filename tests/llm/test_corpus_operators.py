@@ -155,6 +155,16 @@ def test_leaks_with_changed_numbers_are_found(spark):
     assert found == {(2, 7): True, (3, 7): False}
 
 
+def test_pages_with_an_open_head_or_within_a_form_keep_their_article(spark):
+    article = "<article><p>First words of a longer text here.</p><p>Second one goes on for a while too.</p></article>"
+    pages = [
+        (1, "u", f"<html><head><title>Of <b> tags</title><meta charset=utf-8><script>'<div>'</script><body><nav>Home</nav>{article}"),
+        (2, "u", f"<body><form action=/><input name=state>{article}<form><p>Your name</p></form></form></body>"),
+    ]
+    found = main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.text for r in found} == {"First words of a longer text here. Second one goes on for a while too."}
+
+
 def test_main_text_of_marked_and_unmarked_pages(spark):
     text = "<h1>A  title</h1><p>First &amp; best <b>wo</b>rds of a longer text here.<p>Second one<br>goes on for a while too."
     page = "<html><head><title>no</title></head><body><nav><a href=x>menu</a></nav>{}<div class='comments'><p>reader talk</p></div><footer>&copy; us</footer>"
