@@ -4,7 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from hydrolake.llm import collocations as phrases
+from hydrolake.llm.bytesops import slices
 from hydrolake.llm.piece_tokens import PieceTable, _content, piece_ids, round_trips
 from tests.conftest import sf_dir
 
@@ -67,11 +71,7 @@ def test_phrases_equal_a_plain_count(spark):
     assert phrases.collocations(docs.limit(0)).isEmpty()
 
 
-def test_words_that_share_a_fingerprint_are_told_apart(spark, monkeypatch):
-    # Within the test process: the words of one slice, all given the same code.
-    from hydrolake.llm.bytesops import slices
-    import numpy as np
-    import pyarrow as pa
+def test_words_that_share_a_fingerprint_are_told_apart():
     s = next(slices(pa.array(["one two one twp", "two"])))
     w = phrases._words(s, np.zeros(2, np.uint64))
     told = phrases._told_apart(w, np.zeros(5, np.int64))
