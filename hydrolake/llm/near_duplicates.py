@@ -12,8 +12,9 @@ One hash function orders all shingles, and a document's sketch is its ``k`` smal
   rare in no sketch and make no list.
 * A list pairs its members with one pivot, never with each other.  The sketch of a pair's union
   estimates its similarity and drops clear misses; the full sets of both texts decide.
-* Members of a list that are then still in different components meet in blocks, where a matrix
-  product counts what their full sets share.  Of the links found a spanning forest leaves the block.
+* Lists whose members are then still in different components are merged where they overlap much.  Their
+  members meet in blocks, where a matrix product counts what their full sets share.  Of the links found a
+  spanning forest leaves the block.
 
 A null or blank text has an empty set, forms its own component and is kept.  Extra columns are ignored.
 """
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from hydrolake.llm.bytesops import LOWER, mix, shingles, slices
 from hydrolake.operators.components import components
-from hydrolake.session import settled
+from hydrolake.session import stored
 
 SKETCH = 64
 BLOCK = 512
@@ -41,13 +42,14 @@ DEVIATIONS = 5  # below the expected overlap of two sketches; a true pair falls
 def linked_documents(docs: DataFrame, width: int = 5, percent: int = 80, k: int = SKETCH) -> DataFrame:
     """Per document: ``doc_id, n_shingles, component_id, kept`` (kept: it names its component)."""
     texts = docs.select("doc_id", "text")
-    sketched = settled(_sketches(texts, width, k))
-    classes = settled(
+    sketched = stored(_sketches(texts, width, k), "sketches")
+    classes = stored(
         sketched.where("n_shingles > 0")
         .groupBy("first", "second", "n_shingles")
-        .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"))
+        .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")),
+        "classes",
     )
-    lists = settled(_inverted_lists(classes, percent, k))
+    lists = stored(_inverted_lists(classes, percent, k), "lists")
     links = _links(texts, classes, lists, width, percent, k)
     reached = classes.join(components(links), "id", "left").select(
         "first", "second", "n_shingles", F.coalesce("component", "id").alias("component_id"), "id", "copies"
@@ -121,15 +123,16 @@ def _links(texts: DataFrame, classes: DataFrame, lists: DataFrame, width: int, p
         .where("a <> b")
         .distinct()
     )
-    links = settled(_verified(_likely(pairs, classes, percent, k), texts, width, percent))
+    links = stored(_verified(_likely(pairs, classes, percent, k), texts, width, percent), "links")
     placed = lists.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = (
         placed.groupBy("value")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("hub"), F.count("*").alias("members"))
         .where("low < high and members > 2")  # a list of two has been decided
-        .select("value", "members")
+        .select("value", "members", "hub")
     )
-    return links.union(settled(_links_in_blocks(settled(placed.join(split, "value")), texts, width, percent)))
+    merged = stored(_merged(stored(placed.join(split, "value"), "open-lists")), "merged-lists")
+    return links.union(stored(_links_in_blocks(merged, texts, width, percent), "links"))
 
 
 def _likely(pairs: DataFrame, classes: DataFrame, percent: int, k: int) -> DataFrame:
@@ -177,6 +180,25 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     )
 
 
+def _merged(lists: DataFrame) -> DataFrame:
+    """Lists that overlap, as one list where that has fewer pairs than they have together.
+
+    Near copies of one text share many values, so nearly the same members stand in many lists.
+    """
+    grouped = lists.join(components(lists.select(F.col("id").alias("a"), F.col("hub").alias("b"))).toDF("id", "cluster"), "id")
+    apart = grouped.groupBy("cluster").agg(F.sum(F.col("members").cast("double")).alias("pairs"))
+    together = grouped.select("cluster", "id").distinct().groupBy("cluster").agg(F.count("*").alias("size"))
+    smaller = together.join(apart, "cluster").where(F.col("size").cast("double") * F.col("size") <= F.col("pairs")).select("cluster", "size")
+    dealt = grouped.join(smaller, "cluster", "left")
+    return dealt.select(
+        F.when(F.col("size").isNotNull(), F.col("cluster")).otherwise(F.col("value")).alias("value"),
+        F.col("size").isNotNull().alias("together"),
+        "id",
+        "component",
+        F.coalesce("size", "members").alias("members"),
+    ).distinct()
+
+
 def _links_in_blocks(lists: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between different components within a list, as few as keep the same documents connected.
 
@@ -201,8 +223,9 @@ def _links_in_blocks(lists: DataFrame, texts: DataFrame, width: int, percent: in
         return pa.table({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])})
 
     needed = lists.select(F.col("id").alias("doc_id")).distinct()
-    sets = settled(
-        texts.join(needed, "doc_id").select(F.col("doc_id").alias("id"), "text").mapInArrow(collect, "id long, hashes binary")
+    sets = stored(
+        texts.join(needed, "doc_id").select(F.col("doc_id").alias("id"), "text").mapInArrow(collect, "id long, hashes binary"),
+        "sets",
     )
     blocks = F.ceil(F.col("members") / BLOCK)
     return (
@@ -210,8 +233,8 @@ def _links_in_blocks(lists: DataFrame, texts: DataFrame, width: int, percent: in
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
         .join(sets, "id")
-        .select("value", "x", "y", "own", "id", "component", "hashes")
-        .groupBy("value", "x", "y")
+        .select("value", "together", "x", "y", "own", "id", "component", "hashes")
+        .groupBy("value", "together", "x", "y")
         .applyInArrow(meet, "a long, b long")
         .distinct()
     )

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from hydrolake.llm import repeated_text
+from hydrolake.llm import near_duplicates, repeated_text
 from hydrolake.llm.decontamination import contaminated
 from hydrolake.llm.dialogues import rotated_dialogues
 from hydrolake.operators.components import components
@@ -50,8 +50,9 @@ def test_components(spark):
     assert dict(components(edges).collect()) == {3: 3, 4: 3, 5: 3, 8: 8, 9: 8}
 
 
-@pytest.mark.parametrize("width, percent", [(3, 85), (5, 80)])
-def test_near_duplicates_equal_all_pairs(spark, width, percent):
+@pytest.mark.parametrize("width, percent, block", [(3, 85, near_duplicates.BLOCK), (5, 80, 2)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, width, percent, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     texts = _documents()
     sets = []
     for t in texts:
@@ -69,6 +70,18 @@ def test_near_duplicates_equal_all_pairs(spark, width, percent):
     }
 
 
+def test_merged_lists_keep_all_pairs_together(spark):
+    """Lists 1 to 9 hold nearly the same members; 20 and 21 share one member only."""
+    members = {v: [i for i in range(8) if i != v % 9] for v in range(1, 10)} | {20: range(20, 26), 21: range(25, 31)}
+    rows = [(v, i, i, len(ids), min(ids)) for v, ids in members.items() for i in ids]
+    found = near_duplicates._merged(spark.createDataFrame(rows, "value long, id long, component long, members long, hub long")).collect()
+    merged = {}
+    for r in found:
+        merged.setdefault((r.value, r.together), set()).add(r.id)
+    assert sorted(map(sorted, merged.values())) == [list(range(8)), list(range(20, 26)), list(range(25, 31))]
+    assert all(r.members == len(merged[r.value, r.together]) for r in found)
+
+
 @pytest.mark.parametrize("group", [repeated_text.GROUP, 2])
 def test_repeats_equal_a_count_of_all_windows(spark, monkeypatch, group):
     monkeypatch.setattr(repeated_text, "GROUP", group)
