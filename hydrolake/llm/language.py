@@ -43,6 +43,8 @@ class Features(NamedTuple):
     grams: np.ndarray  # byte sequences, word after word
     firsts: np.ndarray  # of each word with any, the first in ``grams``
     owners: np.ndarray  # and the word
+    starts: np.ndarray | None = None  # where each word begins and ends in the data
+    ends: np.ndarray | None = None
 
 
 def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
@@ -77,6 +79,43 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
+def language_spans(docs: DataFrame, model: Model) -> DataFrame:
+    """Where each language stands in a text: ``doc_id, start, stop, lang, probability``.
+
+    A row is a longest run of words whose likeliest language is the same.  ``start`` and ``stop`` count characters,
+    ``probability`` is the mean of the words' own.  A text without words, or a null, has no rows.
+    """
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for s in slices(batch.column("text")):
+                found = features(s.data, s.borders)
+                if not len(found.rows):
+                    continue
+                share = marginals(model, emissions(model, found), found.rows)
+                best = share.argmax(axis=1)
+                begins = np.flatnonzero(np.append(True, (np.diff(found.rows) != 0) | (np.diff(best) != 0)))
+                lengths = np.diff(np.append(begins, len(best)))
+                rows = found.rows[begins]
+                characters = np.append(0, np.cumsum((s.data & 0xC0) != 0x80))  # before each byte
+                origin = characters[s.borders[rows]]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id").take(pa.array(s.first + rows)),
+                        pa.array(characters[found.starts[begins]] - origin),
+                        pa.array(characters[found.ends[begins + lengths - 1]] - origin),
+                        pa.array([model.languages[k] for k in best[begins]], pa.string()),
+                        pa.array(np.minimum(np.add.reduceat(share.max(axis=1).astype(float), begins) / lengths, 1)),
+                    ],
+                    ["doc_id", "start", "stop", "lang", "probability"],
+                )
+
+    schema = "doc_id long, start long, stop long, lang string, probability double"
+    if not model.languages:
+        return docs.sparkSession.createDataFrame([], schema)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(label, schema)
+
+
 def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE, seed: int = 11) -> Model:
     """A model from ``labelled (doc_id, text, lang)``, on ``per_language`` texts of each chosen by a hash."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -105,7 +144,8 @@ def features(data: np.ndarray, borders: np.ndarray) -> Features:
     at = np.arange(counts.sum()) + np.repeat(starts[owners] - firsts, counts[owners])
     wide = clean.astype(np.uint32)
     code = (wide[at] | wide[at + 1] << 8 | wide[at + 2] << 16) * np.uint32(2654435761)
-    return Features(w.rows, whole, (code >> 18).astype(np.int64) + 4 * FEATURES, firsts, owners)
+    kept = np.flatnonzero(keep)
+    return Features(w.rows, whole, (code >> 18).astype(np.int64) + 4 * FEATURES, firsts, owners, kept[starts], kept[ends - 1] + 1)
 
 
 def emissions(model: Model, f: Features) -> np.ndarray:
@@ -116,14 +156,30 @@ def emissions(model: Model, f: Features) -> np.ndarray:
 
 
 def marginals(model: Model, scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Each word's probability for each language, given all words of its text.
+    """Each word's probability for each language, given all words of its text."""
+    return _chains(model, scores, rows)[1]
+
+
+def expected_moves(model: Model, ahead: np.ndarray, share: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """How often each language is expected to follow each other one, from forward sums and marginals.
+
+    Given a word's language, that of the word before it depends on the forward sums and the transition only.
+    """
+    first = np.flatnonzero(rows[1:] == rows[:-1])
+    moves = np.exp(model.moves - model.moves.max())
+    weight = share[first + 1] / np.maximum(ahead[first] @ moves, np.float32(1e-30))
+    return (ahead[first].T @ weight) * moves
+
+
+def _chains(model: Model, scores: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The forward sums of each word, scaled to add up to one, and its marginals.
 
     Texts are cut into stretches of ``STEPS`` words.  The product of a stretch's transition matrices carries
     sums across it, so stretches of all texts are worked through side by side.
     """
     n, k = scores.shape
     if not n:
-        return scores
+        return scores, scores
     counts = np.bincount(rows)
     place = np.arange(n) - np.repeat(np.cumsum(counts) - counts, counts)
     parts = -(-counts // STEPS)
@@ -142,10 +198,15 @@ def marginals(model: Model, scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
     grid = grid.reshape(STEPS, total, k)
     moves = np.exp(model.moves - model.moves.max()).astype(np.float32)
     ahead, behind = np.ones((total, k), np.float32), np.ones((total, k), np.float32)
+    opening = np.zeros(total, bool)  # no transition leads to the first word of a text
+    opening[slot[begin]] = True
     if parts.max() > 1:
         across = np.tile(np.eye(k, dtype=np.float32), (total, 1, 1))
         for t, m in enumerate(live):
-            across[:m] = (across[:m].reshape(-1, k) @ moves).reshape(-1, k, k) * grid[t, :m, None, :]
+            moved = (across[:m].reshape(-1, k) @ moves).reshape(-1, k, k)
+            if t == 0:
+                moved[opening] = across[opening]
+            across[:m] = moved * grid[t, :m, None, :]
             if t % 4 == 3:
                 across[:m] /= across[:m].sum(axis=(1, 2), keepdims=True)
         for i in range(1, int(parts.max())):
@@ -156,12 +217,16 @@ def marginals(model: Model, scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
             behind[slot[at]] = _even(np.einsum("nk,njk->nj", behind[slot[at + 1]], across[slot[at + 1]]))
     out = np.ones((STEPS, total, k), np.float32)
     for t, m in enumerate(live):
-        ahead[:m] = _even(ahead[:m] @ moves * grid[t, :m])
+        moved = ahead[:m] @ moves
+        if t == 0:
+            moved[opening] = 1
+        ahead[:m] = _even(moved * grid[t, :m])
         out[t, :m] = ahead[:m]
+    forward = out.reshape(-1, k)[cell]
     for t, m in reversed(list(enumerate(live))):
         out[t, :m] *= behind[:m]
         behind[:m] = _even((behind[:m] * grid[t, :m]) @ moves.T)
-    return _even(out.reshape(-1, k)[cell])
+    return forward, _even(out.reshape(-1, k)[cell])
 
 
 def _even(x: np.ndarray) -> np.ndarray:
@@ -197,20 +262,17 @@ def train(texts: list[str], labels: list[str], seed: int = 11, rounds: int = 4,
             some = np.flatnonzero(many)
             part = Features(rows, f.whole[chosen], grams, (np.cumsum(many) - many)[some], some)
             scores = emissions(model, part)
-            share = marginals(model, scores, rows)
+            ahead, share = _chains(model, scores, rows)
             miss = np.eye(k, dtype=np.float32)[truth[chosen]] - share
             index = np.concatenate([part.whole.ravel(), grams])
             weight = np.concatenate([np.repeat(miss, part.whole.shape[1], axis=0), miss[owner]])
             slope = np.stack([np.bincount(index, x, len(model.weights)) for x in weight.T], axis=1).astype(np.float32)
             squares[0] += slope**2
             model.weights[:] += 0.2 * slope / np.sqrt(squares[0]) - 1e-5 * model.weights
-            # Expected moves: neighbours' joint probability is the outer product of their own, through the transitions.
             joined = np.flatnonzero(rows[1:] == rows[:-1])
-            both = share[joined][:, :, None] * share[joined + 1][:, None, :] * np.exp(model.moves)
-            both /= both.sum(axis=(1, 2), keepdims=True)
             seen = np.zeros((k, k), np.float32)
             np.add.at(seen, (truth[chosen][joined], truth[chosen][joined + 1]), 1)
-            slope = seen - both.sum(axis=0)
+            slope = seen - expected_moves(model, ahead, share, rows)
             squares[1] += slope**2
             model.moves[:] += 0.2 * slope / np.sqrt(squares[1])
     return model
