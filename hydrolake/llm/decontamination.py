@@ -2,12 +2,15 @@
 
 Words become templates: A-Z lower-cased and stripped of ASCII punctuation, with numbers, names (capitalised
 words inside a sentence) and units after a number replaced by typed placeholders.  Runs of ``WIDTH``
-templates are joined by hash between documents and items.  Matches at one alignment of a document and an
-item belong together; there the words under the placeholders must agree one to one, as they do when a
-question was copied with new values put in.
+templates are joined by hash between documents and items.  Within a window the words under the placeholders must
+agree one to one, as they do when a question was copied with new values put in.  The windows of an item add up over
+neighbouring offsets, so words put in or left out do not hide a copy.
+
+Where placeholders fill more than half of a window, and in items of ``SHORTEST`` to ``WIDTH - 1`` words, the words
+themselves must match.  Still shorter items match nothing, as such phrases occur anywhere.
 
 Documents first pass a bit table of the items' windows, of a fixed size whatever the benchmark holds, so only
-windows that may match are shuffled.  Items of fewer than ``WIDTH`` words match nothing.
+windows that may match are shuffled.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from pyspark.sql import functions as F
 from hydrolake.llm.bytesops import CODES, LOWER, SPACE, mix, running, slices, span_hash, words
 
 WIDTH = 8
+SHORTEST = 5  # words of an item
+DRIFT = 8  # offsets that may lie between the windows of one copy
 LEAST_SHARE = 0.5  # of an item's windows
 TABLE_BITS = 1 << 22
 #: Words that count as numbers, and units of measure after a number.
@@ -49,32 +54,35 @@ def _codes_of(vocabulary: list[str]) -> np.ndarray:
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """``(doc_id, item_id, share, verbatim)``: items of which a document holds at least ``least_share``.
 
-    ``share`` is the part of the item's windows found at the best alignment; ``verbatim`` tells whether
-    the words under all placeholders are the item's own.  Null texts match nothing; repeated items and
+    ``share`` is the part of the item's windows found close together; ``verbatim`` tells whether
+    the words under all their placeholders are the item's own.  Null texts match nothing; repeated items and
     documents count once.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("doc_id"), "text").distinct().mapInArrow(_windows(None), _SCHEMA)
     items = items.select(F.col("doc_id").alias("item_id"), "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"))
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_windows(_bit_table(items)), _SCHEMA)
-    pairs = F.filter(
-        F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc")), lambda p: p["item"] != 0
-    )
-    at = (
-        found.join(items, "window")
-        .withColumn("shift", F.col("place") - F.col("item_place"))
-        .groupBy("doc_id", "item_id", "shift")
-        .agg(F.countDistinct("item_place").alias("found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+    pairs = F.array_distinct(
+        F.filter(F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc")), lambda p: p["item"] != 0)
     )
     one_to_one = (F.size(F.array_distinct("pairs.item")) == F.size("pairs")) & (
         F.size(F.array_distinct("pairs.doc")) == F.size("pairs")
     )
+    # Bands overlap by half, so offsets up to ``DRIFT`` apart share one.
+    band = F.floor((F.col("place") - F.col("item_place")) / DRIFT)
     return (
-        at.where(one_to_one)
+        found.join(items, "window")
+        .withColumn("pairs", pairs)
+        .where(one_to_one)
+        .withColumn("same", F.forall("pairs", lambda p: p["item"] == p["doc"]))
+        .withColumn("band", F.explode(F.array(band, band + 1)))
+        .groupBy("doc_id", "item_id", "band", "item_place")
+        .agg(F.max("same").alias("same"))
+        .groupBy("doc_id", "item_id", "band")
+        .agg(F.count("*").alias("found"), F.min("same").alias("verbatim"))
         .join(sizes, "item_id")
         .withColumn("share", F.col("found") / F.col("windows"))
         .where(F.col("share") >= least_share)
-        .withColumn("verbatim", F.forall("pairs", lambda p: p["item"] == p["doc"]))
         .groupBy("doc_id", "item_id")
         .agg(F.max("share").alias("share"), F.max("verbatim").alias("verbatim"))
     )
@@ -121,30 +129,43 @@ def _templates(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _windows(table: np.ndarray | None):
-    """Windows of templates; with a table, only those whose bit is set."""
+    """The windows of items; with a table, those of documents whose bit is set."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id")
             for s in slices(batch.column("text")):
                 rows, codes, slots = _templates(s.data, s.borders)
-                n = max(0, len(rows) - WIDTH + 1)
-                total, free = np.zeros(n, np.uint64), np.zeros(n, np.int64)
-                for k in range(WIDTH):
-                    total += codes[k : k + n] * np.uint64((2 * k + 3) ** 9)
-                    free += slots[k : k + n] > 0
-                window = (mix(total) >> np.uint64(1)).astype(np.int64)
-                ok = (rows[:n] == rows[WIDTH - 1 :][:n]) & (free <= WIDTH // 2)  # half the words at least are words
-                if table is not None:
-                    bit = window % TABLE_BITS
-                    ok &= (table[bit >> 5] >> (bit & 31).astype(np.uint32)) & np.uint32(1) > 0
-                at = np.flatnonzero(ok)
-                begin = np.searchsorted(rows, np.arange(len(s.borders) - 1))
-                held = slots[at[:, None] + np.arange(WIDTH)].astype(np.int64).ravel() if len(at) else np.zeros(0, np.int64)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * WIDTH, pa.int32()), pa.array(held))
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(s.first + rows[at])), pa.array(window[at]), pa.array(at - begin[rows[at]]), lists],
-                    ["doc_id", "window", "place", "slots"],
-                )
+                exact = np.where(slots > 0, slots, codes)
+                begin = np.searchsorted(rows, np.arange(len(s.borders)))
+                for width in range(SHORTEST, WIDTH + 1):
+                    window, masked = _hashes(codes, exact, slots, width)
+                    n = len(window)
+                    ok = rows[:n] == rows[width - 1 :][:n]
+                    if table is not None:
+                        bit = window % TABLE_BITS
+                        ok &= (table[bit >> 5] >> (bit & 31).astype(np.uint32)) & np.uint32(1) > 0
+                    elif width < WIDTH:  # only an item of just so many words
+                        ok &= np.diff(begin)[rows[:n]] == width
+                    at = np.flatnonzero(ok)
+                    held = np.where(masked[at, None], slots[at[:, None] + np.arange(width)], np.uint64(0)).astype(np.int64)
+                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * width, pa.int32()), pa.array(held.ravel()))
+                    yield pa.RecordBatch.from_arrays(
+                        [ids.take(pa.array(s.first + rows[at])), pa.array(window[at]), pa.array(at - begin[rows[at]]), lists],
+                        ["doc_id", "window", "place", "slots"],
+                    )
 
     return find
+
+
+def _hashes(codes: np.ndarray, exact: np.ndarray, slots: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each run of ``width`` words, and whether it is one of templates rather than of the words themselves."""
+    n = max(0, len(codes) - width + 1)
+    free = np.zeros(n, np.int64)
+    for k in range(width if width == WIDTH else 0):
+        free += slots[k : k + n] > 0
+    masked = (free <= WIDTH // 2) & (width == WIDTH)
+    total = np.where(masked, np.uint64(0), np.uint64(width))
+    for k in range(width):
+        total += np.where(masked, codes[k : k + n], exact[k : k + n]) * np.uint64((2 * k + 3) ** 9)
+    return (mix(total) >> np.uint64(1)).astype(np.int64), masked

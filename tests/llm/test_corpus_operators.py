@@ -1,13 +1,15 @@
 """Corpus operators against plain-Python versions, on small rows made up for these tests."""
 
+import itertools
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
-from hydrolake.llm import near_duplicates, repeated_text
+from hydrolake.llm import language, near_duplicates, repeated_text
 from hydrolake.llm.decontamination import contaminated
 from hydrolake.llm.dialogues import rotated_dialogues
 from hydrolake.operators.components import components
@@ -168,6 +170,26 @@ def test_leaks_with_changed_numbers_are_found(spark):
     assert found == {(2, 7): True, (3, 7): False}
 
 
+def test_leaks_with_words_put_in_and_short_items_are_found(spark):
+    item = (
+        "every morning Tom walks 3 km to the old mill where he buys fresh bread for his aunt and then "
+        "returns by the river path with 2 loaves so how long is his whole way when he gets back home"
+    )
+    words = item.split()
+    texts = [
+        f"Well. {' '.join(words[:17] + ['really'] + words[17:])} ok",
+        item.replace("Tom", "Mary Ann").replace("3 km", "5 km"),
+        " ".join(words[:12]),
+        "he asked: name the longest river of Africa, and left",
+        "name the longest river in Africa",
+        "first 1 2 3 4 5 6 7 8 9 10 11 12 last",
+        "first 2 2 3 4 5 6 7 8 9 11 11 12 last",
+    ]
+    items = [(1, item), (2, "Name the longest river of Africa?"), (3, "1 2 3 4 5 6 7 8 9 10 11 12"), (4, "he left")]
+    found = contaminated(_frame(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.verbatim for r in found} == {(0, 1): True, (1, 1): False, (3, 2): True, (5, 3): True}
+
+
 def test_pages_with_an_open_head_or_within_a_form_keep_their_article(spark):
     article = "<article><p>First words of a longer text here.</p><p>Second one goes on for a while too.</p></article>"
     pages = [
@@ -224,9 +246,39 @@ def test_languages_of_mixed_and_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
-def test_section_tokens_add_up():
-    import numpy as np
+def test_chains_equal_an_enumeration_of_all_labels():
+    rng = np.random.default_rng(2)
+    k, lengths = 3, [4, 1, 5]
+    model = language.Model(list("abc"), np.zeros((1, k)), rng.normal(size=(k, k)).astype(np.float32))
+    rows, scores = np.repeat([0, 1, 3], lengths), rng.normal(size=(sum(lengths), k)).astype(np.float32)
+    share, moves = np.zeros((len(rows), k)), np.zeros((k, k))
+    for row in np.unique(rows):
+        at = np.flatnonzero(rows == row)
+        paths = list(itertools.product(range(k), repeat=len(at)))
+        weight = np.exp([scores[at, p].sum() + sum(model.moves[a, b] for a, b in zip(p, p[1:])) for p in paths])
+        for path, w in zip(paths, weight / weight.sum()):
+            share[at, path] += w
+            for a, b in zip(path, path[1:]):
+                moves[a, b] += w
+    for steps in (language.STEPS, 2):  # the second cuts texts into several stretches
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(language, "STEPS", steps)
+            ahead, found = language._chains(model, scores, rows)
+        assert np.allclose(found, share, atol=1e-5)
+        assert np.allclose(language.expected_moves(model, ahead, found, rows), moves, atol=1e-4)
+
+
+def test_spans_tell_where_each_language_stands(spark):
+    one, two = "the cat and this dog with that thing", "der hünd und diese katze mit jenem ding"
+    model = train([one, two] * 20, ["en", "de"] * 20, rounds=10)
+    texts = [f"«{two}», {one}!", None, "", "12 3", one]
+    found = sorted(language.language_spans(_frame(spark, texts), model).collect())
+    assert [(r.doc_id, r.lang) for r in found] == [(0, "de"), (0, "en"), (4, "en")]
+    assert [texts[r.doc_id][r.start : r.stop].strip("«», ") for r in found] == [two, one, one]
+    assert all(0.5 < r.probability <= 1 for r in found)
+
 
+def test_section_tokens_add_up():
     from hydrolake.llm.token_counts import tokens_by_section
 
     # Tokens end at 3, 6, 10; the second crosses the border at 5 and lies mostly before it.
