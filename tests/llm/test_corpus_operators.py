@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hydrolake.llm import language, near_duplicates, repeated_text
@@ -126,6 +127,17 @@ def test_short_words_do_not_hide_a_repeated_passage(spark):
     assert sorted(r.text for r in corpus_pipeline.cut_passages(spark, docs, "").collect()) == ["first end", "second stop"]
 
 
+def test_stages_keep_columns_named_like_their_own(spark):
+    passage = " ".join(f"w{i}" for i in range(55))
+    rows = [(1, f"first {passage} end", "r", "v", 7, 0), (2, f"second {passage}", None, "v", 8, 0), (3, None, "r", None, 9, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, rest string, valid string, copies long, n_chars long")
+    cut = corpus_pipeline.cut_passages(spark, docs, "")
+    assert cut.columns == docs.columns
+    assert sorted(map(tuple, cut.collect())) == [(1, "first end", "r", "v", 7, 9), (2, "second ", None, "v", 8, 7), (3, None, "r", None, 9, 5)]
+    mixed = corpus_pipeline.mix(spark, docs.withColumn("source", F.lit("a")), "")
+    assert mixed.columns.count("copies") == 1 and {r.copies for r in mixed.collect()} == {1}
+
+
 def test_quality_measures_and_verdicts(spark):
     rng = random.Random(1)
     common = "the quick fox ran over some hill near town today and then slept until noon".split()
