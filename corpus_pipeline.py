@@ -31,12 +31,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def cut_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the passages of 50 words or more that repeat; one of which nothing is left goes."""
-    cut = cut_repeats(docs, length=50, by_word=True).where("n_removed > 0").select("doc_id", F.try_validate_utf8(F.col("rest").cast("string")).alias("valid"), "rest")
-    text = F.when(F.col("rest").isNull(), F.col("text")).otherwise(F.coalesce("valid", F.make_valid_utf8(F.col("rest").cast("string"))))
-    joined = docs.join(cut, "doc_id", "left").withColumn("text", text)
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
-    return joined.where("rest is null or text <> ''").select(docs.columns)
+    cut = cut_repeats(docs, length=50, by_word=True).where("n_removed > 0").select("doc_id", "rest")
+    joined = docs.alias("d").join(cut.alias("cut"), F.col("d.doc_id") == F.col("cut.doc_id"), "left")
+    rest = F.col("cut.rest").cast("string")
+    whole = F.col("cut.rest").isNull()
+    text = F.when(whole, F.col("d.text")).otherwise(F.coalesce(F.try_validate_utf8(rest), F.make_valid_utf8(rest)))
+    changed = {"text": text, "n_chars": F.when(whole, F.col("d.n_chars")).otherwise(F.length(text).cast("long")) if "n_chars" in docs.columns else None}
+    columns = [changed.get(name, F.col(f"d.`{name}`")).alias(name) for name in docs.columns]
+    return joined.where(whole | (text != "")).select(columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -45,9 +47,12 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that the mix takes, with the number of times it takes each (``copies``)."""
+    """The documents that the mix takes, with the number of times it takes each.
+
+    That is the column ``copies``, in place of any that the documents have under this name.
+    """
     taken = mix_sources(docs).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    return docs.join(taken, "doc_id")
+    return docs.drop("copies").join(taken, "doc_id")
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
