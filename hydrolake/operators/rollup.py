@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hydrolake import schemas as S
 from hydrolake.functions import hour_floor, quality_mask
 from hydrolake.operators.joins import attach_quality
 
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("station_id", T.LongType()), T.StructField("report_hour", T.TimestampNTZType()),
+    T.StructField("rainfall_1h_mm", S.RAIN_HOURLY), T.StructField("reading_count", T.LongType()),
+    T.StructField("usable_count", T.LongType()),
+])
+
 
 def hourly_rainfall(rain: DataFrame, quality_flag: DataFrame, rain_type=S.RAIN_HOURLY) -> DataFrame:
     """Roll rain up to one row per station and hour.
@@ -37,3 +44,10 @@ def hourly_rainfall(rain: DataFrame, quality_flag: DataFrame, rain_type=S.RAIN_H
             F.count(usable_mm).alias("usable_count"),
         )
     )
+
+
+def summed_hours(partials: DataFrame, rain_type=S.RAIN_HOURLY) -> DataFrame:
+    """Hourly rain of all readings from that of parts of them: sums and counts add up per station-hour."""
+    return partials.groupBy("station_id", "report_hour").agg(
+        F.sum("rainfall_1h_mm").cast(rain_type).alias("rainfall_1h_mm"),
+        F.sum("reading_count").alias("reading_count"), F.sum("usable_count").alias("usable_count"))

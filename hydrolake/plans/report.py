@@ -37,8 +37,9 @@ def report_levels(ds: Dataset, interval_rules: bool) -> DataFrame:
     return rule_join(levels, ds.station_rule, interval=interval_rules)
 
 
-def _situation_report(ds: Dataset, interval_rules: bool, rain_type, strict: bool = False) -> DataFrame:
-    rain = hourly_rainfall(ds.rainfall, ds.quality_flag, rain_type)
+def _situation_report(ds: Dataset, interval_rules: bool, rain_type, strict: bool = False, rain: DataFrame | None = None) -> DataFrame:
+    if rain is None:
+        rain = hourly_rainfall(ds.rainfall, ds.quality_flag, rain_type)
     rows = align_hourly(report_levels(ds, interval_rules), rain)
     level, bed, bank = "water_level_m_msl", "riverbed_level_m_msl", "bank_level_m_msl"
     return rows.select(
@@ -57,9 +58,9 @@ def _situation_report(ds: Dataset, interval_rules: bool, rain_type, strict: bool
     )
 
 
-def hourly_situation_audit_keyed(ds: Dataset) -> DataFrame:
-    """The audit report with the level's ``station_id`` appended, for stores keyed by station."""
-    return _situation_report(ds, interval_rules=True, rain_type=S.RAIN_HOURLY_AUDIT).select(
+def hourly_situation_audit_keyed(ds: Dataset, rain: DataFrame) -> DataFrame:
+    """The audit report with the level's ``station_id`` appended, for stores keyed by station; ``rain`` is rolled up already."""
+    return _situation_report(ds, interval_rules=True, rain_type=S.RAIN_HOURLY_AUDIT, rain=rain).select(
         *S.AUDIT_COLUMNS, "station_id")
 
 

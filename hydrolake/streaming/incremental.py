@@ -1,11 +1,12 @@
 """Incremental maintenance of the audit report as fact rows arrive.
 
-Delivered fact rows and recomputed report rows are appended in batches to plain
-date-partitioned tables.  After each batch, only the station-hours it touches
-are recomputed, from everything delivered so far, and of each station-hour the
-rows of its latest batch count.  Because the recomputation reads the delivered
-rows rather than adding deltas, applying a batch twice, or again after a stop,
-gives the same report.
+Delivered levels, the hourly rain of each batch and recomputed report rows are
+appended in batches to plain date-partitioned tables.  After each batch, only
+the station-hours it touches are recomputed, from everything delivered so far,
+and of each station-hour the rows of its latest batch count.  Rain is kept as
+hourly sums and counts, which add up over batches, so no reading is stored or
+read again.  A batch written twice replaces its own part, so applying it again,
+after a stop for example, gives the same report.
 """
 
 from __future__ import annotations
@@ -15,9 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hydrolake import schemas as S
-from hydrolake.functions import hour_floor
+from hydrolake.operators.rollup import HOURLY_SCHEMA, hourly_rainfall, summed_hours
 from hydrolake.plans import report
-from hydrolake.session import settled
 from hydrolake.sources.storage import distinct_dates
 from hydrolake.sources.batches import BATCH_COL, DATE_COL, read_batches, write_batch
 from hydrolake.sources.tables import Dataset
@@ -44,25 +44,28 @@ class ReportMaintainer:
         self.dims = dims
 
     def deliver(self, rows: DataFrame, spec: S.TableSpec, batch: int) -> None:
-        """Append a batch of fact rows to those delivered."""
-        write_batch(rows.select(*spec.columns), f"{self.root}/{spec.name}", batch)
+        """Append a batch of fact rows to those delivered; rain as its hourly sums and counts."""
+        known = rows.select(*spec.columns).where("station_id is not null and observed_at is not null")
+        if spec is S.RAINFALL:
+            write_batch(hourly_rainfall(known, self.dims.quality_flag), self._path(spec), batch, time_col="report_hour")
+        else:
+            write_batch(known, self._path(spec), batch)
+
+    def _path(self, spec: S.TableSpec) -> str:
+        return f"{self.root}/{spec.name}"
 
     def apply(self, levels: DataFrame, rain: DataFrame, batch: int) -> None:
         """Deliver one batch of levels and rain and report the station-hours it touches anew."""
-        levels = levels.where(F.col("station_id").isNotNull() & F.col("observed_at").isNotNull())
-        rain = rain.where(F.col("station_id").isNotNull() & F.col("observed_at").isNotNull())
         self.deliver(levels, S.WATER_LEVEL, batch)
         self.deliver(rain, S.RAINFALL, batch)
-        touched = (levels.select("station_id", F.col("observed_at").alias("report_hour"))
-                   .unionByName(rain.select("station_id", hour_floor("observed_at").alias("report_hour")))
-                   .distinct())
-        touched = settled(touched)
-        dates = distinct_dates(touched.select(F.to_date("report_hour").alias(DATE_COL)))
-        so_far = lambda spec: read_batches(self.spark, f"{self.root}/{spec.name}", spec.schema, dates).select(*spec.columns)
-        lv = so_far(S.WATER_LEVEL).join(touched.withColumnRenamed("report_hour", "observed_at"), ["station_id", "observed_at"], "left_semi")
-        rn = (so_far(S.RAINFALL).withColumn("_h", hour_floor("observed_at"))
-              .join(touched.withColumnRenamed("report_hour", "_h"), ["station_id", "_h"], "left_semi").drop("_h"))
-        fresh = report.hourly_situation_audit_keyed(self.dims.with_tables(rainfall=rn, water_level=lv))
+        stored = lambda spec, schema, dates=None: read_batches(self.spark, self._path(spec), schema, dates)
+        new = F.col(BATCH_COL) == batch
+        touched = (stored(S.WATER_LEVEL, S.WATER_LEVEL.schema).where(new).select("station_id", "observed_at")
+                   .union(stored(S.RAINFALL, HOURLY_SCHEMA).where(new).select("station_id", "report_hour")))
+        dates = distinct_dates(touched.select(F.to_date("observed_at").alias(DATE_COL)))
+        lv = stored(S.WATER_LEVEL, S.WATER_LEVEL.schema, dates).join(touched.distinct(), ["station_id", "observed_at"], "left_semi")
+        hours = summed_hours(stored(S.RAINFALL, HOURLY_SCHEMA, dates), S.RAIN_HOURLY_AUDIT)
+        fresh = report.hourly_situation_audit_keyed(self.dims.with_tables(water_level=lv), hours)
         write_batch(fresh, f"{self.root}/report", batch, time_col="report_hour")
 
     def current(self) -> DataFrame:

@@ -15,26 +15,29 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hydrolake import schemas as S
 from hydrolake.functions import seconds_between
-from hydrolake.operators.rollup import hourly_rainfall
+from hydrolake.operators.rollup import HOURLY_SCHEMA, hourly_rainfall, summed_hours
 from hydrolake.sources.storage import add_readings, arrival_batch, arrival_cutoffs, current_readings
 from hydrolake.sources.tables import Dataset, read_if_present
 from hydrolake.streaming.incremental import ReportMaintainer
 
 LATENESS_S = 86400
-FILES_PER_BATCH = 1
+# Landed files are often small, so a batch takes as many as make up this size; every batch costs some seconds of its own.
+BATCH_BYTES = 1 << 30
 
 
-def read_stream(spark: SparkSession, source: str, spec: S.TableSpec, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, spec: S.TableSpec, files_per_batch: int | None = None) -> DataFrame:
     """A file stream of one fact under its declared schema (``source`` may be a folder or a glob).
 
+    A micro-batch takes ``BATCH_BYTES`` of files, or ``files_per_batch`` files where that is given.
+
     Only the declared columns are kept, so partition folders in the landing
     area (``day=.../``) do not add columns.
     """
-    stream = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    stream = spark.readStream.schema(spec.schema).option(*limit).parquet(source)
     return stream.select(*spec.columns)
 
 
@@ -53,16 +56,10 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 # --- hourly rain ---
 
-_PARTIAL_SCHEMA = T.StructType([
-    T.StructField("station_id", T.LongType()), T.StructField("report_hour", T.TimestampNTZType()),
-    T.StructField("rainfall_1h_mm", S.RAIN_HOURLY), T.StructField("reading_count", T.LongType()),
-    T.StructField("usable_count", T.LongType()), T.StructField("batch_id", T.LongType()),
-])
-
 
 def stream_hourly_rainfall(spark: SparkSession, source: str, quality_flag: DataFrame, sink: str,
                            checkpoint: str, bound_s: int = LATENESS_S,
-                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Maintain hourly usable rain from a rain stream; returns the result after the stream.
 
     Each micro-batch is rolled up to per-hour partial sums and counts and
@@ -78,22 +75,14 @@ def stream_hourly_rainfall(spark: SparkSession, source: str, quality_flag: DataF
          .partitionBy("batch_id").parquet(f"{sink}/partials"))
 
     _run(within_lateness(read_stream(spark, source, S.RAINFALL, files_per_batch), bound_s), handle, checkpoint)
-    return hourly_from_partials(spark, f"{sink}/partials")
-
-
-def hourly_from_partials(spark: SparkSession, path: str) -> DataFrame:
-    partials = read_if_present(spark, path, _PARTIAL_SCHEMA)
-    return (partials.groupBy("station_id", "report_hour")
-            .agg(F.sum("rainfall_1h_mm").cast(S.RAIN_HOURLY).alias("rainfall_1h_mm"),
-                 F.sum("reading_count").cast("long").alias("reading_count"),
-                 F.sum("usable_count").cast("long").alias("usable_count")))
+    return summed_hours(read_if_present(spark, f"{sink}/partials", HOURLY_SCHEMA))
 
 
 # --- deduplication ---
 
 
 def stream_reading_dedup(spark: SparkSession, source: str, store_root: str, checkpoint: str,
-                         bound_s: int = LATENESS_S, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+                         bound_s: int = LATENESS_S, files_per_batch: int | None = None) -> DataFrame:
     """Keep the first arrival per (station, slot) of a rain stream.
 
     Each micro-batch appends its own first arrivals, and the earliest of all
@@ -136,7 +125,7 @@ def _split(union: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def stream_hourly_situation(spark: SparkSession, rain_source: str, level_source: str, dims: Dataset,
-                            root: str, bound_s: int = LATENESS_S, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+                            root: str, bound_s: int = LATENESS_S, files_per_batch: int | None = None) -> DataFrame:
     """Maintain the audit report from both facts read as streams, with fixed dimensions.
 
     Both streams are unioned into one query so that one ``foreachBatch``

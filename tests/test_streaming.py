@@ -1,6 +1,7 @@
 """Streaming jobs over a rain and level stream landed as several files: batch sizes,
 file order and restarts from saved progress do not change the final result."""
 
+import os
 import tempfile
 
 import pytest
@@ -118,3 +119,23 @@ def test_dedup_stream_resumes_with_new_files(spark, ds):
     expected = latest_version(sj.within_lateness(ds.rainfall), ["station_id", "observed_at"], "rainfall_id",
                               earliest=True)
     assert same(got, expected)
+
+
+def batches_run(checkpoint: str) -> int:
+    return len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()])
+
+
+def test_situation_takes_small_files_together(spark, ds, landed):
+    work = fresh()
+    got = sj.stream_hourly_situation(spark, f"{landed}/rain", f"{landed}/levels", ds, work)
+    assert batches_run(f"{work}/checkpoint") == 1
+    work = fresh()
+    by_file = sj.stream_hourly_situation(spark, f"{landed}/rain", f"{landed}/levels", ds, work, files_per_batch=1)
+    assert batches_run(f"{work}/checkpoint") == 6
+    assert same(got, by_file)
+
+
+def test_refresh_keeps_rain_by_the_hour(spark, ds):
+    root = fresh()
+    sj.refresh_report(spark, ds, root, batches=1)
+    assert spark.read.parquet(f"{root}/rainfall_15min").count() == rollup.hourly_rainfall(ds.rainfall, ds.quality_flag).count()
