@@ -135,6 +135,15 @@ def test_situation_takes_small_files_together(spark, ds, landed):
     assert same(got, by_file)
 
 
+def test_dedup_takes_small_files_together(spark, landed):
+    work = fresh()
+    got = sj.stream_reading_dedup(spark, f"{landed}/rain", f"{work}/store", f"{work}/ckpt")
+    assert batches_run(f"{work}/ckpt") == 1
+    by_file = sj.stream_reading_dedup(spark, f"{landed}/rain", f"{work}/store1", f"{work}/ckpt1", files_per_batch=1)
+    assert batches_run(f"{work}/ckpt1") == 6
+    assert same(got, by_file)
+
+
 def test_refresh_keeps_rain_by_the_hour(spark, ds):
     root = fresh()
     sj.refresh_report(spark, ds, root, batches=1)
