@@ -144,6 +144,15 @@ def test_dedup_takes_small_files_together(spark, landed):
     assert same(got, by_file)
 
 
+def test_hourly_rainfall_takes_small_files_together(spark, ds, landed):
+    work = fresh()
+    got = sj.stream_hourly_rainfall(spark, f"{landed}/rain", ds.quality_flag, f"{work}/sink", f"{work}/ckpt")
+    assert batches_run(f"{work}/ckpt") == 1
+    by_file = sj.stream_hourly_rainfall(spark, f"{landed}/rain", ds.quality_flag, f"{work}/sink1", f"{work}/ckpt1", files_per_batch=1)
+    assert batches_run(f"{work}/ckpt1") == 6
+    assert same(got, by_file)
+
+
 def test_refresh_keeps_rain_by_the_hour(spark, ds):
     root = fresh()
     sj.refresh_report(spark, ds, root, batches=1)
