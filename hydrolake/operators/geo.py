@@ -37,26 +37,8 @@ def distance_km(lat_a: Column | str, lon_a: Column | str, lat_b: Column | str, l
     return 2 * EARTH_KM * F.asin(F.least(F.sqrt(h), F.lit(1.0)))
 
 
-def cube(side: Column | float) -> Column:
-    """The cube that a point ``x, y, z`` lies in."""
-    return F.struct(*[F.floor(F.col(c) / side).alias(c) for c in POINT])
-
-
 def cubes_around(middle: Column) -> Column:
     """The cube itself and its 26 neighbours."""
     steps = F.array(*[F.lit(s).cast("long") for s in (-1, 0, 1)])
     return F.flatten(F.transform(steps, lambda i: F.flatten(F.transform(steps, lambda j: F.transform(
         steps, lambda k: F.struct((middle.x + i).alias("x"), (middle.y + j).alias("y"), (middle.z + k).alias("z")))))))
-
-
-def pairs_within(points: DataFrame, reach_km: float) -> DataFrame:
-    """``(a, b)`` with ``a < b``: stations at most ``reach_km`` apart.
-
-    Each station meets those of its own and the neighbouring cubes only, so the work follows the number of
-    stations within reach of each other.
-    """
-    side = lambda name: points.select(F.col("station_id").alias(name), F.col("lat").alias(f"lat_{name}"),
-                                      F.col("lon").alias(f"lon_{name}"), cube(reach_km).alias("cube"))
-    return (side("a").withColumn("cube", F.explode(cubes_around(F.col("cube")))).join(side("b"), "cube")
-            .where((F.col("a") < F.col("b")) & (distance_km("lat_a", "lon_a", "lat_b", "lon_b") <= reach_km))
-            .select("a", "b"))

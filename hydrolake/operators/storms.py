@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrolake import schemas as S
 from hydrolake.functions import hour_floor
 from hydrolake.operators.components import components
-from hydrolake.operators.geo import POINT, distance_km, located, pairs_within
+from hydrolake.operators.geo import POINT, distance_km, located
 from hydrolake.operators.timeseries import MICROS_PER_HOUR, epoch_micros
 from hydrolake.session import stored
 
@@ -48,6 +50,8 @@ def gauge_hours(rain: DataFrame, station: DataFrame, quality_flag: DataFrame) ->
 _TILE_KM = 0.577 * STORM_REACH_KM
 _AXIS_BITS = 10  # the globe is under 2**10 tiles wide
 _HOUR = 1 << 3 * _AXIS_BITS
+# Tiles more than two apart along an axis lie out of reach of each other.
+_AROUND = [(x << 2 * _AXIS_BITS) + (y << _AXIS_BITS) + z for x, y, z in product(range(-2, 3), repeat=3)]
 
 
 def _tile() -> Column:
@@ -61,25 +65,24 @@ def storm_events(hours: DataFrame, station: DataFrame, heavy_mm: float = HEAVY_M
 
     Heavy hours are linked when at most one hour and ``STORM_REACH_KM`` apart; whatever links reach is one storm.
     All gauges of a tile are within reach of each other, so a tile's heavy gauges in one hour are a single node
-    from the start, and only pairs of gauges in different tiles are looked at one by one.
+    from the start.  Gauges of different tiles are compared only where both have heavy rain in adjoining hours, so
+    a denser network does not mean a table of all its neighbours.
     """
     places = located(station).withColumn("tile", _tile())
     number = F.floor(epoch_micros("report_hour") / MICROS_PER_HOUR)
     heavy = stored(
-        hours.where(F.col("rain_mm") >= heavy_mm).join(places.select("station_id", "tile"), "station_id")
-        .select("station_id", "report_hour", "rain_mm", number.alias("hour"),
-                (number * _HOUR + F.col("tile")).alias("node")), "heavy-hours")
+        hours.where(F.col("rain_mm") >= heavy_mm).join(places.select("station_id", "lat", "lon", "tile"), "station_id")
+        .select("station_id", "report_hour", "rain_mm", "lat", "lon", "tile", (number * _HOUR + F.col("tile")).alias("node")), "heavy-hours")
     nodes = heavy.select("node").distinct()
     onward = nodes.select(F.col("node").alias("a"), (F.col("node") + _HOUR).alias("node")).join(nodes, "node").select("a", F.col("node").alias("b"))
-    tiles = places.select("station_id", "tile")
-    near = (pairs_within(places, STORM_REACH_KM)
-            .join(tiles.toDF("a", "tile_a"), "a").join(tiles.toDF("b", "tile_b"), "b").where("tile_a <> tile_b"))
-    steps = F.array(*[F.lit(s).cast("long") for s in (-1, 0, 1)])
-    across = (heavy.select(F.col("station_id").alias("a"), F.col("node").alias("node_a"), "hour")
-              .join(near.select("a", "b"), "a")
-              .select("node_a", "b", F.explode(F.transform(steps, lambda s: F.col("hour") + s)).alias("hour"))
-              .join(heavy.select(F.col("station_id").alias("b"), "hour", F.col("node").alias("node_b")), ["b", "hour"])
-              .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+    tiles = places.select("tile").distinct()
+    beside = (tiles.select("tile", F.explode(F.array(*[F.lit(d).cast("long") for d in _AROUND if d > 0])).alias("way"))
+              .join(tiles.select(F.col("tile").alias("other")), F.col("tile") + F.col("way") == F.col("other")).select("tile", "way"))
+    steps = F.array(*[F.lit(s * _HOUR).cast("long") for s in (-1, 0, 1)])
+    across = (heavy.select("tile", F.col("node").alias("a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a")).join(beside, "tile")
+              .select("a", "lat_a", "lon_a", F.explode(F.transform(steps, lambda s: F.col("a") + F.col("way") + s)).alias("b"))
+              .join(heavy.select(F.col("node").alias("b"), "lat", "lon"), "b")
+              .where(distance_km("lat_a", "lon_a", "lat", "lon") <= STORM_REACH_KM).select("a", "b").distinct())
     storm = components(onward.union(across)).select(F.col("id").alias("node"), "component")
     first = F.min(F.struct("report_hour", "station_id"))
     per_station = (heavy.join(storm, "node", "left").withColumn("storm", F.coalesce("component", "node"))

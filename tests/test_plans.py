@@ -2,9 +2,12 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from hydrolake.operators import storms
+from hydrolake.operators.components import components
 from hydrolake.plans import jobs
 from tests.conftest import sf_dir
 
@@ -42,3 +45,11 @@ def test_scans_read_only_needed_columns(spark):
     text = plan(jobs.hourly_rainfall(spark, sf_dir("sf0.01")))
     scan = [line for line in text.splitlines() if "rainfall_15min.parquet" in line][0]
     assert "received_at" not in scan.split("ReadSchema:")[1] and "rainfall_id" not in scan.split("ReadSchema:")[1]
+
+
+def test_storms_compare_only_gauges_with_heavy_rain(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(storms, "components", lambda edges: seen.append(plan(edges)) or components(edges))
+    jobs.storm_events(spark, sf_dir("sf0.001"))
+    compared = [line for line in seen[0].splitlines() if "ASIN(" in line and "Join [" in line]
+    assert compared and all(re.search(r"Join \[b#\d+L\], \[b#\d+L\]", line) for line in compared), compared
