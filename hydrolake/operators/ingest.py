@@ -2,11 +2,9 @@
 
 A landed reading is valid when the declared constraints hold; repeats of an
 id are one reading; among valid readings of one (station, time) the latest
-arrival is kept.  Everything else goes to quarantine with its reason.  The
-choice of the kept version is an aggregate with a map-side partial step,
-so a station or slot with very many re-sends is reduced inside each task
-before the shuffle, and the superseded versions are found by an anti join on
-the reading id, whose keys are spread evenly.
+arrival is kept.  Everything else goes to quarantine with its reason.  All
+readings of one (station, time) meet in one sorted group, copies included, so
+each reading is shuffled once and no group is held in memory.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrolake import schemas as S
@@ -54,15 +52,16 @@ def labelled_readings(raw: DataFrame, station: DataFrame, quality_flag: DataFram
     Kept is the latest arrival per (station, time) among the valid readings; the others are ``superseded``.
     """
     id_col = spec.primary_key[0]
-    # Rows with equal ids are copies, so a distinct over all columns (a hash
-    # aggregate) collapses repeats without sort-based first() aggregates.
-    readings = raw.select(*spec.columns).distinct()
     extra = [("negative_rain", F.col("rainfall_mm") < 0)] if spec is S.RAINFALL else []
-    flagged = _flag_references(readings, station, quality_flag).select(*spec.columns, fact_reason(spec, extra).alias("reason"))
-    kept = latest_version(flagged.where("reason is null").select(*spec.columns), ["station_id", "observed_at"], id_col)
-    known = flagged.join(kept.select(id_col, F.lit(True).alias("_kept")), id_col, "left")
-    superseded = F.when(F.col("_kept").isNull(), F.lit("superseded"))
-    return known.select(*spec.columns, F.coalesce("reason", superseded).alias("reason"))
+    flagged = _flag_references(raw, station, quality_flag).select(*spec.columns, fact_reason(spec, extra).alias("reason"))
+    # Copies of a row come one after the other, and the valid reading that is kept comes first.
+    others = [c for c in spec.columns if c not in ("station_id", "observed_at", "received_at", id_col)]
+    slot = Window.partitionBy("station_id", "observed_at").orderBy(
+        F.col("reason").isNotNull(), F.desc("received_at"), F.desc(id_col), *others)
+    row = F.struct(*spec.columns)
+    ranked = flagged.withColumns({"_copy": row.eqNullSafe(F.lag(row).over(slot)), "_kept": F.first(id_col).over(slot)})
+    superseded = F.when(F.col(id_col) == F.col("_kept"), F.lit(None)).otherwise("superseded")
+    return ranked.where(~F.col("_copy")).select(*spec.columns, F.coalesce("reason", superseded).alias("reason"))
 
 
 def curate_fact(raw: DataFrame, station: DataFrame, quality_flag: DataFrame, spec: S.TableSpec) -> DataFrame:

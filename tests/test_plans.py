@@ -6,9 +6,11 @@ import re
 
 import pytest
 
-from hydrolake.operators import storms
+from hydrolake import schemas as S
+from hydrolake.operators import ingest, storms
 from hydrolake.operators.components import components
 from hydrolake.plans import jobs
+from hydrolake.sources.tables import load_dataset
 from tests.conftest import sf_dir
 
 HEAVY = ["hourly_situation", "hourly_situation_audit", "hourly_rainfall", "join_fanout", "conflicting_readings",
@@ -47,6 +49,15 @@ def test_scans_read_only_needed_columns(spark):
     assert "received_at" not in scan.split("ReadSchema:")[1] and "rainfall_id" not in scan.split("ReadSchema:")[1]
 
 
+@pytest.mark.parametrize("name", ["rainfall_15min", "water_level_hourly"])
+def test_curation_shuffles_each_reading_once(spark, name):
+    ds = load_dataset(spark, sf_dir("sf0.01"))
+    text = plan(ingest.labelled_readings(ds.table(name), ds.station, ds.quality_flag, S.BY_NAME[name]))
+    exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    of_readings = [line for line in exchanges if "observed_at#" in line or "_id#" in line and "station_id#" not in line]
+    assert len(of_readings) == 1, exchanges
+
+
 def test_storms_compare_only_gauges_with_heavy_rain(spark, monkeypatch):
     seen = []
     monkeypatch.setattr(storms, "components", lambda edges: seen.append(plan(edges)) or components(edges))
