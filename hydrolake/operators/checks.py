@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrolake import schemas as S
+from hydrolake.operators.versions import dealt
 from hydrolake.sources.tables import Dataset
 
 
@@ -34,11 +35,12 @@ def repeated_keys(df: DataFrame, keys: list[str], skip_null: bool = False) -> Da
 
 def fact_key_violations(fact: DataFrame, id_col: str, business_key_name: str) -> DataFrame:
     """Repeated primary ids and repeated non-NULL (station_id, observed_at) pairs of a fact."""
-    ids = repeated_keys(fact, [id_col]).select(
+    ids = repeated_keys(dealt(fact, [id_col]), [id_col]).select(
         F.lit(id_col).alias("key_name"), id_col,
         F.lit(None).cast("long").alias("station_id"),
         F.lit(None).cast("timestamp_ntz").alias("observed_at"), "row_count")
-    slots = repeated_keys(fact, ["station_id", "observed_at"], skip_null=True).select(
+    slot = ["station_id", "observed_at"]
+    slots = repeated_keys(dealt(fact, slot), slot, skip_null=True).select(
         F.lit(business_key_name).alias("key_name"), F.lit(None).cast("long").alias(id_col),
         "station_id", "observed_at", "row_count")
     return ids.unionByName(slots)

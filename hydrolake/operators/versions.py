@@ -1,4 +1,4 @@
-"""Choosing one version of a reading among repeats and re-sends."""
+"""Dealing readings by key, and choosing one version of a reading among repeats and re-sends."""
 
 from __future__ import annotations
 
@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def dealt(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` dealt by key to exactly ``spark.sql.shuffle.partitions`` tasks.
+
+    For aggregates over keys that nearly every row has for itself.  Left alone, they hold the keys of a whole file
+    split, and after the shuffle Spark merges partitions by their compressed size, where ids and times take so few
+    bytes that a task gets many millions of keys.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def latest_version(df: DataFrame, keys: list[str], id_col: str, earliest: bool = False) -> DataFrame:
     """One row per key: the latest arrival (or the earliest with ``earliest=True``).
 
