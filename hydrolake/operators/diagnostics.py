@@ -16,6 +16,7 @@ from hydrolake import schemas as S
 from hydrolake.functions import on_hour_grid, on_quarter_hour_grid, seconds_between
 from hydrolake.operators.joins import rule_in_force
 from hydrolake.operators.rollup import hourly_rainfall
+from hydrolake.operators.versions import dealt
 from hydrolake.sources.tables import Dataset
 
 # Delay beyond which a reading counts as late, in seconds.
@@ -51,10 +52,10 @@ def conflicting_readings(rain: DataFrame) -> DataFrame:
     (slot, value, code) with a distinct count of ids, then one over the slot,
     finds the conflicts.  ``latest_rainfall_id`` (latest arrival, unknown
     arrivals earliest, ties to the largest id) is then chosen among the rows of
-    conflicting slots only.
+    conflicting slots only.  All of it happens where a slot's readings were dealt to.
     """
-    keyed = rain.where(F.col("station_id").isNotNull() & F.col("observed_at").isNotNull())
     slot = ["station_id", "observed_at"]
+    keyed = dealt(rain.where(F.col("station_id").isNotNull() & F.col("observed_at").isNotNull()), slot)
     pairs = keyed.groupBy(*slot, "rainfall_mm", "quality_code").agg(F.count_distinct("rainfall_id").alias("ids"))
     conflicts = (pairs.groupBy(*slot)
                  .agg(F.count(F.lit(1)).alias("pairs"), F.sum("ids").cast("long").alias("versions"),

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from hydrolake import schemas as S
-from hydrolake.operators import checks
+from hydrolake.operators import checks, diagnostics
 
 START = dt.datetime(2025, 10, 6)
 
@@ -28,3 +28,18 @@ def test_repeated_keys_are_counted_by_all_tasks(spark):
     assert found.groupBy("key_name").agg(F.count("*"), F.sum("row_count")).orderBy("key_name").collect() == [("rainfall_id", 64, 128), ("station_slot", 64, 128)]
     assert _tasks(found.where("key_name = 'rainfall_id'")) > 1
     assert _tasks(found.where("key_name = 'station_slot'")) > 1
+
+
+def test_conflicts_are_found_by_all_tasks(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        _check_conflicts(spark)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def _check_conflicts(spark):
+    found = diagnostics.conflicting_readings(_rain(spark, [(0, 1.0), (100, 2.0)]))
+    assert found.where("versions = 2 and min_mm = 1 and max_mm = 2 and latest_rainfall_id >= 100").count() == 64
+    assert _tasks(found) > 1
