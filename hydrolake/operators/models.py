@@ -17,6 +17,7 @@ from hydrolake.functions import classify_situation, channel_capacity
 from hydrolake.operators.joins import rule_in_force
 from hydrolake.operators.rollup import hourly_rainfall
 from hydrolake.operators.timeseries import rolling_rainfall_accumulation, usable_latest_levels
+from hydrolake.operators.versions import dealt
 
 MIN_RATING_PAIRS = 24
 PROFILE_HOURS = 24
@@ -53,7 +54,7 @@ def rating_pairs(levels: DataFrame, rules: DataFrame, quality_flag: DataFrame) -
 def rating_curve_fit(levels: DataFrame, rules: DataFrame, quality_flag: DataFrame,
                      min_pairs: int = MIN_RATING_PAIRS) -> DataFrame:
     """Per station, ``discharge = a * depth ** b`` fitted by least squares in log-log space."""
-    pairs = rating_pairs(levels, rules, quality_flag).select(
+    pairs = rating_pairs(dealt(levels, ["station_id", "observed_at"]), rules, quality_flag).select(
         "station_id", "depth", F.ln(F.col("depth").cast("double")).alias("x"),
         F.ln(F.col("discharge_cms").cast("double")).alias("y"))
     stats = pairs.groupBy("station_id").agg(

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from hydrolake import schemas as S
-from hydrolake.operators import checks, diagnostics
+from hydrolake.operators import checks, diagnostics, models
 
 START = dt.datetime(2025, 10, 6)
 
@@ -43,3 +43,17 @@ def _check_conflicts(spark):
     found = diagnostics.conflicting_readings(_rain(spark, [(0, 1.0), (100, 2.0)]))
     assert found.where("versions = 2 and min_mm = 1 and max_mm = 2 and latest_rainfall_id >= 100").count() == 64
     assert _tasks(found) > 1
+
+
+def test_rating_pairs_are_matched_by_all_tasks(spark, monkeypatch):
+    dealt = []
+    whole = models.rating_pairs
+    monkeypatch.setattr(models, "rating_pairs", lambda levels, *others: dealt.append(levels) or whole(levels, *others))
+    levels = spark.range(64).coalesce(1).select(
+        F.lit(1).cast("long").alias("station_id"), (F.lit(START).cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("id"))).alias("observed_at"),
+        (F.col("id") + 1).cast(S.LEVEL).alias("water_level_m_msl"), (2 * (F.col("id") + 1)).cast(S.DISCHARGE).alias("discharge_cms"), F.lit("V").alias("quality_code"))
+    rules = spark.createDataFrame([(1, START, None, 0.0)], "station_id long, effective_from timestamp_ntz, effective_to timestamp_ntz, riverbed_level_m_msl double")
+    flags = spark.createDataFrame([("V", True)], "quality_code string, usable_for_report boolean")
+    curve = models.rating_curve_fit(levels, rules, flags).first()
+    assert (curve.pairs, round(curve.coef_a, 6), round(curve.exponent_b, 6)) == (64, 2, 1)
+    assert _tasks(dealt[0]) > 1
