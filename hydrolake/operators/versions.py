@@ -34,10 +34,12 @@ def latest_version(df: DataFrame, keys: list[str], id_col: str, earliest: bool =
     else:
         order = [present.alias("_known"), F.col("received_at").alias("_r"), F.col(id_col).alias("_i")]
         pick = F.max
-    payload = F.struct(*order, *[F.col(c) for c in cols])
+    # Keys, arrival and id are held once: the group and the order have them already.
+    held = {**{k: F.col(k) for k in keys}, "received_at": F.col("_v._r"), id_col: F.col("_v._i")}
+    payload = F.struct(*order, *[F.col(c) for c in cols if c not in held])
     not_null = None
     for k in keys:
         cond = F.col(k).isNotNull()
         not_null = cond if not_null is None else not_null & cond
     return (df.where(not_null).groupBy(*keys).agg(pick(payload).alias("_v"))
-            .select(*[F.col(f"_v.{c}").alias(c) for c in cols]))
+            .select(*[held.get(c, F.col(f"_v.{c}")).alias(c) for c in cols]))

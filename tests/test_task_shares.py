@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from hydrolake import schemas as S
 from hydrolake.operators import checks, diagnostics, models
+from hydrolake.operators.versions import latest_version
 
 START = dt.datetime(2025, 10, 6)
 
@@ -57,3 +58,13 @@ def test_rating_pairs_are_matched_by_all_tasks(spark, monkeypatch):
     curve = models.rating_curve_fit(levels, rules, flags).first()
     assert (curve.pairs, round(curve.coef_a, 6), round(curve.exponent_b, 6)) == (64, 2, 1)
     assert _tasks(dealt[0]) > 1
+
+
+def test_latest_version_shuffles_each_column_once(spark, capsys):
+    latest = latest_version(_rain(spark, [(0, 1.0), (100, 2.0)]), ["station_id", "observed_at"], "rainfall_id")
+    assert latest.columns == list(S.RAINFALL.columns)
+    assert latest.where("rainfall_id >= 100 and rainfall_mm = 2").count() == 64
+    latest.explain()
+    plan = capsys.readouterr().out
+    assert "rainfall_mm, rainfall_mm#" in plan  # in the struct that is shuffled
+    assert not any(f"{c}, {c}#" in plan for c in ("rainfall_id", "station_id", "observed_at", "received_at"))
