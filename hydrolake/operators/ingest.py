@@ -57,9 +57,10 @@ def labelled_readings(raw: DataFrame, station: DataFrame, quality_flag: DataFram
     # Copies of a row come one after the other, and the valid reading that is kept comes first.
     others = [c for c in spec.columns if c not in ("station_id", "observed_at", "received_at", id_col)]
     slot = Window.partitionBy("station_id", "observed_at").orderBy(
-        F.col("reason").isNotNull(), F.desc("received_at"), F.desc(id_col), *others)
-    row = F.struct(*spec.columns)
-    ranked = flagged.withColumns({"_copy": row.eqNullSafe(F.lag(row).over(slot)), "_kept": F.first(id_col).over(slot)})
+        F.asc_nulls_first("reason"), F.desc("received_at"), F.desc(id_col), *others)
+    # Plain columns only: any expression over them within the window would be shuffled beside them.
+    same = [F.col(c).eqNullSafe(F.lag(c).over(slot)) for c in spec.columns]
+    ranked = flagged.withColumns({"_copy": _all([F.row_number().over(slot) > 1, *same]), "_kept": F.first(id_col).over(slot)})
     superseded = F.when(F.col(id_col) == F.col("_kept"), F.lit(None)).otherwise("superseded")
     return ranked.where(~F.col("_copy")).select(*spec.columns, F.coalesce("reason", superseded).alias("reason"))
 

@@ -64,3 +64,9 @@ def test_storms_compare_only_gauges_with_heavy_rain(spark, monkeypatch):
     jobs.storm_events(spark, sf_dir("sf0.001"))
     compared = [line for line in seen[0].splitlines() if "ASIN(" in line and "Join [" in line]
     assert compared and all(re.search(r"Join \[b#\d+L\], \[b#\d+L\]", line) for line in compared), compared
+
+
+def test_curation_shuffles_each_column_of_a_reading_once(spark):
+    ds = load_dataset(spark, sf_dir("sf0.001"))
+    text = plan(ingest.labelled_readings(ds.rainfall, ds.station, ds.quality_flag, S.RAINFALL))
+    assert "Window" in text and "_w0#" not in text  # a column made for the window would travel beside the reading
