@@ -76,3 +76,19 @@ def test_words_that_share_a_fingerprint_are_told_apart():
     w = phrases._words(s, np.zeros(2, np.uint64))
     told = phrases._told_apart(w, np.zeros(5, np.int64))
     assert told[0] == told[2] and told[1] == told[4] and len(set(told.tolist())) == 3
+
+
+def test_sequences_that_share_a_fingerprint_are_grouped_by_their_words():
+    words = [np.array([1, 2, 1, 2, 1]), np.array([5, 5, 5, 5, 6])]
+    order, at = phrases._grouped(np.zeros(5, np.uint64), words)
+    groups = [sorted(g.tolist()) for g in np.split(order, at[1:])]
+    assert sorted(groups) == [[0, 2], [1, 3], [4]]
+
+
+def test_phrases_are_cut_from_joined_words():
+    s = next(slices(pa.array(["Été  \tà LA", "mer"])))
+    w = phrases._words(s, np.zeros(2, np.uint64))
+    text, places = phrases._joined(w)
+    first = np.array([0, 1, 3])
+    assert phrases._cut(text, places[first], places[first + 1] - 1).to_pylist() == ["Été", "à", "mer"]
+    assert phrases._cut(text, places[first[:2]], places[first[:2] + 2] - 1).to_pylist() == ["Été à", "à la"]
