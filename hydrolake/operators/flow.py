@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hydrolake.operators.geo import POINT, cubes_around, distance_km, located
 from hydrolake.operators.models import rating_curve_fit, rating_pairs, with_depth
 from hydrolake.operators.timeseries import MICROS_PER_HOUR, epoch_micros, level_rate_of_rise
-from hydrolake.operators.versions import latest_version
+from hydrolake.operators.versions import dealt, latest_version
 
 PERIOD_START = dt.datetime(2025, 10, 6)
 PERIOD_HOURS = 336
@@ -121,7 +121,8 @@ def level_change_points(levels: DataFrame, rules: DataFrame, quality_flag: DataF
     ``3 ln(n)`` times the curve's mean squared residual.
     """
     curves = rating_curve_fit(levels, rules, quality_flag).where(F.col("rmse_log") > LEAST_SPREAD)
-    latest = latest_version(levels, ["station_id", "observed_at"], "water_level_id")
+    slot = ["station_id", "observed_at"]
+    latest = latest_version(dealt(levels, slot), slot, "water_level_id")
     log = lambda c: F.ln(F.col(c).cast("double"))
     residual = log("discharge_cms") - F.ln("coef_a") - F.col("exponent_b") * log("depth")
     rows = (rating_pairs(latest, rules, quality_flag).join(curves, "station_id")
@@ -136,7 +137,7 @@ def level_change_points(levels: DataFrame, rules: DataFrame, quality_flag: DataF
         return pd.DataFrame({"station_id": series["station_id"].iloc[0], "changed_at": series["observed_at"].iloc[borders[1:-1]],
                              "flow_ratio": np.exp(np.diff(means))})
 
-    return rows.groupBy("station_id").applyInPandas(shifts, "station_id long, changed_at timestamp_ntz, flow_ratio double")
+    return dealt(rows, ["station_id"]).groupBy("station_id").applyInPandas(shifts, "station_id long, changed_at timestamp_ntz, flow_ratio double")
 
 
 # --- travel times ---
