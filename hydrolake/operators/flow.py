@@ -38,7 +38,8 @@ def continuous_flow_series(levels: DataFrame, station: DataFrame, rules: DataFra
     # Whole hours of the period only: the station's other readings never enter the series.
     at_hour = levels.where((F.col("observed_at") >= start) & (F.col("observed_at") < end)
                            & (F.pmod(epoch_micros("observed_at") - epoch_micros(F.lit(start).cast("timestamp_ntz")), F.lit(MICROS_PER_HOUR)) == 0))
-    readings = (latest_version(at_hour, ["station_id", "observed_at"], "water_level_id").join(usable, "quality_code")
+    slot = ["station_id", "observed_at"]
+    readings = (latest_version(dealt(at_hour, slot), slot, "water_level_id").join(usable, "quality_code")
                 .select("station_id", "observed_at", "water_level_m_msl", "discharge_cms"))
     curves = rating_curve_fit(levels, rules, quality_flag).select("station_id", "coef_a", "exponent_b")
     rated = (with_depth(readings.where("discharge_cms is null"), rules).join(curves, "station_id")
@@ -48,7 +49,7 @@ def continuous_flow_series(levels: DataFrame, station: DataFrame, rules: DataFra
         "station_id", "observed_at", F.col("discharge_cms").cast("double").alias("flow"), F.lit("measured").alias("origin")).union(rated)
     slots = (station.select("station_id", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("hour"))
              .withColumn("observed_at", F.lit(start).cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("hour"))))
-    series = slots.join(known, ["station_id", "observed_at"], "left")
+    series = dealt(dealt(slots, slot).join(known, slot, "left"), ["station_id"])
     in_order = Window.partitionBy("station_id").orderBy("hour")
     point = F.when(F.col("flow").isNotNull(), F.struct("hour", "flow"))
     series = series.withColumns({

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from hydrolake import schemas as S
-from hydrolake.operators import checks, diagnostics, models
+from hydrolake.operators import checks, diagnostics, flow, ingest, models
 from hydrolake.operators.versions import latest_version
 
 START = dt.datetime(2025, 10, 6)
@@ -68,3 +68,27 @@ def test_latest_version_shuffles_each_column_once(spark, capsys):
     plan = capsys.readouterr().out
     assert "rainfall_mm, rainfall_mm#" in plan  # in the struct that is shuffled
     assert not any(f"{c}, {c}#" in plan for c in ("rainfall_id", "station_id", "observed_at", "received_at"))
+
+
+def test_flow_series_are_chosen_and_filled_by_all_tasks(spark, monkeypatch):
+    chosen = []
+    whole = flow.latest_version
+    monkeypatch.setattr(flow, "latest_version", lambda levels, *others: chosen.append(levels) or whole(levels, *others))
+    levels = spark.range(64).coalesce(1).select(
+        F.col("id").alias("water_level_id"), (F.col("id") % 8).alias("station_id"),
+        (F.lit(START).cast("timestamp_ntz") + F.make_dt_interval(hours=F.floor(F.col("id") / 8).cast("int"))).alias("observed_at"),
+        F.lit(2).cast(S.LEVEL).alias("water_level_m_msl"), F.lit(3).cast(S.DISCHARGE).alias("discharge_cms"), F.lit("V").alias("quality_code"),
+        F.lit(START).cast("timestamp_ntz").alias("received_at"))
+    rules = spark.createDataFrame([(1, START, None, 0.0)], "station_id long, effective_from timestamp_ntz, effective_to timestamp_ntz, riverbed_level_m_msl double")
+    flags = spark.createDataFrame([("V", True)], "quality_code string, usable_for_report boolean")
+    series = flow.continuous_flow_series(levels, spark.range(8).toDF("station_id"), rules, flags, START, 8)
+    assert series.where("origin = 'measured' and discharge_cms = 3").count() == 64
+    assert _tasks(series) > 1
+    assert flow.level_change_points(levels, rules, flags).isEmpty()
+    assert len(chosen) == 2 and all(_tasks(c) > 1 for c in chosen)
+
+
+def test_an_empty_reading_is_no_copy_of_another(spark):
+    rain = spark.createDataFrame([(None,) * 6], S.RAINFALL.schema)
+    station, flags = spark.range(1).toDF("station_id"), spark.createDataFrame([("V",)], "quality_code string")
+    assert [r.reason for r in ingest.labelled_readings(rain.union(rain), station, flags, S.RAINFALL).collect()] == ["missing_required"]
