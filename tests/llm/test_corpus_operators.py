@@ -121,6 +121,20 @@ def test_repeated_words_equal_a_count_of_all_windows(spark, monkeypatch, group):
         assert rest == "" or not all(covered) or not t
 
 
+def test_a_text_that_repeats_itself_is_compared_in_small_parts(spark, monkeypatch):
+    whole, limit = repeated_text._repeats, 300
+
+    def bounded(batches, length, by_word):
+        assert sum(b.num_rows for b in batches) <= limit
+        return whole(batches, length, by_word)
+
+    monkeypatch.setattr(repeated_text, "GROUP", 100)
+    monkeypatch.setattr(repeated_text, "CHUNK", 1)  # each part alone
+    monkeypatch.setattr(repeated_text, "_repeats", bounded)
+    found = cut_repeats(_frame(spark, ["x" * 2000, "a text without repeats that is long enough"]), 30).orderBy("doc_id").collect()
+    assert [(r.n_removed, r.n_spans) for r in found] == [(2000, 1), (0, 0)]
+
+
 def test_short_words_do_not_hide_a_repeated_passage(spark):
     passage = " ".join(f"w{i}" for i in range(55))  # under 400 bytes
     docs = _frame(spark, [f"first {passage} end", f"second {passage} stop"])
