@@ -157,12 +157,13 @@ def regeneration_diff(a: DataFrame, b: DataFrame) -> DataFrame:
     A row held ``x`` times in ``a`` and ``y`` times in ``b`` appears ``|x - y|``
     times, labelled by the side holding more.  NULLs compare equal.
 
-    Both tables are counted by one aggregate; the copies are then put out in
-    blocks, so a row repeated very often never becomes one long array.
+    Both tables are dealt by row and counted by one aggregate, which then never
+    holds the rows of a whole file split; the copies are put out in blocks, so
+    a row repeated very often never becomes one long array.
     """
     cols = a.columns
-    surplus = (a.select("*", F.lit(1).alias("_n")).unionByName(b.select(*cols, F.lit(-1).alias("_n")))
-               .groupBy(*cols).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0))
+    both = a.select("*", F.lit(1).alias("_n")).unionByName(b.select(*cols, F.lit(-1).alias("_n")))
+    surplus = (dealt(both, cols).groupBy(*cols).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0))
     side = F.when(F.col("_n") > 0, "only_in_a").otherwise("only_in_b")
     blocks = surplus.select(side.alias("side"), *cols, F.abs("_n").alias("_n"),
                             F.explode(F.expr(f"sequence(0L, (abs(_n) - 1) div {COPIES_PER_BLOCK})")).alias("_block"))

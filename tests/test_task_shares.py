@@ -31,6 +31,12 @@ def test_repeated_keys_are_counted_by_all_tasks(spark):
     assert _tasks(found.where("key_name = 'station_slot'")) > 1
 
 
+def test_versions_are_compared_by_all_tasks(spark):
+    found = checks.regeneration_diff(_rain(spark, [(0, 1.0), (0, 1.0)]), _rain(spark, [(0, 1.0), (100, 2.0)]))
+    assert found.groupBy("side").count().orderBy("side").collect() == [("only_in_a", 64), ("only_in_b", 64)]
+    assert _tasks(found) > 1
+
+
 def test_conflicts_are_found_by_all_tasks(spark):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
